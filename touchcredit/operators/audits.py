@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.money import exact_sum, round2
+from ..functions.money import exact_sum, money_total, round2
 from .conversions import STITCHED_COLUMNS, is_conversion
 
 
@@ -48,7 +48,7 @@ def outcome_summary(outcomes: DataFrame) -> DataFrame:
         F.countDistinct("order_id").alias("distinct_orders"),
         F.countDistinct("quote_id").alias("distinct_quotes"),
         F.countDistinct("backend_user_id").alias("distinct_users"),
-        round2(exact_sum("revenue")).alias("revenue"),
+        money_total("revenue").alias("revenue"),
     )
 
 
@@ -57,7 +57,7 @@ def conversion_totals(outcomes: DataFrame) -> DataFrame:
     return conv.agg(
         F.count(F.lit(1)).alias("conversion_rows"),
         F.countDistinct("order_id").alias("distinct_orders"),
-        F.coalesce(round2(exact_sum("revenue")), F.lit(0.0)).alias("conversion_revenue"),
+        F.coalesce(money_total("revenue"), F.lit(0.0)).alias("conversion_revenue"),
     )
 
 
@@ -68,7 +68,7 @@ def stitched_won_totals(stitched: DataFrame) -> DataFrame:
         F.countDistinct("order_id").alias("distinct_orders"),
         F.countDistinct("quote_id").alias("distinct_quotes"),
         F.countDistinct("stitched_user_key").alias("distinct_users"),
-        F.coalesce(round2(exact_sum("revenue")), F.lit(0.0)).alias("won_revenue"),
+        F.coalesce(money_total("revenue"), F.lit(0.0)).alias("won_revenue"),
     )
 
 
@@ -77,7 +77,7 @@ def match_summary(stitched: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("stitched_rows"),
         F.countDistinct("stitched_user_key").alias("distinct_users"),
         F.countDistinct("order_id").alias("distinct_orders"),
-        F.when(F.col("match_quality") != "no_backend_match", round2(exact_sum("revenue"))).alias("revenue"),
+        F.when(F.col("match_quality") != "no_backend_match", money_total("revenue")).alias("revenue"),
     )
 
 
@@ -88,7 +88,7 @@ def duplicated_orders(stitched: DataFrame, n: int = 20) -> DataFrame:
         .agg(
             F.max("revenue").alias("true_revenue"),
             F.count(F.lit(1)).alias("row_count"),
-            round2(exact_sum("revenue")).alias("inflated_revenue"),
+            money_total("revenue").alias("inflated_revenue"),
         )
         .where(F.col("row_count") > 1)
     )
@@ -103,7 +103,7 @@ def identity_counts(stitched: DataFrame) -> DataFrame:
         F.countDistinct("quote_id").alias("distinct_quotes"),
         F.countDistinct("order_id").alias("distinct_orders"),
         F.countDistinct(F.when(F.col("backend_status") == "won", F.col("order_id"))).alias("won_orders"),
-        F.coalesce(round2(exact_sum("revenue")), F.lit(0.0)).alias("total_revenue"),
+        F.coalesce(money_total("revenue"), F.lit(0.0)).alias("total_revenue"),
     )
 
 
@@ -146,12 +146,12 @@ def backend_truth(outcomes: DataFrame, stitched: DataFrame) -> DataFrame:
     return both.agg(
         F.count_if(crm).alias("conversion_rows"),
         F.countDistinct(F.when(crm, F.col("order_id"))).alias("conversion_orders"),
-        F.coalesce(round2(exact_sum(F.when(crm, F.col("revenue")))), F.lit(0.0)).alias("conversion_revenue"),
+        F.coalesce(money_total(F.when(crm, F.col("revenue"))), F.lit(0.0)).alias("conversion_revenue"),
         F.count_if(st).alias("stitched_won_rows"),
         F.countDistinct(F.when(st, F.col("order_id"))).alias("stitched_won_orders"),
         F.countDistinct(F.when(st, F.col("quote_id"))).alias("stitched_won_quotes"),
         F.countDistinct(F.when(st, F.col("stitched_user_key"))).alias("stitched_won_users"),
-        F.coalesce(round2(exact_sum(F.when(st, F.col("revenue")))), F.lit(0.0)).alias("stitched_won_revenue"),
+        F.coalesce(money_total(F.when(st, F.col("revenue"))), F.lit(0.0)).alias("stitched_won_revenue"),
     )
 
 

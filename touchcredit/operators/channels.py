@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.money import exact_sum, money_text, round2
+from ..functions.money import money_text, round2, sum_units, units_round
 from .models import CREDIT_COLUMNS, MODELS
 
 CHANNEL = ["source", "medium"]
@@ -36,7 +36,7 @@ COMPARISON_COLUMNS = [
 
 def channel_role(first: Column, last: Column, lin: Column, decay: Column, assist_ratio: float = 0.8) -> Column:
     """The first rule that holds, over unrounded channel sums."""
-    r = F.lit(assist_ratio)
+    r = F.lit(str(assist_ratio)).cast("decimal(10,4)")
     return (
         F.when((first > last) & (first > decay), F.lit(ROLE_DISCOVERY))
         .when((last > first) & (decay >= lin), F.lit(ROLE_CLOSER))
@@ -62,16 +62,16 @@ def compare_models(credits: DataFrame, group_cols: list[str] | None = None) -> D
     """
     group_cols = group_cols or CHANNEL
     sums = credits.groupBy(*group_cols).agg(
-        *[exact_sum(CREDIT_COLUMNS[m]).alias(f"__{m}") for m in MODELS]
+        *[sum_units(CREDIT_COLUMNS[m]).alias(f"__{m}") for m in MODELS]
     )
     raw = [F.col(f"__{m}") for m in MODELS]
     hi, lo = F.greatest(*raw), F.least(*raw)
     return sums.select(
         *group_cols,
-        *[round2(F.col(f"__{m}")).alias(CREDIT_COLUMNS[m]) for m in MODELS],
-        round2(hi).alias("max_model_revenue"),
-        round2(lo).alias("min_model_revenue"),
-        round2(hi - lo).alias("model_spread"),
+        *[units_round(F.col(f"__{m}")).alias(CREDIT_COLUMNS[m]) for m in MODELS],
+        units_round(hi).alias("max_model_revenue"),
+        units_round(lo).alias("min_model_revenue"),
+        units_round(hi - lo).alias("model_spread"),
         channel_role(F.col("__first_touch"), F.col("__last_touch"), F.col("__linear"), F.col("__time_decay")).alias(
             "likely_channel_role"
         ),
@@ -80,23 +80,23 @@ def compare_models(credits: DataFrame, group_cols: list[str] | None = None) -> D
 
 def channel_revenue(credits: DataFrame, credit_col: str, out_col: str = "revenue") -> DataFrame:
     """One model's credit per channel, rounded to cents."""
-    return credits.groupBy(*CHANNEL).agg(round2(exact_sum(credit_col)).alias(out_col))
+    return credits.groupBy(*CHANNEL).agg(money_total(credit_col).alias(out_col))
 
 
 def channel_revenue_by_model(credits: DataFrame) -> DataFrame:
     """One row per (model, channel) with a touchpoint; zero rows kept."""
-    sums = credits.groupBy(*CHANNEL).agg(*[exact_sum(CREDIT_COLUMNS[m]).alias(m) for m in MODELS])
+    sums = credits.groupBy(*CHANNEL).agg(*[sum_units(CREDIT_COLUMNS[m]).alias(m) for m in MODELS])
     stacked = F.stack(F.lit(len(MODELS)), *[x for m in MODELS for x in (F.lit(m), F.col(m))])
     return sums.select(*CHANNEL, stacked.alias("model", "__sum")).select(
-        "model", *CHANNEL, round2("__sum").alias("revenue")
+        "model", *CHANNEL, units_round(F.col("__sum")).alias("revenue")
     )
 
 
 def model_totals(comparison: DataFrame) -> DataFrame:
     """Each model's total over the already rounded channel figures."""
-    sums = comparison.agg(*[exact_sum(CREDIT_COLUMNS[m]).alias(m) for m in MODELS])
+    sums = comparison.agg(*[sum_units(CREDIT_COLUMNS[m]).alias(m) for m in MODELS])
     stacked = F.stack(F.lit(len(MODELS)), *[x for m in MODELS for x in (F.lit(m), F.col(m))])
-    return sums.select(stacked.alias("model", "__sum")).select("model", round2("__sum").alias("total_revenue"))
+    return sums.select(stacked.alias("model", "__sum")).select("model", units_round(F.col("__sum")).alias("total_revenue"))
 
 
 def with_direction(comparison: DataFrame) -> DataFrame:

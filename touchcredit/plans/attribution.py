@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.money import exact_sum, round2
+from ..functions.money import money_total, sum_units, units_round
 from ..operators import audits, channels, journeys
 from ..operators.conversions import STITCHED_COLUMNS, conversion_matches, stitch_events, won_conversions
 from ..operators.models import CREDIT_COLUMNS, MODELS, with_all_credits
@@ -320,7 +320,7 @@ def attribution_insight_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     totals = conv.agg(
         F.count(F.lit(1)).alias("backend_conversions"),
-        F.coalesce(round2(exact_sum("revenue")), F.lit(0.0)).alias("backend_revenue"),
+        F.coalesce(money_total("revenue"), F.lit(0.0)).alias("backend_revenue"),
     )
     ext = channels.sensitivity_extremes_record(channels.compare_models(credits_from(inp.web_events, inp.crm_outcomes)))
     fields = [
@@ -345,27 +345,26 @@ def model_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     ev, oc = inp.web_events, inp.crm_outcomes
     cr = credits_from(ev, oc)
-    credited = cr.agg(*[exact_sum(CREDIT_COLUMNS[m]).alias(m) for m in MODELS])
     conv = won_conversions(oc)
     touched = cr.select("conversion_key").distinct()
     untouched = conv.join(touched, "conversion_key", "left_anti")
-    crm = conv.agg(exact_sum("revenue").alias("backend")).withColumn("__one", F.lit(1))
-    un = untouched.agg(exact_sum("revenue").alias("unattributed")).withColumn("__one", F.lit(1))
-    stacked = F.stack(F.lit(len(MODELS)), *[x for m in MODELS for x in (F.lit(m), F.col(m))])
-    per_model = credited.select(stacked.alias("model", "credited")).withColumn("__one", F.lit(1))
-    z = F.lit(0.0)
-    return (
-        per_model.join(un, "__one").join(crm, "__one")
-        .select(
-            "model",
-            round2(F.coalesce("credited", z)).alias("credited"),
-            round2(F.coalesce("unattributed", z)).alias("unattributed"),
-            round2(F.coalesce("backend", z)).alias("backend"),
-            round2(
-                (F.coalesce("credited", z).cast("decimal(38,18)") + F.coalesce("unattributed", z).cast("decimal(38,18)")
-                 - F.coalesce("backend", z).cast("decimal(38,18)")).cast("double")
-            ).alias("gap"),
-        )
+    zero = F.lit(0).cast("decimal(38,0)")
+    # Three single-row global aggregates, paired on a constant key.
+    credited = cr.agg(*[sum_units(CREDIT_COLUMNS[m]).alias(m) for m in MODELS]).withColumn("__one", F.lit(1))
+    crm = conv.agg(sum_units("revenue").alias("backend")).withColumn("__one", F.lit(1))
+    un = untouched.agg(sum_units("revenue").alias("unattributed")).withColumn("__one", F.lit(1))
+    stacked = F.stack(F.lit(len(MODELS)), *[x for m in MODELS for x in (F.lit(m), F.coalesce(F.col(m), zero))])
+    joined = credited.join(un, "__one").join(crm, "__one").select(
+        stacked.alias("model", "c"),
+        F.coalesce("unattributed", zero).alias("u"),
+        F.coalesce("backend", zero).alias("b"),
+    )
+    return joined.select(
+        "model",
+        units_round(F.col("c")).alias("credited"),
+        units_round(F.col("u")).alias("unattributed"),
+        units_round(F.col("b")).alias("backend"),
+        units_round((F.col("c") + F.col("u") - F.col("b")).cast("decimal(38,0)")).alias("gap"),
     )
 
 
@@ -373,5 +372,5 @@ def daily_model_credit(spark: SparkSession, data_dir: str) -> DataFrame:
     cr = credits(spark, data_dir).withColumn("sale_date", F.to_date("sale_at"))
     return cr.groupBy("sale_date", "source", "medium").agg(
         F.count(F.lit(1)).alias("touchpoints"),
-        *[round2(exact_sum(CREDIT_COLUMNS[m])).alias(m) for m in MODELS],
+        *[money_total(CREDIT_COLUMNS[m]).alias(m) for m in MODELS],
     ).select("sale_date", "source", "medium", "touchpoints", *MODELS)

@@ -68,11 +68,11 @@ stitched AS (
 ),
 comparison_sums AS (
     SELECT source, medium,
-           CAST(sum(CAST(first_touch_revenue AS DECIMAL(38,18))) AS DOUBLE) AS f,
-           CAST(sum(CAST(last_touch_revenue AS DECIMAL(38,18))) AS DOUBLE) AS la,
-           CAST(sum(CAST(linear_revenue AS DECIMAL(38,18))) AS DOUBLE) AS li,
-           CAST(sum(CAST(position_based_revenue AS DECIMAL(38,18))) AS DOUBLE) AS p,
-           CAST(sum(CAST(time_decay_revenue AS DECIMAL(38,18))) AS DOUBLE) AS d
+           fsum(first_touch_revenue) AS f,
+           fsum(last_touch_revenue) AS la,
+           fsum(linear_revenue) AS li,
+           fsum(position_based_revenue) AS p,
+           fsum(time_decay_revenue) AS d
     FROM cred
     GROUP BY source, medium
 ),

@@ -1,3 +1,3 @@
 -- conversion_totals: DuckDB statement over the input tables, used to check the Spark query.
 SELECT count(*) AS conversion_rows, count(DISTINCT order_id) AS distinct_orders,
-       coalesce(round((CAST(sum(CAST(revenue AS DECIMAL(38,18))) AS DOUBLE)) * 100) / 100, 0.0) AS conversion_revenue FROM conv
+       coalesce(round((fsum(revenue)) * 100) / 100, 0.0) AS conversion_revenue FROM conv

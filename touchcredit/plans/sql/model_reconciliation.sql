@@ -1,12 +1,12 @@
 -- model_reconciliation: DuckDB statement over the input tables, used to check the Spark query.
-WITH tot AS (SELECT sum(CAST(first_touch_revenue AS DECIMAL(38,18))) AS first_touch,
-                    sum(CAST(last_touch_revenue AS DECIMAL(38,18))) AS last_touch,
-                    sum(CAST(linear_revenue AS DECIMAL(38,18))) AS linear,
-                    sum(CAST(position_based_revenue AS DECIMAL(38,18))) AS position_based,
-                    sum(CAST(time_decay_revenue AS DECIMAL(38,18))) AS time_decay FROM cred),
-     un AS (SELECT coalesce(sum(CAST(revenue AS DECIMAL(38,18))), 0) AS u FROM conv
+WITH tot AS (SELECT fsum(first_touch_revenue) AS first_touch,
+                    fsum(last_touch_revenue) AS last_touch,
+                    fsum(linear_revenue) AS linear,
+                    fsum(position_based_revenue) AS position_based,
+                    fsum(time_decay_revenue) AS time_decay FROM cred),
+     un AS (SELECT coalesce(fsum(revenue), 0.0) AS u FROM conv
             WHERE conversion_key NOT IN (SELECT conversion_key FROM touch)),
-     be AS (SELECT coalesce(sum(CAST(revenue AS DECIMAL(38,18))), 0) AS b FROM conv),
+     be AS (SELECT coalesce(fsum(revenue), 0.0) AS b FROM conv),
      m AS (SELECT 'first_touch' AS model, first_touch AS c FROM tot UNION ALL SELECT 'last_touch', last_touch FROM tot
            UNION ALL SELECT 'linear', linear FROM tot UNION ALL SELECT 'position_based', position_based FROM tot
            UNION ALL SELECT 'time_decay', time_decay FROM tot)

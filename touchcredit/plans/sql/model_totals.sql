@@ -1,6 +1,6 @@
 -- model_totals: DuckDB statement over the input tables, used to check the Spark query.
-SELECT 'first_touch' AS model, round((CAST(sum(CAST(first_touch_revenue AS DECIMAL(38,18))) AS DOUBLE)) * 100) / 100 AS total_revenue FROM comparison
-UNION ALL SELECT 'last_touch', round((CAST(sum(CAST(last_touch_revenue AS DECIMAL(38,18))) AS DOUBLE)) * 100) / 100 FROM comparison
-UNION ALL SELECT 'linear', round((CAST(sum(CAST(linear_revenue AS DECIMAL(38,18))) AS DOUBLE)) * 100) / 100 FROM comparison
-UNION ALL SELECT 'position_based', round((CAST(sum(CAST(position_based_revenue AS DECIMAL(38,18))) AS DOUBLE)) * 100) / 100 FROM comparison
-UNION ALL SELECT 'time_decay', round((CAST(sum(CAST(time_decay_revenue AS DECIMAL(38,18))) AS DOUBLE)) * 100) / 100 FROM comparison
+SELECT 'first_touch' AS model, round((fsum(first_touch_revenue)) * 100) / 100 AS total_revenue FROM comparison
+UNION ALL SELECT 'last_touch', round((fsum(last_touch_revenue)) * 100) / 100 FROM comparison
+UNION ALL SELECT 'linear', round((fsum(linear_revenue)) * 100) / 100 FROM comparison
+UNION ALL SELECT 'position_based', round((fsum(position_based_revenue)) * 100) / 100 FROM comparison
+UNION ALL SELECT 'time_decay', round((fsum(time_decay_revenue)) * 100) / 100 FROM comparison

@@ -1,5 +1,5 @@
 -- outcome_status_summary: DuckDB statement over the input tables, used to check the Spark query.
 SELECT status, count(*) AS outcome_rows, count(DISTINCT order_id) AS distinct_orders,
        count(DISTINCT quote_id) AS distinct_quotes, count(DISTINCT backend_user_id) AS distinct_users,
-       round((CAST(sum(CAST(revenue AS DECIMAL(38,18))) AS DOUBLE)) * 100) / 100 AS revenue
+       round((fsum(revenue)) * 100) / 100 AS revenue
 FROM crm_outcomes GROUP BY status

@@ -2,4 +2,4 @@
 SELECT count(DISTINCT stitched_user_key) AS distinct_users, count(DISTINCT quote_id) AS distinct_quotes,
        count(DISTINCT order_id) AS distinct_orders,
        count(DISTINCT CASE WHEN backend_status = 'won' THEN order_id END) AS won_orders,
-       coalesce(round((CAST(sum(CAST(revenue AS DECIMAL(38,18))) AS DOUBLE)) * 100) / 100, 0.0) AS total_revenue FROM stitched
+       coalesce(round((fsum(revenue)) * 100) / 100, 0.0) AS total_revenue FROM stitched
