@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.keys import DEFAULT_BUCKET_HOURS, asc_nulls_last, order_key, time_bucket
@@ -47,8 +47,12 @@ def number_in_order(
     """
     key = list(key)
     b = "__bucket"
-    with_b = df.withColumn(b, _bucket(time_col, bucket_hours))
-    counts = with_b.groupBy(*key, b).agg(F.count(F.lit(1)).alias("__bucket_rows"))
+    # Rows are spread by (key, bucket): a busy key lands in many tasks.
+    spread = df.withColumn(b, _bucket(time_col, bucket_hours)).repartition(*[F.col(k) for k in key], F.col(b))
+    # The counting branch needs only the key and time columns; column pruning
+    # narrows its copy of the input to them, so it costs a small fraction of
+    # the full-width rows it numbers.
+    counts = spread.groupBy(*key, b).agg(F.count(F.lit(1)).alias("__bucket_rows"))
     per_key = Window.partitionBy(*key)
     counts = counts.select(
         *key,
@@ -59,7 +63,6 @@ def number_in_order(
         ).alias("__offset"),
         F.sum("__bucket_rows").over(per_key).alias(count_col),
     )
-    spread = with_b.repartition(*[F.col(k) for k in key], F.col(b))
     w = Window.partitionBy(*key, b).orderBy(*asc_nulls_last(order_cols))
     return (
         spread.join(counts, [*key, b], "inner")
@@ -78,12 +81,17 @@ def ordered_string_agg(
     out_col: str,
     sep: str = " > ",
     bucket_hours: int = DEFAULT_BUCKET_HOURS,
+    extra_aggs: Sequence[tuple[str, Column, str]] = (),
 ) -> DataFrame:
     """One row per key: non-NULL ``value_col`` joined by ``sep`` in row order.
 
     NULL when the key has no non-NULL value. Pieces are joined per
     (key, time bucket) first and the pieces then per key, so no single
     aggregation buffer sorts a whole busy key.
+
+    ``extra_aggs`` lists ``(name, partial aggregate, merge function)`` with
+    merge one of ``max``, ``min`` or ``sum``; they are computed in the same
+    two passes, so the input is read once for the path and the facts.
     """
     key = list(key)
     b = "__bucket"
@@ -92,11 +100,15 @@ def ordered_string_agg(
     pieces = (
         df.withColumn(b, _bucket(time_col, bucket_hours))
         .groupBy(*key, b)
-        .agg(piece.alias("__piece"))
+        .agg(piece.alias("__piece"), *[agg.alias(name) for name, agg, _ in extra_aggs])
     )
+    merges = {"max": F.max, "min": F.min, "sum": F.sum}
     parts = F.sort_array(F.collect_list(F.when(F.col("__piece").isNotNull(), F.struct(F.col(b), F.col("__piece")))))
     joined = F.array_join(F.transform(parts, lambda s: s["__piece"]), sep)
-    return pieces.groupBy(*key).agg(F.when(F.size(parts) > 0, joined).alias(out_col))
+    return pieces.groupBy(*key).agg(
+        F.when(F.size(parts) > 0, joined).alias(out_col),
+        *[merges[m](F.col(name)).alias(name) for name, _, m in extra_aggs],
+    )
 
 
 def first_last_by(
