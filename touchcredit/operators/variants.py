@@ -217,6 +217,18 @@ def utm_campaign_linear(linear_credits: DataFrame) -> DataFrame:
     )
 
 
+def transitive_credits(matches: DataFrame) -> DataFrame:
+    """Last-touch and linear credit per channel over already matched (conversion, event) pairs."""
+    t = number_in_order(matches.where(F.col("event_timestamp").isNotNull()), ["conversion_key"], "event_timestamp", TOUCH_ORDER)
+    share = F.round(F.lit(100.0) * F.col("revenue") / F.col("total_touchpoints")) / F.lit(100.0)
+    cr = t.select("source", "medium", last_touch().alias("l"), share.alias("li"))
+    return cr.groupBy("source", "medium").agg(
+        F.count(F.lit(1)).alias("touchpoints"),
+        money_total("l").alias("last_touch_revenue"),
+        round2(cents_sum("li")).alias("linear_revenue"),
+    )
+
+
 def clean_stitch_rate(conversions: DataFrame, events: DataFrame) -> DataFrame:
     logins = events.where(F.col("user_id_ui").isNotNull()).select(F.col("user_id_ui").alias("__u")).distinct()
     flagged = conversions.join(logins, conversions["backend_user_id"] == logins["__u"], "left")

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import media, variants, web
+from ..operators import identity, media, variants, web
 from ..operators.conversions import conversion_matches, won_conversions
 from ..operators.journeys import conversion_journeys as build_journeys
 from ..operators.models import with_all_credits
 from ..operators.touchpoints import numbered_touchpoints
 from ..sources.readers import Inputs
+from ..sources.schemas import WEB_EVENT_COLUMNS
 
 
 def _touchpoints(inp: Inputs) -> DataFrame:
@@ -153,3 +154,22 @@ def ingest_web_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data-quality failures per rule over the raw web events."""
     return web.quality_rules(Inputs(spark, data_dir).web_events)
 
+
+
+# ---------------------------------------------------------------- identity resolution
+def identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed ids connected through shared web and CRM rows, labelled by component."""
+    inp = Inputs(spark, data_dir)
+    return identity.identity_components(inp.web_events, inp.crm_outcomes)
+
+
+def transitive_identity_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last-touch and linear credit when a sale matches every event of its resolved identity."""
+    inp = Inputs(spark, data_dir)
+    ev, oc = inp.web_events, inp.crm_outcomes
+    comps = identity.identity_components(ev, oc)
+    web_anchor, _ = identity.web_row_nodes()
+    crm_anchor, _ = identity.crm_row_nodes()
+    conv = identity.component_of(won_conversions(oc), comps, crm_anchor)
+    events = identity.component_of(ev.select(*WEB_EVENT_COLUMNS), comps, web_anchor)
+    return variants.transitive_credits(conv.join(events, "component_id"))

@@ -85,6 +85,19 @@ class TableStore:
         self._touch(_join(self.table_dir(name), COMMITS, version))
         return version
 
+    def write_once(self, df: DataFrame, name: str, run_id: str, partition_by: list[str] | None = None) -> bool:
+        """Write ``name`` unless run ``run_id`` already committed it; True if written.
+
+        A job restarted with the same run id skips the tables it finished
+        before the stop and redoes only the rest.
+        """
+        marker = _join(self.root, "_runs", run_id, name)
+        if self._exists(marker) and self.exists(name):
+            return False
+        self.write(df, name, partition_by)
+        self._touch(marker)
+        return True
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.current_path(name))
 
@@ -104,12 +117,14 @@ class TableStore:
         )
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, if any."""
-    d = spark.sparkContext.getCheckpointDir()
-    if d:
-        return d
-    return spark.conf.get("spark.checkpoint.dir", None)
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder the cluster names (``spark.checkpoint.dir``).
+
+    When the session names none, a folder under the warehouse folder is
+    used: on a cluster that is shared storage, never a machine-local path.
+    """
+    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    return d or _join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -120,8 +135,5 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     if not spark.sparkContext.getCheckpointDir():
-        d = spark.conf.get("spark.checkpoint.dir", None)
-        if not d:
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running iterative jobs")
-        spark.sparkContext.setCheckpointDir(d)
+        spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
     return df.checkpoint(eager=True)
