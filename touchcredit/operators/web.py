@@ -171,11 +171,17 @@ def heavy_browsers(events: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
-def approx_daily_channel_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact event counts and HyperLogLog++ browser estimates per day and channel."""
+def approx_daily_channel_users(events: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Exact event counts and HLL sketch browser estimates per day and channel.
+
+    DataSketches HLL sketches keep exact coupon lists while a group is small
+    and switch to HLL registers as it grows (about 0.8 % error at
+    ``lg_config_k`` 14), so small groups come out exact and large ones stay
+    cheap. The sketches merge map-side; no set of browser ids is gathered.
+    """
     return events.groupBy("event_date", "source", "medium").agg(
         F.count(F.lit(1)).alias("events"),
-        F.approx_count_distinct("user_pseudo_id", rsd).alias("approx_browsers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_pseudo_id", lg_config_k)).alias("approx_browsers"),
     )
 
 

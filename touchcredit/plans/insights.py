@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import identity, media, variants, web
+from ..operators import identity, learning, markov, media, variants, web
 from ..operators.conversions import conversion_matches, won_conversions
 from ..operators.journeys import conversion_journeys as build_journeys
 from ..operators.models import with_all_credits
@@ -173,3 +173,37 @@ def transitive_identity_attribution(spark: SparkSession, data_dir: str) -> DataF
     conv = identity.component_of(won_conversions(oc), comps, crm_anchor)
     events = identity.component_of(ev.select(*WEB_EVENT_COLUMNS), comps, web_anchor)
     return variants.transitive_credits(conv.join(events, "component_id"))
+
+
+# ---------------------------------------------------------------- learned models
+def conversion_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase propensity per browser; the model is stored and the hold-out AUC reported."""
+    return propensity_job(spark, data_dir)[0]
+
+
+def propensity_job(spark: SparkSession, data_dir: str) -> tuple[DataFrame, float, str]:
+    from .jobs import job_store
+
+    model, scored, auc = learning.train_propensity(Inputs(spark, data_dir).web_events)
+    path = f"{job_store(spark, 'conversion_propensity_model', data_dir).root}/model"
+    model.write().overwrite().save(path)
+    return scored, auc, path
+
+
+def journey_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Converting journeys grouped by channel mix, length and timing (k-means)."""
+    inp = Inputs(spark, data_dir)
+    feats = learning.journey_features(_touchpoints(inp), won_conversions(inp.crm_outcomes))
+    return learning.cluster_journeys(feats)[1]
+
+
+def data_driven_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channel credit from a model of purchasing versus non-purchasing browsers."""
+    inp = Inputs(spark, data_dir)
+    return learning.data_driven_credit(inp.web_events, _touchpoints(inp), won_conversions(inp.crm_outcomes))
+
+
+def markov_removal_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channel removal effects from a first-order Markov chain over browser journeys."""
+    inp = Inputs(spark, data_dir)
+    return markov.markov_removal_effects(inp.web_events, won_conversions(inp.crm_outcomes))
