@@ -150,3 +150,36 @@ def test_journey_clusters_cover_each_touched_sale_once(spark):
     assert set(keys) == touched
     assert all(0 <= r.cluster < 4 for r in rows)
 
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_transitive_attribution_matches_union_find_and_sql(spark, folder):
+    d = data_dir(folder)
+    con = duck(d)
+    comps = _union_find_components(d)
+    con.execute("CREATE TABLE comp(node_id VARCHAR, component_id VARCHAR, component_size BIGINT)")
+    con.executemany("INSERT INTO comp VALUES (?, ?, ?)", comps)
+    sql = """
+    WITH conv AS (SELECT order_id AS conversion_key, * FROM crm_outcomes
+                  WHERE status = 'won' AND revenue > 0 AND order_id IS NOT NULL),
+    cc AS (SELECT c.*, k.component_id FROM conv c JOIN comp k ON k.node_id = 'login:' || c.backend_user_id),
+    ec AS (SELECT e.*, k.component_id FROM web_events e JOIN comp k ON k.node_id = 'browser:' || e.user_pseudo_id),
+    t AS (SELECT cc.conversion_key, cc.lead_id, cc.revenue, ec.*,
+                 row_number() OVER (PARTITION BY cc.conversion_key ORDER BY ec.event_timestamp, cc.lead_id NULLS LAST,
+                   ec.event_date NULLS LAST, ec.user_pseudo_id NULLS LAST, ec.ga_client_id NULLS LAST, ec.session_id NULLS LAST,
+                   ec.user_id_ui NULLS LAST, ec.event_name NULLS LAST, ec.source NULLS LAST, ec.medium NULLS LAST,
+                   ec.traffic_category NULLS LAST, ec.gclid NULLS LAST, ec.fbclid NULLS LAST, ec.fbc NULLS LAST,
+                   ec.fbp NULLS LAST, ec.page_uri NULLS LAST, ec.full_page_url NULLS LAST, ec.full_referrer NULLS LAST,
+                   ec.form_name NULLS LAST, ec.form_step_name NULLS LAST, ec.form_valid NULLS LAST,
+                   ec.quote_number_after_generated NULLS LAST, ec.order_id_after_generated NULLS LAST,
+                   ec.custom_event NULLS LAST) AS i,
+                 count(*) OVER (PARTITION BY cc.conversion_key) AS n
+          FROM cc JOIN ec ON cc.component_id = ec.component_id WHERE ec.event_timestamp IS NOT NULL)
+    SELECT source, medium, count(*) AS touchpoints,
+           round(fsum(CASE WHEN i = n THEN revenue ELSE 0.0 END) * 100) / 100 AS last_touch_revenue,
+           round(fsum(round(100 * revenue / n) / 100) * 100) / 100 AS linear_revenue
+    FROM t GROUP BY source, medium
+    """
+    from compare import assert_same
+
+    assert_same(I.transitive_identity_attribution(spark, d), con, sql)
