@@ -20,18 +20,20 @@ from .web import channel_transitions
 
 START, CONVERSION, EXIT = "(start)", "(conversion)", "(exit)"
 # Largest number of channel states solved on the driver (a dense
-# states x states matrix of doubles: 20,000 states take 3.2 GB).
+# states x states matrix of doubles: 20,000 states take 3.2 GB), and the most
+# transition rows brought to the driver to build it.
 MAX_STATES = 20_000
+MAX_TRANSITION_ROWS = 4_000_000
 
 
 def removal_effects(transitions: DataFrame, total_revenue: float) -> list[tuple[str, float, float, float]]:
     """``(state, removal_effect, share, markov_revenue)`` per channel state."""
-    states = transitions.select(F.col("from_state").alias("s")).unionByName(transitions.select(F.col("to_state").alias("s")))
-    n_states = states.where(~F.col("s").isin(START, CONVERSION, EXIT)).distinct().count()
-    if n_states > MAX_STATES:
-        raise ValueError(f"{n_states} channel states exceed the {MAX_STATES} the chain is solved for")
-    rows = transitions.collect()
+    rows = transitions.limit(MAX_TRANSITION_ROWS + 1).collect()
+    if len(rows) > MAX_TRANSITION_ROWS:
+        raise ValueError(f"more than {MAX_TRANSITION_ROWS} channel transitions; the chain is solved for fewer")
     channels = sorted(({r.from_state for r in rows} | {r.to_state for r in rows}) - {START, CONVERSION, EXIT})
+    if len(channels) > MAX_STATES:
+        raise ValueError(f"{len(channels)} channel states exceed the {MAX_STATES} the chain is solved for")
     order = [START] + channels
     idx = {s: i for i, s in enumerate(order)}
     n = len(order)

@@ -91,17 +91,21 @@ def channel_transitions(events: DataFrame, bucket_hours: int = DEFAULT_BUCKET_HO
         *WEB_EVENT_COLUMNS, channel_state().alias("state"), time_bucket("event_timestamp", bucket_hours).alias("b")
     )
     in_bucket = Window.partitionBy("user_pseudo_id", "b").orderBy(*asc_nulls_last(order_cols))
-    inner = (
-        ev.select("state", F.lag("state").over(in_bucket).alias("prev"))
-        .where(F.col("prev").isNotNull())
-        .select(F.col("prev").alias("from_state"), F.col("state").alias("to_state"))
+    # One sort per (browser, bucket) gives each row its neighbours; a row
+    # without a previous (next) row is the bucket's first (last).
+    seq = ev.select(
+        "user_pseudo_id",
+        "b",
+        "state",
+        (F.col("event_name") == "purchase").alias("is_purchase"),
+        F.lag("state").over(in_bucket).alias("prev"),
+        F.lead(F.lit(1)).over(in_bucket).isNull().alias("is_bucket_last"),
     )
-
-    k = order_key(order_cols)
-    buckets = ev.groupBy("user_pseudo_id", "b").agg(
-        F.min_by("state", k).alias("first_state"),
-        F.max_by("state", k).alias("last_state"),
-        F.bool_or(F.col("event_name") == "purchase").alias("bought"),
+    inner = seq.where(F.col("prev").isNotNull()).select(F.col("prev").alias("from_state"), F.col("state").alias("to_state"))
+    buckets = seq.groupBy("user_pseudo_id", "b").agg(
+        F.max(F.when(F.col("prev").isNull(), F.col("state"))).alias("first_state"),
+        F.max(F.when(F.col("is_bucket_last"), F.col("state"))).alias("last_state"),
+        F.bool_or("is_purchase").alias("bought"),
     )
     by_bucket = Window.partitionBy("user_pseudo_id").orderBy("b")
     whole = Window.partitionBy("user_pseudo_id")
