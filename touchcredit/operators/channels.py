@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.money import money_text, round2, sum_units, units_round
+from ..functions.money import money_text, round2, sum_units, units_round, units_to_double
 from .models import CREDIT_COLUMNS, MODELS
 
 CHANNEL = ["source", "medium"]
@@ -36,7 +36,7 @@ COMPARISON_COLUMNS = [
 
 def channel_role(first: Column, last: Column, lin: Column, decay: Column, assist_ratio: float = 0.8) -> Column:
     """The first rule that holds, over unrounded channel sums."""
-    r = F.lit(str(assist_ratio)).cast("decimal(10,4)")
+    r = F.lit(float(assist_ratio))
     return (
         F.when((first > last) & (first > decay), F.lit(ROLE_DISCOVERY))
         .when((last > first) & (decay >= lin), F.lit(ROLE_CLOSER))
@@ -61,17 +61,19 @@ def compare_models(credits: DataFrame, group_cols: list[str] | None = None) -> D
     unrounded sums; each output figure is then rounded to cents.
     """
     group_cols = group_cols or CHANNEL
+    # Each sum is exact, then taken as its nearest double: comparisons and
+    # the spread then see the same values a correctly rounded sum gives.
     sums = credits.groupBy(*group_cols).agg(
-        *[sum_units(CREDIT_COLUMNS[m]).alias(f"__{m}") for m in MODELS]
+        *[units_to_double(sum_units(CREDIT_COLUMNS[m])).alias(f"__{m}") for m in MODELS]
     )
     raw = [F.col(f"__{m}") for m in MODELS]
     hi, lo = F.greatest(*raw), F.least(*raw)
     return sums.select(
         *group_cols,
-        *[units_round(F.col(f"__{m}")).alias(CREDIT_COLUMNS[m]) for m in MODELS],
-        units_round(hi).alias("max_model_revenue"),
-        units_round(lo).alias("min_model_revenue"),
-        units_round(hi - lo).alias("model_spread"),
+        *[round2(F.col(f"__{m}")).alias(CREDIT_COLUMNS[m]) for m in MODELS],
+        round2(hi).alias("max_model_revenue"),
+        round2(lo).alias("min_model_revenue"),
+        round2(hi - lo).alias("model_spread"),
         channel_role(F.col("__first_touch"), F.col("__last_touch"), F.col("__linear"), F.col("__time_decay")).alias(
             "likely_channel_role"
         ),

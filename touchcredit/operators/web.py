@@ -21,6 +21,7 @@ from ..functions.keys import (
     time_bucket,
     user_key,
 )
+from ..functions.frames import attach_totals
 from ..functions.money import money_total, safe_ratio
 from ..sources.schemas import WEB_EVENT_COLUMNS
 
@@ -164,10 +165,8 @@ def heavy_browsers(events: DataFrame, n: int = 10) -> DataFrame:
     )
     top = per.orderBy(F.col("events").desc(), F.col("user_pseudo_id").asc_nulls_last()).limit(n)
     total = events.agg(F.count(F.lit(1)).alias("__all"))
-    # ``total`` is a single-row global aggregate; the constant key pairs it with each top row.
     return (
-        top.withColumn("__one", F.lit(1))
-        .join(total.withColumn("__one", F.lit(1)), "__one")
+        attach_totals(top, total)
         .select(
             "user_pseudo_id", "events", "sessions", "first_seen", "last_seen",
             (F.col("events") / F.col("__all")).alias("event_share"),
@@ -201,15 +200,14 @@ def audience_funnel(events: DataFrame) -> DataFrame:
         F.bool_or(F.col("event_name") == "generate_lead").alias("led"),
         F.bool_or(F.col("event_name") == "purchase").alias("bought"),
     )
-    total = users.agg(F.count(F.lit(1)).alias("__all")).withColumn("__one", F.lit(1))
+    total = users.agg(F.count(F.lit(1)).alias("__all"))
     reach = ev.select("uk", "source", "medium").distinct().join(users, "uk")
     per = reach.groupBy("source", "medium").agg(
         F.count(F.lit(1)).alias("users"),
         F.count_if("led").alias("lead_users"),
         F.count_if("bought").alias("sale_users"),
     )
-    # ``total`` is one row: the number of all users.
-    return per.withColumn("__one", F.lit(1)).join(total, "__one").select(
+    return attach_totals(per, total).select(
         "source", "medium", "users", (F.col("users") / F.col("__all")).alias("user_share"), "lead_users", "sale_users"
     )
 

@@ -18,6 +18,7 @@ from ..operators.conversions import STITCHED_COLUMNS, conversion_matches, stitch
 from ..operators.models import CREDIT_COLUMNS, MODELS, with_all_credits
 from ..operators.touchpoints import numbered_touchpoints
 from ..sources.readers import Inputs
+from ..functions.frames import attach_totals
 from ..sources.store import TableStore
 
 TOUCH_COLUMNS = ["conversion_key", "order_id", "revenue", "event_timestamp", "source", "medium", "event_name"]
@@ -333,11 +334,7 @@ def attribution_insight_facts(spark: SparkSession, data_dir: str) -> DataFrame:
         ("journey_direction", "journey_direction"),
     ]
     ext_cols = [F.col(f"{src}.{col}").alias(f"{prefix}_{name}") for prefix, src in (("sensitive", "most"), ("stable", "least")) for name, col in fields]
-    # Both sides are single-row global aggregates; joining them on a constant
-    # pairs exactly one row with one row.
-    return totals.withColumn("__one", F.lit(1)).join(
-        ext.select(F.lit(1).alias("__one"), *ext_cols), "__one"
-    ).drop("__one")
+    return attach_totals(totals, ext.select(*ext_cols))
 
 
 def model_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -349,12 +346,11 @@ def model_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     touched = cr.select("conversion_key").distinct()
     untouched = conv.join(touched, "conversion_key", "left_anti")
     zero = F.lit(0).cast("decimal(38,0)")
-    # Three single-row global aggregates, paired on a constant key.
-    credited = cr.agg(*[sum_units(CREDIT_COLUMNS[m]).alias(m) for m in MODELS]).withColumn("__one", F.lit(1))
-    crm = conv.agg(sum_units("revenue").alias("backend")).withColumn("__one", F.lit(1))
-    un = untouched.agg(sum_units("revenue").alias("unattributed")).withColumn("__one", F.lit(1))
+    credited = cr.agg(*[sum_units(CREDIT_COLUMNS[m]).alias(m) for m in MODELS])
+    crm = conv.agg(sum_units("revenue").alias("backend"))
+    un = untouched.agg(sum_units("revenue").alias("unattributed"))
     stacked = F.stack(F.lit(len(MODELS)), *[x for m in MODELS for x in (F.lit(m), F.coalesce(F.col(m), zero))])
-    joined = credited.join(un, "__one").join(crm, "__one").select(
+    joined = attach_totals(attach_totals(credited, un), crm).select(
         stacked.alias("model", "c"),
         F.coalesce("unattributed", zero).alias("u"),
         F.coalesce("backend", zero).alias("b"),

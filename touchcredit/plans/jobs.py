@@ -23,6 +23,7 @@ from ..operators.models import with_all_credits
 from ..operators.touchpoints import numbered_touchpoints
 from ..sources.readers import Inputs
 from ..sources.schemas import WEB_EVENT_COLUMNS
+from ..functions.frames import attach_totals
 from ..sources.store import TableStore
 from .attribution import credit_tables, model_reconciliation
 
@@ -55,9 +56,9 @@ def ingest_web_events_job(inp: Inputs, store: TableStore) -> JobResult:
     events = inp.web_events
     store.write(events, "web_events", partition_by=["event_date"])
     stored = store.read("web_events")
-    counts = events.agg(F.count(F.lit(1)).alias("input_rows")).withColumn("__one", F.lit(1)).join(
-        stored.agg(F.count(F.lit(1)).alias("stored_rows")).withColumn("__one", F.lit(1)), "__one"
-    ).drop("__one")
+    counts = attach_totals(
+        events.agg(F.count(F.lit(1)).alias("input_rows")), stored.agg(F.count(F.lit(1)).alias("stored_rows"))
+    )
     return JobResult(web.quality_rules(events), {"row_counts": counts})
 
 
@@ -73,9 +74,9 @@ def dedupe_web_events_job(inp: Inputs, store: TableStore) -> JobResult:
     events = inp.web_events
     store.write(web.dedupe_events(events), "web_events_deduplicated")
     clean = store.read("web_events_deduplicated")
-    a = events.agg(F.count(F.lit(1)).alias("input_rows")).withColumn("__one", F.lit(1))
-    b = clean.agg(F.count(F.lit(1)).alias("output_rows")).withColumn("__one", F.lit(1))
-    report = a.join(b, "__one").select(
+    a = events.agg(F.count(F.lit(1)).alias("input_rows"))
+    b = clean.agg(F.count(F.lit(1)).alias("output_rows"))
+    report = attach_totals(a, b).select(
         "input_rows", "output_rows", (F.col("input_rows") - F.col("output_rows")).alias("rows_removed")
     )
     return JobResult(clean, {"counts": report})
