@@ -22,6 +22,7 @@ QUERIES = {
     "meta_ad_efficiency": I.meta_ad_efficiency,
     "search_click_landing": I.search_click_landing,
     "search_term_revenue": I.search_term_revenue,
+    "search_ad_daily_efficiency": I.search_ad_daily_efficiency,
     "channel_roas_by_model": I.channel_roas_by_model,
     "platform_overclaim": I.platform_overclaim,
     "utm_campaign_linear_revenue": I.utm_campaign_linear_revenue,

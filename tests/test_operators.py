@@ -197,3 +197,23 @@ def test_flagship_plan_has_no_nested_loop_or_python(spark):
     df = channels.compare_models(with_all_credits(numbered_touchpoints(conversion_matches(ev, oc, how="inner"))))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "Python" not in plan and "CartesianProduct" not in plan
+
+
+def test_csv_and_parquet_round_trip(spark, scratch_dir):
+    import os
+
+    from touchcredit.sources.readers import Inputs
+
+    ev, oc = _events(spark, EVENTS), _outcomes(spark, OUTCOMES)
+    for name, df in (("web_events", ev), ("crm_outcomes", oc)):
+        df.write.mode("overwrite").option("header", True).csv(os.path.join(scratch_dir, f"{name}.csv"))
+        df.write.mode("overwrite").parquet(os.path.join(scratch_dir, f"{name}.parquet"))
+    def blank_as_null(df):
+        return df.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) if t == "string" else F.col(c) for c, t in df.dtypes])
+
+    for fmt in ("csv", "parquet"):
+        back = Inputs(spark, scratch_dir, fmt)
+        # CSV cannot tell an empty field from a missing one: blanks read as NULL.
+        want_ev = blank_as_null(ev) if fmt == "csv" else ev
+        assert sorted(map(repr, back.web_events.collect())) == sorted(map(repr, want_ev.collect()))
+        assert sorted(map(repr, back.crm_outcomes.collect())) == sorted(map(repr, oc.collect()))

@@ -57,6 +57,30 @@ def search_click_landing(clicks: DataFrame, events: DataFrame) -> DataFrame:
     return agg.select("campaign_id", "clicks", "cost", "landed_clicks", safe_ratio("landed_clicks", "clicks").alias("land_rate"))
 
 
+def search_daily_efficiency(clicks: DataFrame, events: DataFrame) -> DataFrame:
+    """Per campaign and day: clicks, cost, cost per click, landed clicks and claimed conversions."""
+    c = clicks.dropDuplicates()
+    landed_ids = events.where(F.col("gclid").isNotNull()).select(F.col("gclid").alias("__g")).distinct()
+    flagged = c.join(landed_ids, c["gclid"] == landed_ids["__g"], "left").withColumn("__landed", F.col("__g").isNotNull())
+    agg = flagged.groupBy("campaign_id", "date").agg(
+        F.count(F.lit(1)).alias("clicks"),
+        sum_units("cost").alias("__cost"),
+        F.count_if("__landed").alias("landed_clicks"),
+        F.count_if(F.col("reported_conversion")).alias("reported_conversions"),
+    )
+    cost = units_to_double(F.col("__cost"))
+    return agg.select(
+        "campaign_id",
+        "date",
+        "clicks",
+        units_round(F.col("__cost")).alias("cost"),
+        round2(safe_ratio(cost, "clicks")).alias("cpc"),
+        "landed_clicks",
+        safe_ratio("landed_clicks", "clicks").alias("land_rate"),
+        "reported_conversions",
+    )
+
+
 def search_term_revenue(clicks: DataFrame, linear_credits: DataFrame) -> DataFrame:
     """Linear credit per keyword through click ids, beside keyword cost.
 

@@ -88,6 +88,12 @@ def search_click_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return media.search_click_landing(inp.search_ad_clicks, inp.web_events)
 
 
+def search_ad_daily_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search-side delivery and cost per campaign and day, with tracked landings."""
+    inp = Inputs(spark, data_dir)
+    return media.search_daily_efficiency(inp.search_ad_clicks, inp.web_events)
+
+
 def search_term_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     return media.search_term_revenue(inp.search_ad_clicks, _credits(inp))

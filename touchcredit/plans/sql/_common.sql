@@ -1,3 +1,5 @@
+-- Exact sums: each double becomes a whole number of 2^-62 units, summed as HUGEINT
+-- and converted back through text, which parses to the correctly rounded double.
 -- Shared definitions for the DuckDB statements of each attribution query.
 -- Written in the plain, literal form (one OR-join, one window per key) so
 -- that they check the Spark plans independently.
@@ -68,11 +70,11 @@ stitched AS (
 ),
 comparison_sums AS (
     SELECT source, medium,
-           fsum(first_touch_revenue) AS f,
-           fsum(last_touch_revenue) AS la,
-           fsum(linear_revenue) AS li,
-           fsum(position_based_revenue) AS p,
-           fsum(time_decay_revenue) AS d
+           (CAST(CAST(sum((CAST(floor((first_touch_revenue) * 1048576.0) AS HUGEINT) * 4398046511104 + CAST(((first_touch_revenue) - floor((first_touch_revenue) * 1048576.0) / 1048576.0) * 4611686018427387904.0 AS HUGEINT))) AS VARCHAR) AS DOUBLE) / 4611686018427387904.0) AS f,
+           (CAST(CAST(sum((CAST(floor((last_touch_revenue) * 1048576.0) AS HUGEINT) * 4398046511104 + CAST(((last_touch_revenue) - floor((last_touch_revenue) * 1048576.0) / 1048576.0) * 4611686018427387904.0 AS HUGEINT))) AS VARCHAR) AS DOUBLE) / 4611686018427387904.0) AS la,
+           (CAST(CAST(sum((CAST(floor((linear_revenue) * 1048576.0) AS HUGEINT) * 4398046511104 + CAST(((linear_revenue) - floor((linear_revenue) * 1048576.0) / 1048576.0) * 4611686018427387904.0 AS HUGEINT))) AS VARCHAR) AS DOUBLE) / 4611686018427387904.0) AS li,
+           (CAST(CAST(sum((CAST(floor((position_based_revenue) * 1048576.0) AS HUGEINT) * 4398046511104 + CAST(((position_based_revenue) - floor((position_based_revenue) * 1048576.0) / 1048576.0) * 4611686018427387904.0 AS HUGEINT))) AS VARCHAR) AS DOUBLE) / 4611686018427387904.0) AS p,
+           (CAST(CAST(sum((CAST(floor((time_decay_revenue) * 1048576.0) AS HUGEINT) * 4398046511104 + CAST(((time_decay_revenue) - floor((time_decay_revenue) * 1048576.0) / 1048576.0) * 4611686018427387904.0 AS HUGEINT))) AS VARCHAR) AS DOUBLE) / 4611686018427387904.0) AS d
     FROM cred
     GROUP BY source, medium
 ),

@@ -1,3 +1,3 @@
 -- conversion_totals: DuckDB statement over the input tables, used to check the Spark query.
 SELECT count(*) AS conversion_rows, count(DISTINCT order_id) AS distinct_orders,
-       coalesce(round((fsum(revenue)) * 100) / 100, 0.0) AS conversion_revenue FROM conv
+       coalesce(round(((CAST(CAST(sum((CAST(floor((revenue) * 1048576.0) AS HUGEINT) * 4398046511104 + CAST(((revenue) - floor((revenue) * 1048576.0) / 1048576.0) * 4611686018427387904.0 AS HUGEINT))) AS VARCHAR) AS DOUBLE) / 4611686018427387904.0)) * 100) / 100, 0.0) AS conversion_revenue FROM conv

@@ -52,15 +52,12 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a headed CSV export; empty fields become NULL."""
-    return (
-        spark.read.option("header", True)
-        .option("mode", "FAILFAST")
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
-        .option("timestampFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
-        .schema(schema)
-        .csv(path)
-    )
+    """Read a headed CSV export; empty fields become NULL, quoted empty strings stay empty.
+
+    Timestamps may use a space or ``T`` between date and time, with or
+    without fractional seconds.
+    """
+    return spark.read.option("header", True).option("mode", "FAILFAST").schema(schema).csv(path)
 
 
 class Inputs:
