@@ -3,7 +3,7 @@
 Transition counts between channel states (with ``(start)``, ``(conversion)``
 and ``(exit)``) are aggregated in Spark over every browser's event sequence.
 The resulting matrix has one row per channel state, so it is small whatever
-the event volume; its size is checked before it is brought to the driver.
+the event volume; its size is checked before it is brought to the Spark driver.
 The chain's conversion probability is solved once, and the effect of
 removing each channel (every path through it fails) follows from a rank-one
 update of the same solution, so all removals cost one matrix inverse.
@@ -19,9 +19,9 @@ from ..functions.money import units_to_double, sum_units
 from .web import channel_transitions
 
 START, CONVERSION, EXIT = "(start)", "(conversion)", "(exit)"
-# Largest number of channel states solved on the driver (a dense
+# Largest number of channel states solved on the Spark driver (a dense
 # states x states matrix of doubles: 20,000 states take 3.2 GB), and the most
-# transition rows brought to the driver to build it.
+# transition rows brought to the Spark driver to build it.
 MAX_STATES = 20_000
 MAX_TRANSITION_ROWS = 4_000_000
 

@@ -187,7 +187,7 @@ class OutcomeState:
         states = self.table.read()
         if upto is not None:
             states = states.where(F.col("batch_id") < upto)
-        # One number comes back to the driver: the newest stored batch id.
+        # One number comes back to the Spark driver: the newest stored batch id.
         latest = states.agg(F.max("batch_id")).first()[0]
         if latest is None:
             return crm.state_from_snapshot(self.snapshot).select(*STATE_SCHEMA.fieldNames())
