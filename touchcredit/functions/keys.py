@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Hour-long time buckets split one busy identity's events over many tasks.
-DEFAULT_BUCKET_HOURS = 1
+# Minute-long time buckets split one busy identity's events over many tasks:
+# a key holding a third of 100 TB of events over three months still puts
+# only a few hundred megabytes into any one (key, minute) partition.
+DEFAULT_BUCKET_MINUTES = 1
 
 
 def user_key(login: str = "user_id_ui", browser: str = "user_pseudo_id") -> Column:
@@ -48,15 +50,19 @@ def order_key(cols: Sequence[str]) -> Column:
     return F.struct(*fields)
 
 
-def time_bucket(ts: str, hours: int = DEFAULT_BUCKET_HOURS) -> Column:
+def time_bucket(ts: str, minutes: int = DEFAULT_BUCKET_MINUTES) -> Column:
     """Fixed-width bucket number of a wall-clock timestamp; NULL stays NULL.
 
-    Built from the calendar day and hour, so it needs no time zone and never
-    runs backwards: a later timestamp never gets a smaller bucket.
+    Built from the calendar day, hour and minute, so it needs no time zone
+    and never runs backwards: a later timestamp never gets a smaller bucket.
     """
     t = F.col(ts)
-    hour_no = F.unix_date(F.to_date(t)).cast("long") * F.lit(24) + F.hour(t).cast("long")
-    return F.floor(hour_no / F.lit(hours)).cast("long")
+    minute_no = (
+        F.unix_date(F.to_date(t)).cast("long") * F.lit(1440)
+        + F.hour(t).cast("long") * F.lit(60)
+        + F.minute(t).cast("long")
+    )
+    return F.floor(minute_no / F.lit(minutes)).cast("long")
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:

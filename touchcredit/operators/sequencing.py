@@ -21,14 +21,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.keys import DEFAULT_BUCKET_HOURS, asc_nulls_last, order_key, time_bucket
+from ..functions.keys import DEFAULT_BUCKET_MINUTES, asc_nulls_last, order_key, time_bucket
 
 # Bucket given to rows whose time is NULL: after every real bucket.
 NULL_TIME_BUCKET = 2**62
 
 
-def _bucket(time_col: str, hours: int):
-    return F.coalesce(time_bucket(time_col, hours), F.lit(NULL_TIME_BUCKET).cast("long"))
+def _bucket(time_col: str, minutes: int):
+    return F.coalesce(time_bucket(time_col, minutes), F.lit(NULL_TIME_BUCKET).cast("long"))
 
 
 def number_in_order(
@@ -38,7 +38,7 @@ def number_in_order(
     order_cols: Sequence[str],
     position_col: str = "touchpoint_position",
     count_col: str = "total_touchpoints",
-    bucket_hours: int = DEFAULT_BUCKET_HOURS,
+    bucket_minutes: int = DEFAULT_BUCKET_MINUTES,
 ) -> DataFrame:
     """Add 1-based ``position_col`` and per-key ``count_col`` (both bigint).
 
@@ -48,7 +48,7 @@ def number_in_order(
     key = list(key)
     b = "__bucket"
     # Rows are spread by (key, bucket): a busy key lands in many tasks.
-    spread = df.withColumn(b, _bucket(time_col, bucket_hours)).repartition(*[F.col(k) for k in key], F.col(b))
+    spread = df.withColumn(b, _bucket(time_col, bucket_minutes)).repartition(*[F.col(k) for k in key], F.col(b))
     # The counting branch needs only the key and time columns; column pruning
     # narrows its copy of the input to them, so it costs a small fraction of
     # the full-width rows it numbers.
@@ -80,7 +80,7 @@ def ordered_string_agg(
     order_cols: Sequence[str],
     out_col: str,
     sep: str = " > ",
-    bucket_hours: int = DEFAULT_BUCKET_HOURS,
+    bucket_minutes: int = DEFAULT_BUCKET_MINUTES,
     extra_aggs: Sequence[tuple[str, Column, str]] = (),
 ) -> DataFrame:
     """One row per key: non-NULL ``value_col`` joined by ``sep`` in row order.
@@ -98,7 +98,7 @@ def ordered_string_agg(
     ordering = ", ".join(f"`{c}` ASC NULLS LAST" for c in order_cols)
     piece = F.expr(f"listagg(`{value_col}`, '{sep}') WITHIN GROUP (ORDER BY {ordering})")
     pieces = (
-        df.withColumn(b, _bucket(time_col, bucket_hours))
+        df.withColumn(b, _bucket(time_col, bucket_minutes))
         .groupBy(*key, b)
         .agg(piece.alias("__piece"), *[agg.alias(name) for name, agg, _ in extra_aggs])
     )

@@ -2,7 +2,7 @@
 
 Per-browser sequences (sessions, channel transitions) are the place where a
 single monitoring robot, one browser id with a large share of all rows, would
-otherwise land in one task. Both are computed per (browser, hour bucket) with
+otherwise land in one task. Both are computed per (browser, minute bucket) with
 ordinary windows, and stitched across buckets through a small table holding
 one row per (browser, bucket).
 """
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.keys import (
-    DEFAULT_BUCKET_HOURS,
+    DEFAULT_BUCKET_MINUTES,
     asc_nulls_last,
     channel_state,
     micros_between,
@@ -29,14 +29,14 @@ SESSION_GAP_MICROS = 30 * 60 * 1_000_000
 CHANNEL = ["source", "medium"]
 
 
-def sessionize(events: DataFrame, gap_micros: int = SESSION_GAP_MICROS, bucket_hours: int = DEFAULT_BUCKET_HOURS) -> DataFrame:
+def sessionize(events: DataFrame, gap_micros: int = SESSION_GAP_MICROS, bucket_minutes: int = DEFAULT_BUCKET_MINUTES) -> DataFrame:
     """One row per browser session: a new session starts after more than ``gap`` of silence.
 
     Exactly ``gap`` apart continues the session. Rows with NULL time are
     ignored; repeated rows count.
     """
     ev = events.where(F.col("event_timestamp").isNotNull()).select(
-        "user_pseudo_id", "event_timestamp", "source", "medium", time_bucket("event_timestamp", bucket_hours).alias("b")
+        "user_pseudo_id", "event_timestamp", "source", "medium", time_bucket("event_timestamp", bucket_minutes).alias("b")
     )
     in_bucket = Window.partitionBy("user_pseudo_id", "b").orderBy("event_timestamp")
     gap = micros_between(F.lag("event_timestamp").over(in_bucket), F.col("event_timestamp"))
@@ -80,7 +80,7 @@ def sessionize(events: DataFrame, gap_micros: int = SESSION_GAP_MICROS, bucket_h
     )
 
 
-def channel_transitions(events: DataFrame, bucket_hours: int = DEFAULT_BUCKET_HOURS) -> DataFrame:
+def channel_transitions(events: DataFrame, bucket_minutes: int = DEFAULT_BUCKET_MINUTES) -> DataFrame:
     """Counts of consecutive channel states per browser, with start and end states.
 
     Each browser's sequence is ``(start)``, its states in time order (ties by
@@ -89,7 +89,7 @@ def channel_transitions(events: DataFrame, bucket_hours: int = DEFAULT_BUCKET_HO
     """
     order_cols = ["event_timestamp"] + [c for c in WEB_EVENT_COLUMNS if c != "event_timestamp"]
     ev = events.where(F.col("event_timestamp").isNotNull()).select(
-        *WEB_EVENT_COLUMNS, channel_state().alias("state"), time_bucket("event_timestamp", bucket_hours).alias("b")
+        *WEB_EVENT_COLUMNS, channel_state().alias("state"), time_bucket("event_timestamp", bucket_minutes).alias("b")
     )
     in_bucket = Window.partitionBy("user_pseudo_id", "b").orderBy(*asc_nulls_last(order_cols))
     # One sort per (browser, bucket) gives each row its neighbours; a row
