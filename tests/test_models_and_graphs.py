@@ -183,3 +183,14 @@ def test_transitive_attribution_matches_union_find_and_sql(spark, folder):
     from compare import assert_same
 
     assert_same(I.transitive_identity_attribution(spark, d), con, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_stitched_preview_is_a_sample_of_stitched_rows(spark, folder):
+    from collections import Counter
+
+    d = data_dir(folder)
+    preview = Counter(map(repr, A.stitched_preview(spark, d).collect()))
+    stitched = Counter(map(repr, A.stitch_events_query(spark, d).collect()))
+    assert sum(preview.values()) == min(10, sum(stitched.values()))
+    assert all(stitched[k] >= v for k, v in preview.items())
