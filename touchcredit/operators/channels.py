@@ -80,6 +80,11 @@ def compare_models(credits: DataFrame, group_cols: list[str] | None = None) -> D
     )
 
 
+def credit_total(credits: DataFrame, credit_col: str, out_col: str = "total_revenue") -> DataFrame:
+    """One model's total credit over all touchpoints, exact and rounded to cents."""
+    return credits.agg(units_round(sum_units(credit_col)).alias(out_col))
+
+
 def channel_revenue(credits: DataFrame, credit_col: str, out_col: str = "revenue") -> DataFrame:
     """One model's credit per channel, rounded to cents."""
     return credits.groupBy(*CHANNEL).agg(money_total(credit_col).alias(out_col))
