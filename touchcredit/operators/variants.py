@@ -34,6 +34,27 @@ def lookback_credits(matches: DataFrame, days: int = 30) -> DataFrame:
     )
 
 
+def lookback_comparison(matches: DataFrame, windows: tuple[int, ...] = (7, 14, 30, 60)) -> DataFrame:
+    """First, last and linear credit per channel under several lookback windows at once.
+
+    Each timed touch is tagged with every window it falls in (at most
+    ``len(windows)`` copies) and numbered per (sale, window), so the
+    comparison takes one numbering pass instead of one job per window.
+    """
+    age = micros_between("event_timestamp", "sale_at")
+    timed = matches.where(F.col("sale_at").isNotNull() & F.col("event_timestamp").isNotNull() & (age >= 0))
+    days = F.explode(F.array(*[F.lit(d) for d in windows])).alias("lookback_days")
+    tagged = timed.select("*", days).where(age <= F.col("lookback_days").cast("long") * F.lit(DAY_MICROS))
+    t = number_in_order(tagged, ["conversion_key", "lookback_days"], "event_timestamp", TOUCH_ORDER)
+    cr = t.select("lookback_days", "source", "medium", first_touch().alias("f"), last_touch().alias("l"), linear().alias("li"))
+    return cr.groupBy("lookback_days", "source", "medium").agg(
+        F.count(F.lit(1)).alias("touchpoints"),
+        money_total("f").alias("first_touch_revenue"),
+        money_total("l").alias("last_touch_revenue"),
+        round2(cents_sum("li")).alias("linear_revenue"),
+    )
+
+
 def half_life_credits(matches: DataFrame, conversions: DataFrame, half_life_days: float = 7.0) -> DataFrame:
     """Credit by elapsed time: a touch's weight halves every ``half_life_days`` before the sale.
 

@@ -120,6 +120,12 @@ def lookback_window_attribution(spark: SparkSession, data_dir: str) -> DataFrame
     return variants.lookback_credits(conversion_matches(inp.web_events, inp.crm_outcomes, how="inner"), 30)
 
 
+def attribution_by_lookback_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First, last and linear credit per channel for 7, 14, 30 and 60-day lookback windows."""
+    inp = Inputs(spark, data_dir)
+    return variants.lookback_comparison(conversion_matches(inp.web_events, inp.crm_outcomes, how="inner"))
+
+
 def half_life_decay_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     m = conversion_matches(inp.web_events, inp.crm_outcomes, how="inner")
