@@ -194,3 +194,16 @@ def test_stitched_preview_is_a_sample_of_stitched_rows(spark, folder):
     stitched = Counter(map(repr, A.stitch_events_query(spark, d).collect()))
     assert sum(preview.values()) == min(10, sum(stitched.values()))
     assert all(stitched[k] >= v for k, v in preview.items())
+
+
+def test_component_outliers_match_union_find(spark):
+    d = data_dir("sf0.001")
+    comps = _union_find_components(d)
+    per = {}
+    for node, comp, size in comps:
+        kinds = per.setdefault(comp, {"browser": 0, "login": 0, "quote": 0, "order": 0})
+        kinds[node.split(":", 1)[0]] += 1
+    want = sorted(per.items(), key=lambda kv: (-sum(kv[1].values()), kv[0]))[:20]
+    want = [(c, sum(k.values()), k["browser"], k["login"], k["quote"], k["order"]) for c, k in want]
+    got = [tuple(r) for r in I.identity_component_outliers(spark, d).collect()]
+    assert got == want

@@ -98,6 +98,24 @@ def identity_components(events: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
+def component_outliers(components: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` largest components with their count of each kind of id.
+
+    One shared device or test login can join thousands of people into one
+    component; listing the largest ones shows where transitive matching
+    would spread credit too widely.
+    """
+    kind = F.substring_index(F.col("node_id"), ":", 1)
+    per = components.groupBy("component_id").agg(
+        F.count(F.lit(1)).alias("nodes"),
+        F.count_if(kind == "browser").alias("browsers"),
+        F.count_if(kind == "login").alias("logins"),
+        F.count_if(kind == "quote").alias("quotes"),
+        F.count_if(kind == "order").alias("orders"),
+    )
+    return per.orderBy(F.col("nodes").desc(), F.col("component_id").asc()).limit(n)
+
+
 def component_of(df: DataFrame, components: DataFrame, anchor: F.Column) -> DataFrame:
     """Attach ``component_id`` to each row through its anchor node."""
     comp = components.select(F.col("node_id").alias("__node"), "component_id")
@@ -106,6 +124,7 @@ def component_of(df: DataFrame, components: DataFrame, anchor: F.Column) -> Data
 
 __all__ = [
     "component_of",
+    "component_outliers",
     "connected_components",
     "crm_row_nodes",
     "identity_components",

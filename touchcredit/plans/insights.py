@@ -175,6 +175,12 @@ def identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.identity_components(inp.web_events, inp.crm_outcomes)
 
 
+def identity_component_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest resolved identities, with browsers, logins, quotes and orders in each."""
+    inp = Inputs(spark, data_dir)
+    return identity.component_outliers(identity.identity_components(inp.web_events, inp.crm_outcomes), 20)
+
+
 def transitive_identity_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last-touch and linear credit when a sale matches every event of its resolved identity."""
     inp = Inputs(spark, data_dir)
