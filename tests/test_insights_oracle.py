@@ -28,6 +28,7 @@ QUERIES = {
     "utm_campaign_linear_revenue": I.utm_campaign_linear_revenue,
     "lookback_window_attribution": I.lookback_window_attribution,
     "attribution_by_lookback_days": I.attribution_by_lookback_days,
+    "session_landing_attribution": I.session_landing_attribution,
     "half_life_decay_attribution": I.half_life_decay_attribution,
     "deduplicated_touch_linear": I.deduplicated_touch_linear,
     "channel_group_comparison": I.channel_group_comparison,

@@ -55,6 +55,43 @@ def lookback_comparison(matches: DataFrame, windows: tuple[int, ...] = (7, 14, 3
     )
 
 
+def session_landing_credits(touchpoints: DataFrame, conversions: DataFrame, events: DataFrame) -> DataFrame:
+    """Credit per session landing channel: each sale's touches grouped into their sessions.
+
+    A touch belongs to the session its event falls in (all events of a
+    browser at one instant share a session). Each sale's revenue is split
+    equally over its distinct sessions (rounded to cents per session), and
+    its last touch's session takes the last-touch credit.
+    """
+    from .web import session_assignments, sessions_from
+
+    assigned = session_assignments(events)
+    sess = sessions_from(assigned).select("user_pseudo_id", "session_no", "landing_source", "landing_medium")
+    at_instant = assigned.select("user_pseudo_id", "event_timestamp", "session_no").distinct()
+    tp = touchpoints.select("conversion_key", "user_pseudo_id", "event_timestamp", "touchpoint_position", "total_touchpoints")
+    tagged = tp.join(at_instant, ["user_pseudo_id", "event_timestamp"])
+    per_session = tagged.groupBy("conversion_key", "user_pseudo_id", "session_no").agg(
+        F.max((F.col("touchpoint_position") == F.col("total_touchpoints")).cast("int")).alias("__last")
+    )
+    k = per_session.groupBy("conversion_key").agg(F.count(F.lit(1)).alias("__k"))
+    credited = (
+        per_session.join(k, "conversion_key")
+        .join(key_revenue(conversions), "conversion_key")
+        .join(sess, ["user_pseudo_id", "session_no"])
+        .select(
+            "landing_source",
+            "landing_medium",
+            (F.round(F.col("__r") / F.col("__k") * F.lit(100.0)) / F.lit(100.0)).alias("lin"),
+            F.when(F.col("__last") == 1, F.col("__r")).otherwise(F.lit(0.0)).alias("last"),
+        )
+    )
+    return credited.groupBy("landing_source", "landing_medium").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        round2(cents_sum("lin")).alias("linear_revenue"),
+        money_total("last").alias("last_touch_revenue"),
+    )
+
+
 def half_life_credits(matches: DataFrame, conversions: DataFrame, half_life_days: float = 7.0) -> DataFrame:
     """Credit by elapsed time: a touch's weight halves every ``half_life_days`` before the sale.
 

@@ -29,11 +29,15 @@ SESSION_GAP_MICROS = 30 * 60 * 1_000_000
 CHANNEL = ["source", "medium"]
 
 
-def sessionize(events: DataFrame, gap_micros: int = SESSION_GAP_MICROS, bucket_minutes: int = DEFAULT_BUCKET_MINUTES) -> DataFrame:
-    """One row per browser session: a new session starts after more than ``gap`` of silence.
+def session_assignments(
+    events: DataFrame, gap_micros: int = SESSION_GAP_MICROS, bucket_minutes: int = DEFAULT_BUCKET_MINUTES
+) -> DataFrame:
+    """Timed events with ``session_no``: the browser's session counter, from 1.
 
-    Exactly ``gap`` apart continues the session. Rows with NULL time are
-    ignored; repeated rows count.
+    A new session starts at a browser's first event and at every event more
+    than ``gap`` after the previous one (exactly ``gap`` continues it). Gaps
+    are found per (browser, time bucket); a small per-bucket table carries
+    the session count across buckets.
     """
     ev = events.where(F.col("event_timestamp").isNotNull()).select(
         "user_pseudo_id", "event_timestamp", "source", "medium", time_bucket("event_timestamp", bucket_minutes).alias("b")
@@ -59,19 +63,25 @@ def sessionize(events: DataFrame, gap_micros: int = SESSION_GAP_MICROS, bucket_m
 
     is_start = F.when(F.col("__gap").isNull(), F.col("opens")).otherwise(F.col("__gap") > gap_micros)
     upto = in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = (
+    return (
         rows.join(buckets, ["user_pseudo_id", "b"])
         .withColumn("__start", is_start.cast("long"))
         .withColumn("session_no", F.col("offset") + F.sum("__start").over(upto))
+        .select("user_pseudo_id", "event_timestamp", "source", "medium", "session_no")
     )
+
+
+def sessions_from(assigned: DataFrame) -> DataFrame:
+    """One row per (browser, session_no): start, end, size and landing channel."""
     landing = F.min_by(F.struct("source", "medium"), order_key(["event_timestamp", "source", "medium"]))
-    return numbered.groupBy("user_pseudo_id", "session_no").agg(
+    return assigned.groupBy("user_pseudo_id", "session_no").agg(
         F.min("event_timestamp").alias("session_start"),
         F.max("event_timestamp").alias("session_end"),
         F.count(F.lit(1)).alias("events"),
         landing.alias("__landing"),
     ).select(
         "user_pseudo_id",
+        "session_no",
         "session_start",
         "session_end",
         "events",
@@ -80,6 +90,15 @@ def sessionize(events: DataFrame, gap_micros: int = SESSION_GAP_MICROS, bucket_m
     )
 
 
+def sessionize(events: DataFrame, gap_micros: int = SESSION_GAP_MICROS, bucket_minutes: int = DEFAULT_BUCKET_MINUTES) -> DataFrame:
+    """One row per browser session: a new session starts after more than ``gap`` of silence.
+
+    Exactly ``gap`` apart continues the session. Rows with NULL time are
+    ignored; repeated rows count.
+    """
+    return sessions_from(session_assignments(events, gap_micros, bucket_minutes)).drop("session_no")
+
+
 def channel_transitions(events: DataFrame, bucket_minutes: int = DEFAULT_BUCKET_MINUTES) -> DataFrame:
     """Counts of consecutive channel states per browser, with start and end states.
 

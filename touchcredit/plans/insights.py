@@ -126,6 +126,12 @@ def attribution_by_lookback_days(spark: SparkSession, data_dir: str) -> DataFram
     return variants.lookback_comparison(conversion_matches(inp.web_events, inp.crm_outcomes, how="inner"))
 
 
+def session_landing_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear and last-touch credit per session landing channel."""
+    inp = Inputs(spark, data_dir)
+    return variants.session_landing_credits(_touchpoints(inp), won_conversions(inp.crm_outcomes), inp.web_events)
+
+
 def half_life_decay_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     m = conversion_matches(inp.web_events, inp.crm_outcomes, how="inner")
