@@ -207,3 +207,15 @@ def test_component_outliers_match_union_find(spark):
     want = [(c, sum(k.values()), k["browser"], k["login"], k["quote"], k["order"]) for c, k in want]
     got = [tuple(r) for r in I.identity_component_outliers(spark, d).collect()]
     assert got == want
+
+
+def test_cluster_profiles_add_up_to_the_clustered_journeys(spark):
+    d = data_dir("sf0.001")
+    clustered = I.journey_clusters(spark, d).collect()
+    profiles = I.journey_cluster_profiles(spark, d).collect()
+    assert sum(p.journeys for p in profiles) == len(clustered)
+    assert abs(sum(p.revenue for p in profiles) - sum(r.revenue for r in clustered)) < 0.01 * 4
+    for p in profiles:
+        members = [r for r in clustered if r.cluster == p.cluster]
+        assert p.journeys == len(members)
+        assert math.isclose(p.avg_touchpoints, sum(r.touchpoints for r in members) / len(members))

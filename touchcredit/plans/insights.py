@@ -221,6 +221,11 @@ def journey_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.cluster_journeys(feats)[1]
 
 
+def journey_cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, revenue, length, timing and channel mix of each journey cluster."""
+    return learning.cluster_profiles(journey_clusters(spark, data_dir))
+
+
 def data_driven_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channel credit from a model of purchasing versus non-purchasing browsers."""
     inp = Inputs(spark, data_dir)
