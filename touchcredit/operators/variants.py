@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.keys import channel_state, micros_between
-from ..functions.money import cents_sum, exact_sum, money_total, round2, safe_ratio
+from ..functions.money import cents_sum, money_total, round2, safe_ratio
 from .models import CREDIT_COLUMNS, MODELS, first_touch, last_touch, linear
 from .sequencing import number_in_order, ordered_string_agg
 from .touchpoints import TOUCH_ORDER

@@ -22,7 +22,7 @@ from ..functions.keys import (
     user_key,
 )
 from ..functions.frames import attach_totals
-from ..functions.money import money_total, safe_ratio
+from ..functions.money import safe_ratio
 from ..sources.schemas import WEB_EVENT_COLUMNS
 
 SESSION_GAP_MICROS = 30 * 60 * 1_000_000
