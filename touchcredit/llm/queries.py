@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, exact_dedup, packing, sharding
+from . import bpe, exact_dedup, language, near_dedup, packing, passages, quality, sharding
 
 SHARDS = 24
+GOOD_SCORE = 0.3
+PASSAGE_WORDS = 35
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,3 +66,46 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Group of equal texts of every document; the newest (largest) id of a group stays."""
     return exact_dedup.duplicate_groups(_table(spark, folder, "documents"), keep="largest")
+
+
+def _fold(folds: int) -> Column:
+    """A document's fold, from a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Main language of every document, learned on two of three folds."""
+    docs = _table(spark, folder, "documents")
+    model = language.fit(docs.where(_fold(3) != 1))
+    return language.detect(docs, model).select(
+        "doc_id",
+        (_fold(3) == 1).alias("held_out"),
+        F.col("languages")[0].alias("lang_pred"),
+        F.col("shares")[0].alias("score"),
+    )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned on the labels of four of five folds."""
+    docs = _table(spark, folder, "documents")
+    model = quality.fit(docs, _table(spark, folder, "labels").where(_fold(5) != 0))
+    scored = quality.with_score(docs.select("doc_id", "text"), model)
+    return scored.select(
+        "doc_id",
+        (_fold(5) == 0).alias("held_out"),
+        "score",
+        (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose three-word shingles agree to 85 percent or more."""
+    return near_dedup.near_duplicates(_table(spark, folder, "documents"), shingle_words=3, percent=85)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the words of passages of 35 words or more that occur elsewhere: counts and a digest."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    repeats = passages.repeated_windows(docs, PASSAGE_WORDS)
+    kept = passages.without_passages(docs, repeats, PASSAGE_WORDS, one_space=True)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
