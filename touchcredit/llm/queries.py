@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, exact_dedup, language, near_dedup, packing, passages, quality, sharding
+from . import bpe, exact_dedup, language, line_dedup, near_dedup, nearest, packing, passages, quality, sharding
 
 SHARDS = 24
 GOOD_SCORE = 0.3
@@ -109,3 +109,14 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     repeats = passages.repeated_windows(docs, PASSAGE_WORDS)
     kept = passages.without_passages(docs, repeats, PASSAGE_WORDS, one_space=True)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    return nearest.nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one in the corpus."""
+    docs = _table(spark, folder, "documents")
+    return line_dedup.without_lines(docs, line_dedup.repeated_lines(docs))
