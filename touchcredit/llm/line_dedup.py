@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.store import cut_lineage
+from .rows import put_back, set_apart
 
 EDITED_CHARS = 20
 
@@ -147,20 +148,25 @@ def without_lines(docs: DataFrame, repeats: DataFrame, id_col: str = "doc_id", t
     A text that loses all its lines is empty; a null text stays null and has no lines.
     """
     held = (
-        repeats.groupBy(F.col(id_col).alias("_of"), F.floor(F.col("at") / 64).cast("int").alias("_block"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, at % 64)")).alias("_bits"))
-        .groupBy("_of")
-        .agg(F.map_from_entries(F.collect_list(F.struct("_block", "_bits"))).alias("_gone"))
+        repeats.select(F.col(id_col).alias("id"), "at", F.floor(F.col("at") / 64).cast("int").alias("block"))
+        .groupBy("id", "block")
+        .agg(F.bit_or(F.expr("shiftleft(1L, at % 64)")).alias("bits"))
+        .groupBy("id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("block", "bits"))).alias("gone"))
     )
-    parts, text = F.split(text_col, "\n"), F.col(text_col)
+    rows = set_apart(docs, id=id_col, text=text_col).withColumn("parts", F.split("text", "\n"))
 
     def stays(_: Column, at: Column) -> Column:
-        bits = F.coalesce(F.try_element_at("_gone", F.floor(at / 64).cast("int")), F.lit(0))
+        bits = F.coalesce(F.try_element_at("gone", F.floor(at / 64).cast("int")), F.lit(0))
         return F.getbit(bits, at % 64) == 0
 
-    kept = F.when(F.col("_gone").isNull(), parts).otherwise(F.filter(parts, stays))
-    joined = docs.join(held, F.col(id_col) == F.col("_of"), "left").withColumn("_kept", kept)
-    columns = [F.array_join("_kept", "\n").alias(name) if name == text_col else F.col(name) for name in docs.columns]
-    n_lines = F.when(text.isNull(), 0).otherwise(F.size(parts))
-    n_removed = F.when(text.isNull(), 0).otherwise(F.size(parts) - F.size("_kept"))
-    return joined.select(*columns, n_lines.alias("n_lines"), n_removed.alias("n_removed"))
+    kept = F.when(F.col("gone").isNull(), F.col("parts")).otherwise(F.filter("parts", stays))
+    cut = rows.join(held, "id", "left").withColumn("kept", kept)
+    counted = cut.select(
+        "id",
+        F.array_join("kept", "\n").alias("text"),
+        "rest",
+        F.coalesce(F.array_size("parts"), F.lit(0)).alias("n_lines"),
+        F.coalesce(F.array_size("parts") - F.array_size("kept"), F.lit(0)).alias("n_removed"),
+    )
+    return put_back(counted, docs, {"n_lines": "n_lines", "n_removed": "n_removed"}, id=id_col, text=text_col)

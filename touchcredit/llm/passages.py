@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .rows import column_types, put_back, set_apart
 from .text import Words, blocks, sequence_codes, words
 
 WINDOW = 50
@@ -110,12 +111,12 @@ def without_passages(
     The rest of a text keeps its white space, or with `one_space` is its words
     parted by single spaces. Null texts stay null, or with `one_space` are empty.
     """
-    others = [name for name in docs.columns if name != text_col]
-    marked = docs.join(repeats.select(F.col(id_col).alias("_of"), F.col("starts").alias("_starts")), F.col(id_col) == F.col("_of"), "left")
+    rows = set_apart(docs, id=id_col, text=text_col)
+    marked = rows.join(repeats.select(F.col(id_col).alias("id"), "starts"), "id", "left").select("id", "text", "rest", "starts")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, text_col):
-            texts, starts = batch.column(text_col), batch.column("_starts")
+        for batch in blocks(batches, "text"):
+            texts, starts = batch.column("text"), batch.column("starts")
             found = words(texts)
             begun = np.asarray(starts.flatten(), np.int64)
             begun = begun + np.repeat(found.first[:-1], np.asarray(starts.value_lengths().fill_null(0), np.int64))
@@ -125,12 +126,11 @@ def without_passages(
             gone = np.cumsum(change[:-1]) > 0
             removed = np.concatenate([[0], np.cumsum(gone)])[found.first]
             kept = _kept_text(texts, found, gone, one_space)
-            columns = [*(batch.column(n) for n in others), kept, pa.array(found.counts()), pa.array(np.diff(removed))]
-            yield pa.RecordBatch.from_arrays(columns, [*others, text_col, "n_words", "n_removed"])
+            columns = [batch.column("id"), kept, batch.column("rest"), pa.array(found.counts()), pa.array(np.diff(removed))]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "text", "rest", "n_words", "n_removed"])
 
-    kinds = ", ".join(f"`{n}` {docs.schema[n].dataType.simpleString()}" for n in others)
-    out = marked.select(*others, text_col, "_starts").mapInArrow(run, f"{kinds}, `{text_col}` string, n_words long, n_removed long")
-    return out.select(*docs.columns, "n_words", "n_removed")
+    cut = marked.mapInArrow(run, f"{column_types(rows)}, n_words long, n_removed long")
+    return put_back(cut, docs, {"n_words": "n_words", "n_removed": "n_removed"}, id=id_col, text=text_col)
 
 
 def _kept_text(texts: pa.Array, found: Words, gone: np.ndarray, one_space: bool) -> pa.Array:

@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .rows import column_types, put_back, set_apart
 from .text import blocks, words
 
 STATISTICS = (
@@ -132,13 +133,17 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     return QualityModel(classes)
 
 
-def with_score(docs: DataFrame, model: QualityModel, text_col: str = "text", score_col: str = "score", at_least: float | None = None) -> DataFrame:
+def with_score(
+    docs: DataFrame, model: QualityModel, text_col: str = "text", score_col: str = "score", at_least: float | None = None
+) -> DataFrame:
     """Add each document's score; with `at_least`, documents that score less are left out."""
+    rows = set_apart(docs, text=text_col)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, text_col):
-            scores = model.score(statistics(batch.column(text_col)))
-            out = pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, score_col])
+        for batch in blocks(batches, "text"):
+            scores = model.score(statistics(batch.column("text")))
+            out = pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], ["text", "rest", "score"])
             yield out if at_least is None else out.filter(pa.array(scores >= at_least))
 
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(run, f"{kinds}, `{score_col}` double")
+    scored = rows.mapInArrow(run, f"{column_types(rows)}, score double")
+    return put_back(scored, docs, {"score": score_col}, text=text_col)

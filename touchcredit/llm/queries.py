@@ -63,6 +63,16 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+EXACT_COPIES_SQL = """
+SELECT doc_id,
+       max(doc_id) OVER (PARTITION BY coalesce(text, '')) AS keep_id,
+       count(*) OVER (PARTITION BY coalesce(text, '')) AS group_size,
+       doc_id = max(doc_id) OVER (PARTITION BY coalesce(text, '')) AS kept,
+       sha256(coalesce(text, '')) AS text_sha256
+FROM documents
+"""
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Group of equal texts of every document; the newest (largest) id of a group stays."""
     return exact_dedup.duplicate_groups(_table(spark, folder, "documents"), keep="largest")

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .rows import put_back, set_apart
+
 SLOT_BUCKETS = 1024
 
 
@@ -39,17 +41,10 @@ def number_slots(df: DataFrame, shard: str, key: str, slot: str = "slot", bucket
     the number of records, and is broadcast. Rows of equal key get neighbouring
     slots in an unspecified order.
     """
-    bucket = F.pmod(F.xxhash64(F.col(key), F.lit("slot")), F.lit(buckets))
-    before = Window.partitionBy("_shard").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = (
-        df.groupBy(F.col(shard).alias("_shard"), bucket.alias("_bucket"))
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .select("_shard", "_bucket", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_shift"))
-    )
-    within = Window.partitionBy(shard, "_at").orderBy(key)
-    numbered = df.withColumn("_at", bucket).withColumn("_number", F.row_number().over(within) - 1)
-    return (
-        numbered.join(F.broadcast(shifts), (F.col(shard) == F.col("_shard")) & (F.col("_at") == F.col("_bucket")))
-        .withColumn(slot, F.col("_shift") + F.col("_number"))
-        .drop("_at", "_number", "_shard", "_bucket", "_shift")
-    )
+    rows = set_apart(df, shard=shard, key=key).withColumn("bucket", F.pmod(F.xxhash64("key", F.lit("slot")), F.lit(buckets)))
+    before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    counts = rows.groupBy("shard", "bucket").agg(F.count(F.lit(1)).alias("n"))
+    shifts = counts.select("shard", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("shift"))
+    number = F.row_number().over(Window.partitionBy("shard", "bucket").orderBy("key")) - 1
+    placed = rows.withColumn("number", number).join(F.broadcast(shifts), ["shard", "bucket"])
+    return put_back(placed.withColumn("slot", F.col("shift") + F.col("number")), df, {"slot": slot}, shard=shard, key=key)
