@@ -1,7 +1,9 @@
 """Jobs that write tables: results against DuckDB, reruns, restarts and partition replace."""
 
 import datetime as dt
+import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,15 +46,105 @@ def test_store_keeps_old_version_until_commit(spark, scratch_dir):
     assert store.read("t").count() == 5
 
 
-def test_full_run_restart_skips_finished_tables(spark, scratch_dir):
+TABLES = ["web_events", "crm_outcomes", "crm_outcome_changes"]
+
+
+@pytest.fixture()
+def inputs(spark, scratch_dir):
+    """A folder of input tables, and a function that changes one of them in place."""
+    folder = os.path.join(scratch_dir, "inputs")
+
+    def put(name, change=lambda df: df):
+        now = os.path.join(folder, f"{name}.parquet")
+        source = now if os.path.exists(now) else os.path.join(data_dir("sf0.001"), f"{name}.parquet")
+        rows = change(spark.read.parquet(source)).toArrow()
+        os.makedirs(folder, exist_ok=True)
+        pq.write_table(rows, f"{now}.new")
+        os.replace(f"{now}.new", now)
+
+    for name in TABLES:
+        put(name)
+    return folder, put
+
+
+def doubled(df):
+    return df.withColumn("revenue", F.col("revenue") * 2)
+
+
+def more_leads(df):
+    """Copies of the won leads under new ids, and fewer of the others."""
+    new = df.where("status = 'won'").withColumns({"lead_id": F.concat("lead_id", F.lit("_b")), "order_id": F.concat("order_id", F.lit("_b"))})
+    return df.where("status = 'won' or crc32(lead_id) % 3 > 0").unionByName(new)
+
+
+def fewer_events(df):
+    return df.where("crc32(user_pseudo_id) % 4 > 0 and event_date <> '2025-11-03'")
+
+
+JOBS = ["attribution_full_run", "apply_outcome_changes", "refresh_credits_after_changes", "stitch_backfill_dates"]
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_jobs_follow_changed_inputs(spark, inputs, name):
+    folder, put = inputs
+    before = spark_rows(QUERIES[name](spark, folder))
+    for table, change in (("crm_outcomes", doubled), ("crm_outcomes", more_leads), ("web_events", fewer_events)):
+        put(table, change)
+        if name == "stitch_backfill_dates" and table == "web_events":
+            assert spark.read.parquet(f"{folder}/web_events.parquet").where("event_date = '2025-11-03'").isEmpty()
+        assert_same(QUERIES[name](spark, folder), duck(folder), oracle.statement(name))
+    assert spark_rows(QUERIES[name](spark, folder)) != before
+
+
+def test_refresh_touches_only_changed_sales(spark, inputs, scratch_dir):
+    folder, put = inputs
     store = TableStore(spark, scratch_dir)
-    d = data_dir("sf0.001")
-    J.attribution_full_run_job(spark, d, store, run_id="r1")
-    versions = {t: store.current_version(t) for t in J.FULL_RUN_TABLES}
-    J.attribution_full_run_job(spark, d, store, run_id="r1")
-    assert {t: store.current_version(t) for t in J.FULL_RUN_TABLES} == versions
-    out = J.attribution_full_run_job(spark, d, store, run_id="r2").table
-    assert spark_rows(out) == spark_rows(store.read("attribution_model_comparison"))
+    J.refresh_credits_job(Inputs(spark, folder), store)
+    order = store.read("touch_credits").agg(F.min("conversion_key")).first()[0]
+    put("crm_outcomes", lambda df: df.withColumn("revenue", F.when(F.col("order_id") == order, 9999.0).otherwise(F.col("revenue"))))
+    changed = J.refresh_credits_job(Inputs(spark, folder), store).reports["affected_keys"]
+    assert [row[0] for row in changed.collect()] in ([order], [])
+    assert J.refresh_credits_job(Inputs(spark, folder), store).reports["affected_keys"].isEmpty()
+
+
+def test_stopped_full_run_resumes_and_finished_run_starts_anew(spark, inputs, scratch_dir, monkeypatch):
+    folder, _ = inputs
+    store = TableStore(spark, scratch_dir)
+    write, written = TableStore.write, []
+
+    def stopping(self, df, name, partition_by=None):
+        if len(written) == 4:
+            raise KeyboardInterrupt
+        written.append(name)
+        return write(self, df, name, partition_by)
+
+    monkeypatch.setattr(TableStore, "write", stopping)
+    with pytest.raises(KeyboardInterrupt):
+        J.attribution_full_run_job(spark, folder, store)
+    monkeypatch.setattr(TableStore, "write", write)
+    early = {name: store.current_version(name) for name in written}
+    out = J.attribution_full_run_job(spark, folder, store)
+    assert {name: store.current_version(name) for name in written} == early
+    assert_same(out.table, duck(folder), oracle.statement("attribution_full_run"))
+    assert all(abs(row.gap) < 1000 for row in out.reports["reconciliation"].collect())
+    J.attribution_full_run_job(spark, folder, store)
+    assert all(store.current_version(name) != version for name, version in early.items())
+
+
+def test_jobs_store_their_reports(spark, inputs):
+    folder, _ = inputs
+    J.linear_attribution(spark, folder)
+    store = J.job_store(spark, "linear_attribution", folder)
+    rows = store.read("linear_attribution")
+    assert store.read("linear_attribution_coverage").first().touchpoint_rows == rows.count()
+    total = store.read("linear_attribution_total").first()[0]
+    assert abs(total - rows.agg(F.sum("linear_attribution_revenue")).first()[0]) < 0.01
+    J.validate_stitched_events(spark, folder)
+    audit = J.job_store(spark, "validate_stitched_events", folder)
+    assert audit.read("validate_stitched_events_sample").count() == 10
+    J.ingest_web_events(spark, folder)
+    counts = J.job_store(spark, "ingest_web_events", folder).read("web_events_row_counts").first()
+    assert counts.input_rows == counts.stored_rows > 0
 
 
 def test_backfill_replaces_only_its_days(spark, scratch_dir):

@@ -91,6 +91,13 @@ def state_from_snapshot(snapshot: DataFrame) -> DataFrame:
     )
 
 
+def rebase_state(state: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Put the present snapshot under a stored state: changes stay, older snapshot rows go."""
+    changed = state.where(F.col("changed_at").isNotNull())
+    base = state_from_snapshot(snapshot).join(changed.select("lead_id"), "lead_id", "left_anti")
+    return changed.unionByName(base.select(*state.columns))
+
+
 def live_outcomes(state: DataFrame) -> DataFrame:
     return state.where(~F.col("deleted")).select(*CRM_COLUMNS)
 

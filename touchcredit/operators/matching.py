@@ -62,10 +62,17 @@ def join_any_key(
     if how == "inner":
         return matched
 
-    unmatched = left
+    # Rows without any key have no partner and skip the lookups. In the others a
+    # missing key matches nothing, so such rows are spread by their other keys
+    # instead of meeting in the one partition where NULLs hash to.
+    keys = [left[lk] for lk, _ in key_pairs]
+    keyless = F.coalesce(*[F.when(k.isNotNull(), F.lit(False)) for k in keys], F.lit(True))
+    unmatched = left.where(~keyless).withColumn("__spread", F.xxhash64(*keys))
     for lk, rk in key_pairs:
-        keys = right.select(F.col(rk).alias("__k")).where(F.col("__k").isNotNull()).distinct()
-        unmatched = unmatched.join(keys, unmatched[lk] == keys["__k"], "left_anti")
+        known = right.select(F.col(rk).alias("__k"), F.lit(0).cast("long").alias("__s")).where(F.col("__k").isNotNull()).distinct()
+        spread = F.when(F.col(lk).isNull(), F.col("__spread")).otherwise(F.lit(0).cast("long"))
+        unmatched = unmatched.join(known, (F.col(lk) == F.col("__k")) & (spread == F.col("__s")), "left_anti")
+    unmatched = left.where(keyless).unionByName(unmatched.drop("__spread"))
     padded = unmatched.select(
         *[F.col(c) for c in left.columns],
         *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right.columns],

@@ -1,14 +1,11 @@
 """Attribution queries: stitching, audits, journeys, models and comparison.
 
 Every function takes a session and the folder holding the input tables and
-returns a lazy DataFrame; nothing is collected. Functions named ``*_job``
-also write their derived tables to a :class:`TableStore`.
+returns a lazy DataFrame; nothing is collected.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +16,6 @@ from ..operators.models import CREDIT_COLUMNS, MODELS, with_all_credits
 from ..operators.touchpoints import numbered_touchpoints
 from ..sources.readers import Inputs
 from ..functions.frames import attach_totals
-from ..sources.store import TableStore
 
 TOUCH_COLUMNS = ["conversion_key", "order_id", "revenue", "event_timestamp", "source", "medium", "event_name"]
 
@@ -54,19 +50,6 @@ def stitch_events_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return stitched(spark, data_dir).select(*STITCHED_COLUMNS)
 
 
-@dataclass
-class StitchResult:
-    table: DataFrame
-    match_counts: DataFrame
-
-
-def stitch_events_job(spark: SparkSession, data_dir: str, store: TableStore) -> StitchResult:
-    """Read both inputs, replace the stored ``stitched_events`` table, count link types."""
-    store.write(stitched(spark, data_dir).select(*STITCHED_COLUMNS), "stitched_events")
-    table = store.read("stitched_events")
-    return StitchResult(table, audits.match_counts(table))
-
-
 def match_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.match_counts(stitched(spark, data_dir))
 
@@ -110,24 +93,15 @@ def stitched_identity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.identity_counts(stitched(spark, data_dir))
 
 
-def validate_stitched_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link types per event name (schema and sample: see :func:`validation_report`)."""
-    return audits.match_by_event(stitched(spark, data_dir))
-
-
-def validation_report(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    s = stitched(spark, data_dir).select(*STITCHED_COLUMNS)
-    return {"schema": audits.describe_schema(s), "sample": s.limit(10), "by_event": audits.match_by_event(s)}
-
-
-def backend_truth_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    inp = Inputs(spark, data_dir)
-    return audits.backend_truth(inp.crm_outcomes, stitch_events(inp.web_events, inp.crm_outcomes))
+def validation_report(stitched_events: DataFrame) -> dict[str, DataFrame]:
+    return {
+        "schema": audits.describe_schema(stitched_events),
+        "sample": stitched_events.limit(10),
+        "by_event": audits.match_by_event(stitched_events),
+    }
 
 
-def backend_truth_report(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    inp = Inputs(spark, data_dir)
-    s = stitch_events(inp.web_events, inp.crm_outcomes)
+def backend_truth_report(inp: Inputs, s: DataFrame) -> dict[str, DataFrame]:
     return {
         "totals": audits.backend_truth(inp.crm_outcomes, s),
         "row_counts": audits.row_counts({"web_events": inp.web_events, "crm_outcomes": inp.crm_outcomes, "stitched_events": s}),
@@ -137,13 +111,7 @@ def backend_truth_report(spark: SparkSession, data_dir: str) -> dict[str, DataFr
     }
 
 
-def join_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.duplicated_outcomes(stitched(spark, data_dir), 25)
-
-
-def join_quality_report(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    inp = Inputs(spark, data_dir)
-    s = stitch_events(inp.web_events, inp.crm_outcomes)
+def join_quality_report(inp: Inputs, s: DataFrame) -> dict[str, DataFrame]:
     return {
         "duplicated_outcomes": audits.duplicated_outcomes(s, 25),
         "row_counts": audits.row_counts({"web_events": inp.web_events, "crm_outcomes": inp.crm_outcomes, "stitched_events": s}),
@@ -191,7 +159,16 @@ def journey_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_revenue_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return journeys.top_journeys(conversion_journeys(spark, data_dir), 10).select(
+    """The ten journeys of highest revenue.
+
+    A journey's revenue comes from the CRM alone, so the ten keys are picked
+    first and only their events are matched and put into paths.
+    """
+    inp = Inputs(spark, data_dir)
+    revenue = won_conversions(inp.crm_outcomes).groupBy("conversion_key").agg(F.max("revenue").alias("conversion_revenue"))
+    keys = journeys.top_journeys(revenue, 10).select(F.col("conversion_key").alias("order_id"))
+    sales = inp.crm_outcomes.join(F.broadcast(keys), "order_id", "left_semi")
+    return journeys.top_journeys(journeys_from(inp.web_events, sales), 10).select(
         "conversion_key", "conversion_revenue", "touchpoint_count", "first_touch_time", "last_touch_time", "journey_path"
     )
 
@@ -200,18 +177,6 @@ def untouched_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.untouched_conversions(conversion_journeys(spark, data_dir))
 
 
-def conversion_journeys_job(spark: SparkSession, data_dir: str, store: TableStore) -> dict[str, DataFrame]:
-    """Write ``conversion_journeys`` and report summary, top 10 and untouched journeys."""
-    store.write(conversion_journeys(spark, data_dir), "conversion_journeys")
-    j = store.read("conversion_journeys")
-    return {
-        "table": j,
-        "summary": journeys.journey_summary(j),
-        "top": journeys.top_journeys(j, 10),
-        "untouched": journeys.untouched_conversions(j),
-    }
-
-
 _STITCH_TIE_ORDER = [c for c in STITCHED_COLUMNS if c != "event_timestamp"]
 
 
@@ -238,29 +203,6 @@ def journeys_by_fallback_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- per-touch credit tables
-def first_last_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return credits(spark, data_dir).select(*TOUCH_COLUMNS, "first_touch_revenue", "last_touch_revenue")
-
-
-def linear_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return credits(spark, data_dir).select(
-        *TOUCH_COLUMNS, F.col("total_touchpoints").alias("touchpoint_count"),
-        F.col("linear_revenue").alias("linear_attribution_revenue"),
-    )
-
-
-def position_based_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return credits(spark, data_dir).select(
-        *TOUCH_COLUMNS, "touchpoint_position", "total_touchpoints", "position_based_revenue"
-    )
-
-
-def time_decay_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return credits(spark, data_dir).select(
-        *TOUCH_COLUMNS, "touchpoint_position", "total_touchpoints", "decay_weight", "time_decay_revenue"
-    )
-
-
 def credit_tables(all_credits: DataFrame) -> dict[str, DataFrame]:
     """The four stored per-touch credit tables, cut from one credit pass."""
     return {
@@ -292,11 +234,6 @@ def credit_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- channel comparison
-def attribution_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five models side by side per channel, with spread and a rule-based role."""
-    return comparison(spark, data_dir)
-
-
 def channel_revenue_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return channels.channel_revenue_by_model(credits(spark, data_dir))
 
@@ -340,9 +277,12 @@ def attribution_insight_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model: credited + unattributed - backend revenue, exposing rounding and duplicate-order gaps."""
     inp = Inputs(spark, data_dir)
-    ev, oc = inp.web_events, inp.crm_outcomes
-    cr = credits_from(ev, oc)
-    conv = won_conversions(oc)
+    return reconcile(credits_from(inp.web_events, inp.crm_outcomes), inp.crm_outcomes)
+
+
+def reconcile(cr: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Credited plus unattributed revenue against CRM revenue, from one credit pass."""
+    conv = won_conversions(outcomes)
     touched = cr.select("conversion_key").distinct()
     untouched = conv.join(touched, "conversion_key", "left_anti")
     zero = F.lit(0).cast("decimal(38,0)")

@@ -17,15 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import changes as crm
-from ..operators import channels, journeys, web
+from ..operators import audits, channels, journeys, web
 from ..operators.conversions import conversion_matches, stitched_pairs
+from ..operators.conversions import stitch_events as stitch_events_table
 from ..operators.models import with_all_credits
 from ..operators.touchpoints import numbered_touchpoints
-from ..sources.readers import Inputs
+from ..sources.readers import Inputs, fingerprint
 from ..sources.schemas import WEB_EVENT_COLUMNS
 from ..functions.frames import attach_totals
+from ..functions.money import money_total
 from ..sources.store import TableStore
-from .attribution import credit_tables, model_reconciliation
+from . import attribution as A
+from .attribution import credit_tables, reconcile
 
 REFRESH_COLUMNS = [
     "conversion_key",
@@ -50,6 +53,13 @@ class JobResult:
     reports: dict[str, DataFrame] = field(default_factory=dict)
 
 
+def store_reports(store: TableStore, name: str, reports: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Evaluate a table's reports and store them beside it, as ``<name>_<report>``."""
+    for report, rows in reports.items():
+        store.write(rows.coalesce(1), f"{name}_{report}")
+    return {report: store.read(f"{name}_{report}") for report in reports}
+
+
 # ---------------------------------------------------------------- ingestion
 def ingest_web_events_job(inp: Inputs, store: TableStore) -> JobResult:
     """Store every event row partitioned by reporting day and report rule failures."""
@@ -59,14 +69,19 @@ def ingest_web_events_job(inp: Inputs, store: TableStore) -> JobResult:
     counts = attach_totals(
         events.agg(F.count(F.lit(1)).alias("input_rows")), stored.agg(F.count(F.lit(1)).alias("stored_rows"))
     )
-    return JobResult(web.quality_rules(events), {"row_counts": counts})
+    reports = store_reports(store, "web_events", {"row_counts": counts, "rules": web.quality_rules(stored)})
+    read, written = reports["row_counts"].first()
+    if read != written:
+        raise RuntimeError(f"{read} events read but {written} stored")
+    return JobResult(reports["rules"], reports)
 
 
 def ingest_crm_outcomes_job(inp: Inputs, store: TableStore) -> JobResult:
     """Store the validated CRM snapshot and report rule violations."""
     outcomes = inp.crm_outcomes
     store.write(outcomes, "crm_outcomes")
-    return JobResult(crm.crm_quality_rules(store.read("crm_outcomes")))
+    reports = store_reports(store, "crm_outcomes", {"rules": crm.crm_quality_rules(store.read("crm_outcomes"))})
+    return JobResult(reports["rules"], reports)
 
 
 def dedupe_web_events_job(inp: Inputs, store: TableStore) -> JobResult:
@@ -79,7 +94,7 @@ def dedupe_web_events_job(inp: Inputs, store: TableStore) -> JobResult:
     report = attach_totals(a, b).select(
         "input_rows", "output_rows", (F.col("input_rows") - F.col("output_rows")).alias("rows_removed")
     )
-    return JobResult(clean, {"counts": report})
+    return JobResult(clean, store_reports(store, "web_events_deduplicated", {"counts": report}))
 
 
 # ---------------------------------------------------------------- CRM changes
@@ -87,12 +102,15 @@ def apply_outcome_changes_job(inp: Inputs, store: TableStore) -> JobResult:
     """Merge the change feed into the stored outcome state keyed by lead id.
 
     The state keeps each lead's change time and tombstones for deleted leads,
-    so replaying the same feed again leaves it unchanged.
+    so replaying the same feed again leaves it unchanged. Leads without a change
+    follow the present snapshot.
     """
-    if not store.exists("crm_outcome_state"):
-        store.write(crm.state_from_snapshot(inp.crm_outcomes), "crm_outcome_state")
-    merged = crm.merge_state(store.read("crm_outcome_state"), inp.crm_outcome_changes)
-    store.write(merged, "crm_outcome_state")
+    snapshot = inp.crm_outcomes
+    if store.exists("crm_outcome_state"):
+        state = crm.rebase_state(store.read("crm_outcome_state"), snapshot)
+    else:
+        state = crm.state_from_snapshot(snapshot)
+    store.write(crm.merge_state(state, inp.crm_outcome_changes), "crm_outcome_state")
     return JobResult(crm.live_outcomes(store.read("crm_outcome_state")))
 
 
@@ -101,25 +119,38 @@ def _credits(events: DataFrame, outcomes: DataFrame) -> DataFrame:
     return cr.select(*REFRESH_COLUMNS)
 
 
+def _match_prints(events: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Per conversion key, a digest of everything its credits depend on."""
+    matches = conversion_matches(events, outcomes, how="inner")
+    each = F.xxhash64("lead_id", "revenue", *WEB_EVENT_COLUMNS).cast("decimal(20,0)")
+    return matches.groupBy("conversion_key").agg(F.count(F.lit(1)).alias("matches"), F.sum(each).alias("digest"))
+
+
 def refresh_credits_job(inp: Inputs, store: TableStore) -> JobResult:
-    """Restate per-touch credits for the conversions whose CRM rows changed.
+    """Restate per-touch credits for the conversions whose CRM rows or events changed.
 
-    The stored credit table is built from the snapshot (one row per lead) on
-    first use. Only
-    conversion keys touched by a changed lead (before or after the change)
-    are recomputed; every other key's rows are carried over unchanged.
+    A digest of each conversion's rows and events is stored with the credits.
+    Only keys whose digest differs now are numbered and credited again; every
+    other key's rows are carried over unchanged.
     """
     events = inp.web_events.select(*WEB_EVENT_COLUMNS)
-    before = inp.crm_outcomes.dropDuplicates(["lead_id"])
-    if not store.exists("touch_credits"):
-        store.write(_credits(events, before), "touch_credits")
-    after = crm.apply_changes(inp.crm_outcomes, inp.crm_outcome_changes)
-    affected = crm.affected_conversion_keys(before, after, inp.crm_outcome_changes)
-    store.write(affected, "touch_credits_affected_keys")
-    keys = store.read("touch_credits_affected_keys")
-    kept = store.read("touch_credits").join(keys, "conversion_key", "left_anti")
-    restated = _credits(events, after.join(keys.withColumnRenamed("conversion_key", "order_id"), "order_id", "left_semi"))
-    store.write(kept.unionByName(restated), "touch_credits")
+    current = crm.apply_changes(inp.crm_outcomes, inp.crm_outcome_changes)
+    store.write(_match_prints(events, current), "touch_credits_next_prints")
+    prints = store.read("touch_credits_next_prints")
+    if not store.exists("touch_credits_prints"):
+        store.write(_credits(events, current), "touch_credits")
+        keys = prints.select("conversion_key")
+    else:
+        old = store.read("touch_credits_prints")
+        same = prints.join(old, prints.columns, "left_semi").select("conversion_key")
+        every = prints.select("conversion_key").union(old.select("conversion_key")).distinct()
+        store.write(every.join(same, "conversion_key", "left_anti"), "touch_credits_affected_keys")
+        keys = store.read("touch_credits_affected_keys")
+        kept = store.read("touch_credits").join(keys, "conversion_key", "left_anti")
+        changed = current.join(keys.withColumnRenamed("conversion_key", "order_id"), "order_id", "left_semi")
+        store.write(kept.unionByName(_credits(events, changed)), "touch_credits")
+    # Last, so that a run that stops earlier restates the same keys again.
+    store.write(prints, "touch_credits_prints")
     return JobResult(store.read("touch_credits"), {"affected_keys": keys})
 
 
@@ -146,12 +177,12 @@ def stitched_by_day(events: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def stitch_backfill_job(inp: Inputs, store: TableStore, first_day: dt.date, last_day: dt.date) -> JobResult:
-    """Re-stitch the events of ``first_day..last_day`` and replace only those day partitions."""
+    """Re-stitch the events of ``first_day..last_day`` and replace exactly those days, emptied ones too."""
     if not store.exists("stitched_events_by_day"):
         store.write(stitched_by_day(inp.web_events, inp.crm_outcomes), "stitched_events_by_day", ["event_date"])
     in_range = F.col("event_date").between(F.lit(first_day), F.lit(last_day))
     days = stitched_by_day(inp.web_events.where(in_range), inp.crm_outcomes)
-    store.replace_partitions(days, "stitched_events_by_day", ["event_date"])
+    store.replace_range(days, "stitched_events_by_day", "event_date", first_day, last_day)
     stored = store.read("stitched_events_by_day").where(in_range)
     return JobResult(stored.select(*days.columns))
 
@@ -168,20 +199,18 @@ FULL_RUN_TABLES = [
 ]
 
 
-def attribution_full_run_job(spark: SparkSession, data_dir: str, store: TableStore, run_id: str = "latest") -> JobResult:
+def attribution_full_run_job(spark: SparkSession, data_dir: str, store: TableStore) -> JobResult:
     """Raw inputs to the model comparison, writing every derived table.
 
-    Each table is committed atomically and marked done for ``run_id``; a
-    restart with the same run id skips finished tables, so it repeats at
-    most the table being written when it stopped. The per-touch credit pass
-    is stored once, and the four credit tables and the comparison are cut
-    from the stored pass.
+    A run belongs to the present input files. If it stops, the next one over the
+    same files skips the tables it finished; once it is through, or when a file
+    has changed, every table is made anew. The per-touch credit pass is stored
+    once, and the four credit tables and the comparison are cut from it.
     """
-    from ..operators.conversions import stitch_events
-
     inp = Inputs(spark, data_dir)
     ev, oc = inp.web_events, inp.crm_outcomes
-    store.write_once(stitch_events(ev, oc), "stitched_events", run_id)
+    run_id = store.open_run(fingerprint(spark, data_dir, ["web_events", "crm_outcomes"]))
+    store.write_once(stitch_events_table(ev, oc), "stitched_events", run_id)
     store.write_once(journeys.conversion_journeys(conversion_matches(ev, oc, how="left")), "conversion_journeys", run_id)
     store.write_once(
         with_all_credits(numbered_touchpoints(conversion_matches(ev, oc, how="inner"))), "touch_credits_all", run_id
@@ -192,10 +221,9 @@ def attribution_full_run_job(spark: SparkSession, data_dir: str, store: TableSto
     store.write_once(
         channels.compare_models(all_credits).select(*channels.COMPARISON_COLUMNS), "attribution_model_comparison", run_id
     )
-    return JobResult(
-        store.read("attribution_model_comparison"),
-        {"reconciliation": model_reconciliation(spark, data_dir)},
-    )
+    reports = store_reports(store, "attribution", {"reconciliation": reconcile(all_credits, oc)})
+    store.finish_run(run_id)
+    return JobResult(store.read("attribution_model_comparison"), reports)
 
 
 # ---------------------------------------------------------------- registered queries
@@ -213,53 +241,91 @@ def job_store(spark: SparkSession, job: str, data_dir: str) -> TableStore:
     return TableStore(spark, f"{default_root(spark)}/{job}/{tag}")
 
 
-def _write_and_read(spark: SparkSession, data_dir: str, job: str, table: str, df: DataFrame) -> DataFrame:
+def _stored(spark: SparkSession, data_dir: str, job: str, table: str, rows: DataFrame, reports=None) -> DataFrame:
+    """Replace a job's stored table, store its reports, made from the stored rows, and return the table."""
     store = job_store(spark, job, data_dir)
-    store.write(df, table)
-    return store.read(table)
+    store.write(rows, table)
+    stored = store.read(table)
+    if reports is not None:
+        store_reports(store, table, reports(stored))
+    return stored
 
 
 def stitch_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the stored stitched table and return it (link counts: ``stitch_events_job``)."""
-    from .attribution import stitch_events_job
-
-    return stitch_events_job(spark, data_dir, job_store(spark, "stitch_events", data_dir)).table
+    """Replace the stored stitched table and return it; rows per link type are stored beside it."""
+    return _stored(
+        spark, data_dir, "stitch_events", "stitched_events", A.stitch_events_query(spark, data_dir),
+        lambda t: {"match_counts": audits.match_counts(t)},
+    )
 
 
 def conversion_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
-    from .attribution import conversion_journeys_job
-
-    return conversion_journeys_job(spark, data_dir, job_store(spark, "conversion_journeys", data_dir))["table"]
-
+    """Replace the stored journeys and return them, with a summary, the top ten and the untouched ones beside them."""
+    return _stored(
+        spark, data_dir, "conversion_journeys", "conversion_journeys", A.conversion_journeys(spark, data_dir),
+        lambda t: {
+            "summary": journeys.journey_summary(t),
+            "top": journeys.top_journeys(t, 10),
+            "untouched": journeys.untouched_conversions(t),
+        },
+    )
 
-def _credit_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    from .attribution import credits
 
-    return _write_and_read(spark, data_dir, table, table, credit_tables(credits(spark, data_dir))[table])
+def _credit_table(spark: SparkSession, data_dir: str, table: str, credit_columns: list[str]) -> DataFrame:
+    """Store one per-touch credit table with its coverage, credit per channel and total."""
+    totals = [money_total(name).alias(name) for name in credit_columns]
+    return _stored(
+        spark, data_dir, table, table, credit_tables(A.credits(spark, data_dir))[table],
+        lambda t: {
+            "coverage": t.agg(F.count(F.lit(1)).alias("touchpoint_rows"), F.countDistinct("conversion_key").alias("conversions")),
+            "by_channel": t.groupBy("source", "medium").agg(*totals),
+            "total": t.agg(*totals),
+        },
+    )
 
 
 def first_last_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _credit_table(spark, data_dir, "touchpoint_attribution")
+    return _credit_table(spark, data_dir, "touchpoint_attribution", ["first_touch_revenue", "last_touch_revenue"])
 
 
 def linear_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _credit_table(spark, data_dir, "linear_attribution")
+    return _credit_table(spark, data_dir, "linear_attribution", ["linear_attribution_revenue"])
 
 
 def position_based_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _credit_table(spark, data_dir, "position_based_attribution")
+    return _credit_table(spark, data_dir, "position_based_attribution", ["position_based_revenue"])
 
 
 def time_decay_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _credit_table(spark, data_dir, "time_decay_attribution")
+    return _credit_table(spark, data_dir, "time_decay_attribution", ["time_decay_revenue"])
 
 
 def attribution_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    from .attribution import comparison
+    """Replace the stored five-model comparison and return it, with each model's total beside it."""
+    name = "attribution_model_comparison"
+    return _stored(spark, data_dir, name, name, A.comparison(spark, data_dir), lambda t: {"totals": channels.model_totals(t)})
 
-    return _write_and_read(
-        spark, data_dir, "attribution_model_comparison", "attribution_model_comparison", comparison(spark, data_dir)
-    )
+
+def _audited(spark: SparkSession, data_dir: str, job: str, reports) -> dict[str, DataFrame]:
+    """Stitch once, then store and return the reports made from the stored rows."""
+    store, inp = job_store(spark, job, data_dir), Inputs(spark, data_dir)
+    store.write(A.stitch_events_query(spark, data_dir), "stitched_events")
+    return store_reports(store, job, reports(inp, store.read("stitched_events")))
+
+
+def validate_stitched_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link types per event name; the stitched table's schema and a sample are stored beside them."""
+    return _audited(spark, data_dir, "validate_stitched_events", lambda _, s: A.validation_report(s))["by_event"]
+
+
+def backend_truth_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CRM truth against the stitched table; row counts, summaries and duplicated orders are stored beside it."""
+    return _audited(spark, data_dir, "backend_truth_check", A.backend_truth_report)["totals"]
+
+
+def join_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcomes duplicated by the link; row, identity and link-type counts are stored beside them."""
+    return _audited(spark, data_dir, "join_quality_audit", A.join_quality_report)["duplicated_outcomes"]
 
 
 def dedupe_web_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Readers for the attribution inputs, always with a declared schema.
 
-Parquet and CSV exports are both accepted. Parquet files are read with the
-declared schema so a drifting export fails loudly instead of changing types;
-CSV is parsed with the same schema, with empty fields read as NULL.
+Parquet and CSV exports are both accepted, each table as one file or a folder
+of files. A Parquet table whose types differ from the declared ones and a table
+that lacks a declared column are refused. CSV columns are found by their header
+names, in any order.
 """
 
 from __future__ import annotations
@@ -15,55 +16,90 @@ from pyspark.sql import types as T
 
 from .schemas import SCHEMAS
 
+FORMATS = ("parquet", "csv")
+
 
 def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     return os.path.join(data_dir, f"{name}.{fmt}") if "://" not in data_dir else f"{data_dir.rstrip('/')}/{name}.{fmt}"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one input table by name from ``data_dir`` with its declared schema."""
-    schema = SCHEMAS[name]
-    path = table_path(data_dir, name, fmt)
-    if fmt == "parquet":
-        return read_parquet(spark, path, schema)
-    if fmt == "csv":
-        return read_csv(spark, path, schema)
-    raise ValueError(f"unsupported format {fmt!r}")
+def table_format(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The first of FORMATS in which the folder holds the table."""
+    for fmt in FORMATS:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name, fmt))
+        if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+            return fmt
+    raise FileNotFoundError(f"{data_dir} holds no table {name} as {' or '.join(FORMATS)}")
 
 
-def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read Parquet with a declared schema; columns come out in schema order.
+def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str | None = None) -> DataFrame:
+    """Read one input table by name from ``data_dir`` with its declared schema."""
+    fmt = fmt or table_format(spark, data_dir, name)
+    if fmt not in FORMATS:
+        raise ValueError(f"unsupported format {fmt!r}")
+    read = read_parquet if fmt == "parquet" else read_csv
+    return read(spark, table_path(data_dir, name, fmt), SCHEMAS[name])
 
-    Timestamps are declared without zone; files that store them with a zone
-    flag are read as such and converted to wall-clock values.
-    """
-    df = spark.read.parquet(path)
-    have = {f.name: f.dataType for f in df.schema.fields}
-    missing = [f.name for f in schema.fields if f.name not in have]
+
+def _require(path: str, schema: T.StructType, found: list[str]) -> None:
+    missing = [name for name in schema.fieldNames() if name not in found]
     if missing:
         raise ValueError(f"{path}: missing columns {missing}")
-    cols = []
-    for f in schema.fields:
-        c = F.col(f.name)
-        if have[f.name] != f.dataType:
-            c = c.cast(f.dataType)
-        cols.append(c.alias(f.name))
-    return df.select(*cols)
+
+
+def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read Parquet with a declared schema; columns come out in schema order."""
+    found = {field.name: field.dataType for field in spark.read.parquet(path).schema}
+    _require(path, schema, list(found))
+    changed = [f"{f.name} is {found[f.name].simpleString()}, not {f.dataType.simpleString()}" for f in schema if found[f.name] != f.dataType]
+    if changed:
+        raise ValueError(f"{path}: {'; '.join(changed)}")
+    return spark.read.schema(schema).parquet(path)
+
+
+def _csv_texts(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The declared columns of a headed CSV export as text, found by name."""
+    options = {"header": True, "multiLine": True, "escape": '"', "mode": "FAILFAST"}
+    texts = spark.read.options(**options).csv(path)
+    _require(path, schema, texts.columns)
+    return texts.select(*schema.fieldNames())
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a headed CSV export; empty fields become NULL, quoted empty strings stay empty.
+    """Read a headed CSV export; empty fields, quoted or not, become NULL.
 
-    Timestamps may use a space or ``T`` between date and time, with or
-    without fractional seconds.
+    A value that does not fit its column's type stops the read; use
+    :func:`split_csv` to set such rows aside.
     """
-    return spark.read.option("header", True).option("mode", "FAILFAST").schema(schema).csv(path)
+    texts = _csv_texts(spark, path, schema)
+    return texts.select(*(F.expr(f"CAST(`{f.name}` AS {f.dataType.simpleString()})").alias(f.name) for f in schema))
+
+
+def split_csv(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """The readable rows of a headed CSV export, typed, and the others as text with a ``reason``."""
+    texts = _csv_texts(spark, path, schema)
+    typed = {f.name: F.expr(f"TRY_CAST(`{f.name}` AS {f.dataType.simpleString()})") for f in schema}
+    faults = [
+        F.when(F.col(f.name).isNotNull() & typed[f.name].isNull(), F.lit(f"{f.name} is no {f.dataType.simpleString()}")) for f in schema
+    ]
+    judged = texts.withColumn("reason", F.nullif(F.concat_ws("; ", *faults), F.lit("")))
+    readable = judged.where("reason IS NULL").select(*(column.alias(name) for name, column in typed.items()))
+    return readable, judged.where("reason IS NOT NULL")
+
+
+def fingerprint(spark: SparkSession, data_dir: str, names: list[str]) -> str:
+    """A digest of the names, sizes and change times of the tables' files."""
+    paths = [table_path(data_dir, name, table_format(spark, data_dir, name)) for name in names]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    each = F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)")
+    row = files.agg(F.count(F.lit(1)).alias("n"), F.sum(each).alias("s")).first()
+    return f"{row['n']}-{int(row['s'] or 0) % 2**64:016x}"
 
 
 class Inputs:
     """The raw input tables of one data folder, read lazily with declared schemas."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, data_dir: str, fmt: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.fmt = fmt

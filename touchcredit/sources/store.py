@@ -6,16 +6,24 @@ Only after Spark has committed the files is an empty marker
 version. A job stopped mid-write leaves an unmarked folder that no reader
 opens, and running it again simply commits a newer identical version.
 
+A range of a table can be replaced without rewriting the rest: the new rows
+are a version of their own, and its marker lists the older versions that still
+count and the ranges that no longer do. Readers put these layers together, so
+they see a replaced range either wholly old or wholly new.
+
 Old versions are kept: the store only ever adds files, so it never removes a
 path it did not create in the same run.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 COMMITS = "_commits"
 
@@ -25,8 +33,19 @@ def _join(*parts: str) -> str:
 
 
 def default_root(spark: SparkSession) -> str:
-    """Tables go under the session's warehouse folder unless a root is given."""
-    return _join(spark.conf.get("spark.sql.warehouse.dir"), "touchcredit")
+    """Tables go under the session's warehouse folder unless a root is given.
+
+    On a cluster that folder must have been chosen: Spark's own default is on
+    the local disk of one machine.
+    """
+    folder = spark.conf.get("spark.sql.warehouse.dir")
+    unset = folder.startswith("file:") and folder.rstrip("/").endswith("/spark-warehouse")
+    if unset and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(
+            "stored tables need a folder that all machines share: "
+            "set spark.sql.warehouse.dir or pass TableStore a root"
+        )
+    return _join(folder, "touchcredit")
 
 
 class TableStore:
@@ -53,9 +72,19 @@ class TableStore:
             return []
         return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
-    def _touch(self, path: str) -> None:
+    def _touch(self, path: str, text: str = "") -> None:
         fs, p = self._fs_path(path)
-        fs.create(p, True).close()
+        out = fs.create(p, True)
+        out.write(bytearray(text.encode("utf-8")))
+        out.close()
+
+    def _text(self, path: str) -> str:
+        fs, p = self._fs_path(path)
+        source = fs.open(p)
+        try:
+            return self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+        finally:
+            source.close()
 
     # -- tables -----------------------------------------------------------
     def table_dir(self, name: str) -> str:
@@ -65,26 +94,42 @@ class TableStore:
         names = [n for n in self._list_names(_join(self.table_dir(name), COMMITS)) if n.startswith("v")]
         return names[-1] if names else None
 
-    def current_path(self, name: str) -> str:
+    def _layers(self, name: str) -> list[dict]:
+        """Versions that make up the table, each with the range it covers and the ranges it has lost."""
         version = self.current_version(name)
         if version is None:
             raise FileNotFoundError(f"no committed version of table {name!r} under {self.root}")
-        return _join(self.table_dir(name), version)
+        text = self._text(_join(self.table_dir(name), COMMITS, version))
+        return json.loads(text) if text else [{"version": version, "covers": None, "lost": []}]
 
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as a new version of ``name`` and commit it; returns the version."""
+        version = self._write_files(df, name, partition_by)
+        self._touch(_join(self.table_dir(name), COMMITS, version))
+        return version
+
+    def _write_files(self, df: DataFrame, name: str, partition_by: list[str] | None) -> str:
         version = f"v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
-        path = _join(self.table_dir(name), version)
         writer = df.write.mode("errorifexists").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.save(path)
-        self._touch(_join(self.table_dir(name), COMMITS, version))
+        writer.save(_join(self.table_dir(name), version))
         return version
 
+    def open_run(self, inputs: str) -> str:
+        """Name of the unfinished run over inputs with this fingerprint, or of a new one."""
+        runs = _join(self.root, "_runs")
+        attempt = 0
+        while self._exists(_join(runs, f"{inputs}-{attempt}", "_finished")):
+            attempt += 1
+        return f"{inputs}-{attempt}"
+
+    def finish_run(self, run_id: str) -> None:
+        self._touch(_join(self.root, "_runs", run_id, "_finished"))
+
     def write_once(self, df: DataFrame, name: str, run_id: str, partition_by: list[str] | None = None) -> bool:
         """Write ``name`` unless run ``run_id`` already committed it; True if written.
 
@@ -99,32 +144,41 @@ class TableStore:
         return True
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.current_path(name))
+        """The current table; replaced ranges are filtered out of older layers before they are read."""
 
-    def replace_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> None:
-        """Overwrite only the partitions present in ``df`` in the current version.
+        def layer(part: dict) -> DataFrame:
+            rows = self.spark.read.parquet(_join(self.table_dir(name), part["version"]))
+            for column, first, last in part["lost"]:
+                rows = rows.where(~F.coalesce(F.col(column).between(first, last), F.lit(False)))
+            return rows
 
-        Spark's dynamic partition overwrite stages the new files and swaps the
-        touched partition folders at commit; other partitions stay as they are.
-        Running it again with the same rows leaves the same table.
+        return reduce(DataFrame.unionByName, map(layer, self._layers(name)))
+
+    def replace_range(self, df: DataFrame, name: str, column: str, first: object, last: object) -> str:
+        """Replace all rows of ``name`` with ``column`` in ``first..last`` by ``df``, which may be empty.
+
+        Only ``df`` is written. Running it again with the same rows leaves the
+        same table.
         """
-        path = self.current_path(name)
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(path)
-        )
+        lost = [column, str(first), str(last)]
+        kept = [
+            {**part, "lost": [*(x for x in part["lost"] if x != lost), lost]}
+            for part in self._layers(name)
+            if part["covers"] != lost
+        ]
+        version = self._write_files(df, name, None)
+        layers = [*kept, {"version": version, "covers": lost, "lost": []}]
+        self._touch(_join(self.table_dir(name), COMMITS, version), json.dumps(layers))
+        return version
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names (``spark.checkpoint.dir``).
 
-    When the session names none, a folder under the warehouse folder is
-    used: on a cluster that is shared storage, never a machine-local path.
+    When the session names none, a folder beside the stored tables is used.
     """
     d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    return d or _join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
+    return d or _join(default_root(spark), "_checkpoints")
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
