@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from compare import duck
 from conftest import data_dir
 from touchcredit.operators import markov
+from touchcredit.operators.components import connected_components
+from touchcredit.operators.learning import channel_counter
 from touchcredit.operators.web import channel_transitions
 from touchcredit.plans import attribution as A
 from touchcredit.plans import insights as I
@@ -60,7 +62,7 @@ def test_identity_components_match_union_find(spark, folder):
 def test_removal_effects_match_direct_solves(spark):
     inp = Inputs(spark, data_dir("sf0.001"))
     tr = channel_transitions(inp.web_events)
-    fast = {c: e for c, e, _, _ in markov.removal_effects(tr, 1.0)}
+    fast = {r.channel: r.removal_effect for r in markov.removal_effects(tr).collect()}
     rows = tr.collect()
     states = sorted(({r.from_state for r in rows} | {r.to_state for r in rows}) - {"(start)", "(conversion)", "(exit)"})
 
@@ -88,6 +90,18 @@ def test_removal_effects_match_direct_solves(spark):
         assert math.isclose(fast[s], want, abs_tol=1e-9), (s, fast[s], want)
 
 
+def test_long_chain_is_one_component(spark):
+    n = 700
+    ids = spark.range(n).select(F.format_string("n%04d", "id").alias("src"), F.format_string("n%04d", F.col("id") + 1).alias("dst"))
+    rows = connected_components(ids.union(spark.createDataFrame([("x", "x")], "src string, dst string"))).collect()
+    assert {r.node: r.label for r in rows} == {f"n{k:04d}": "n0000" for k in range(n + 1)} | {"x": "x"}
+
+
+def test_every_channel_gets_a_coefficient(spark):
+    channels = spark.range(300).select(F.array(F.concat(F.lit("c"), "id"), F.lit("common")).alias("channels"))
+    assert channel_counter(channels, "v").fit(channels).vocabulary.__len__() == 301
+
+
 def test_markov_revenue_sums_to_conversion_revenue(spark):
     d = data_dir("sf0.001")
     total = sum(r.markov_revenue for r in I.markov_removal_effects(spark, d).collect())

@@ -1,13 +1,11 @@
-"""Streaming jobs over inputs split into several arriving files, with a restart.
+"""Streaming jobs over tables that arrive as part files, stopped and restarted between them.
 
-The input tables are cut into files that land in a scrambled order (so rows
-arrive late and out of order); after the first files are processed the job
-stops, the remaining files land, and the job restarts from its checkpoint.
-The final sink must equal the batch result over all rows.
+The rows are dealt over the files by a hash, so they arrive late and out of
+order. After the first file is processed the job stops, the others land, and it
+restarts from its checkpoint. The sink must equal the batch result over all rows.
 """
 
 import os
-import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,78 +16,59 @@ from touchcredit.operators import changes as crm
 from touchcredit.operators.web import sessionize
 from touchcredit.plans import jobs as J
 from touchcredit.sources.readers import Inputs
-from touchcredit.sources.schemas import CRM_OUTCOME_CHANGES, WEB_EVENTS
+from touchcredit.sources.schemas import WEB_EVENTS
 from touchcredit.streaming import jobs as S
 
 
-def _split(spark, df, folder, prefix, parts):
-    """Write ``df`` as ``parts`` files in a scrambled order of rows."""
-    keyed = df.withColumn("__part", F.abs(F.hash(*df.columns)) % parts)
-    paths = []
-    for p in range(parts):
-        tmp = tempfile.mkdtemp(prefix="split-")
-        keyed.where(F.col("__part") == p).drop("__part").coalesce(1).write.mode("overwrite").parquet(tmp)
-        src = [f for f in os.listdir(tmp) if f.endswith(".parquet")][0]
-        paths.append((os.path.join(tmp, src), os.path.join(folder, f"{prefix}-{p:02d}.parquet")))
-    return paths
-
-
-def _land(paths):
-    for src, dst in paths:
-        os.link(src, dst)
-
-
-@pytest.fixture(scope="module")
-def arriving(spark):
+@pytest.fixture()
+def arriving(spark, scratch_dir):
+    """The inputs, a landing folder with the first part of each streamed table, and a function that lands the rest."""
     inp = Inputs(spark, data_dir("sf0.001"))
-    folder = tempfile.mkdtemp(prefix="landing-")
-    ev = _split(spark, inp.web_events, folder, "web_events", 3)
-    ch = _split(spark, inp.crm_outcome_changes, folder, "crm_outcome_changes", 2)
-    return inp, folder, ev, ch
-
-
-def _two_phase(run, arriving_files, folder):
-    _land(arriving_files[:1])
-    run()
-    _land(arriving_files[1:])
-    return run()
-
-
-def test_stream_stitch_equals_batch(spark, arriving, scratch_dir):
-    inp, folder, ev, _ = arriving
-    out = _two_phase(
-        lambda: S.run_stream_stitch(spark, S.file_stream(spark, folder, WEB_EVENTS, "web_events*.parquet"),
-                                    inp.crm_outcomes, scratch_dir),
-        ev, folder)
-    assert spark_rows(out) == spark_rows(J.stitch_events(spark, data_dir("sf0.001")))
-
-
-def test_stream_sessions_and_hourly_equal_batch(spark, arriving, scratch_dir):
-    inp, folder, ev, _ = arriving
-    for src, dst in ev:
-        if not os.path.exists(dst):
-            os.link(src, dst)
-    stream = lambda: S.file_stream(spark, folder, WEB_EVENTS, "web_events*.parquet")
-    sessions = S.run_stream_sessions(spark, stream(), os.path.join(scratch_dir, "s"))
-    assert spark_rows(sessions) == spark_rows(sessionize(inp.web_events))
-    hourly = S.run_stream_hourly(spark, stream(), os.path.join(scratch_dir, "h"))
-    assert spark_rows(hourly) == spark_rows(S.hourly_channel_counts(inp.web_events))
-
-
-def test_stream_upsert_and_credits_equal_batch(spark, arriving, scratch_dir):
-    inp, folder, ev, ch = arriving
-    for src, dst in ev:
-        if not os.path.exists(dst):
-            os.link(src, dst)
-    changes = lambda: S.file_stream(spark, folder, CRM_OUTCOME_CHANGES, "crm_outcome_changes*.parquet")
-    _land(ch[:1])
-    S.run_stream_upsert(spark, changes(), inp.crm_outcomes, os.path.join(scratch_dir, "u"))
-    _land(ch[1:])
-    current = S.run_stream_upsert(spark, changes(), inp.crm_outcomes, os.path.join(scratch_dir, "u"))
-    want = crm.apply_changes(inp.crm_outcomes, inp.crm_outcome_changes)
-    assert spark_rows(current) == spark_rows(want)
-    credits = S.run_stream_credits(
-        spark, S.file_stream(spark, folder, WEB_EVENTS, "web_events*.parquet"), changes(), inp.crm_outcomes,
-        os.path.join(scratch_dir, "c"),
-    )
-    assert spark_rows(credits) == spark_rows(J.refresh_credits_after_changes(spark, data_dir("sf0.001")))
+    folder = os.path.join(scratch_dir, "landing")
+    tables = {"web_events": inp.web_events, "crm_outcome_changes": inp.crm_outcome_changes}
+
+    def land(parts):
+        for name, rows in tables.items():
+            for part in parts:
+                chosen = rows.where(F.pmod(F.hash(*rows.columns), F.lit(3)) == part).coalesce(1)
+                chosen.write.mode("append").parquet(os.path.join(folder, f"{name}.parquet"))
+
+    inp.crm_outcomes.write.parquet(os.path.join(folder, "crm_outcomes.parquet"))
+    land([0])
+    return inp, folder, lambda: land([1, 2])
+
+
+QUERIES = {
+    "stitch": (S.stream_stitch_events, lambda inp: J.stitch_events(inp.spark, inp.data_dir)),
+    "sessions": (S.stream_sessionize_events, lambda inp: sessionize(inp.web_events)),
+    "hourly": (S.stream_hourly_channel_events, lambda inp: S.hourly_channel_counts(inp.web_events)),
+    "upsert": (S.stream_outcome_upsert, lambda inp: crm.apply_changes(inp.crm_outcomes, inp.crm_outcome_changes)),
+    "credits": (S.stream_conversion_credits, lambda inp: J.refresh_credits_after_changes(inp.spark, inp.data_dir)),
+}
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_restarted_stream_equals_batch(spark, arriving, name, monkeypatch):
+    inp, folder, land_rest = arriving
+    monkeypatch.setattr(S, "BATCH_BYTES", "1")
+    stream, batch = QUERIES[name]
+    early = stream(spark, folder).count()
+    land_rest()
+    assert spark_rows(stream(spark, folder)) == spark_rows(batch(inp))
+    assert early > 0
+
+
+def test_single_file_is_streamed_whole(spark):
+    folder = data_dir("sf0.001")
+    assert S.stream_stitch_events(spark, folder).count() == J.stitch_events(spark, folder).count()
+
+
+def test_a_batch_reads_only_its_slices(spark, scratch_dir):
+    table = S.BatchTable(spark, scratch_dir, WEB_EVENTS, "to_date(event_timestamp)")
+    events = Inputs(spark, data_dir("sf0.001")).web_events
+    table.write(events, 0)
+    day = events.where("to_date(event_timestamp) = '2025-11-05'")
+    slices = table.slices_of(day)
+    found = table.read(slices)
+    assert slices == ["2025-11-05"] and found.count() == day.count()
+    assert all("slice=2025-11-05" in path for (path,) in found.select("_metadata.file_path").distinct().collect())

@@ -2,11 +2,7 @@
 
 Browsers, logins, CRM users, quotes and orders that appear on the same web
 row or CRM row are connected; a component is one resolved person (or one
-shared device or account that joins many people). Components are found by
-iterated minimum-label propagation with pointer jumping: each round every
-node takes the smallest label among itself and its neighbours, then the
-label of its label. Each round is a few joins and aggregations; lineage is
-cut after every round so a lost executor replays one round, not all.
+shared device or account that joins many people).
 """
 
 from __future__ import annotations
@@ -14,9 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.store import cut_lineage
-
-MAX_ROUNDS = 200
+from .components import connected_components
 
 
 def _node(prefix: str, col: str, blank_is_null: bool = False) -> F.Column:
@@ -40,58 +34,22 @@ def crm_row_nodes() -> tuple[F.Column, list[F.Column]]:
     return _node("login:", "backend_user_id"), [_node("quote:", "quote_id"), _node("order:", "order_id")]
 
 
-def _row_edges(df: DataFrame, anchor: F.Column, others: list[F.Column]) -> DataFrame:
-    rows = df.select(anchor.alias("a"), F.array(*others).alias("o"))
-    return rows.select("a", F.explode("o").alias("b")).where(F.col("a").isNotNull())
+def _row_edges(df: DataFrame, nodes: list[F.Column]) -> DataFrame:
+    """Each row's first id linked with all its ids, itself included, so that a lone id appears too."""
+    rows = df.select(F.array_compact(F.array(*nodes)).alias("ids")).where(F.size("ids") > 0)
+    return rows.select(F.col("ids")[0].alias("src"), F.explode("ids").alias("dst"))
 
 
-def identity_graph(events: DataFrame, outcomes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Distinct nodes and undirected edges (both directions) of the identity graph."""
-    wa, wo = web_row_nodes()
-    ca, co = crm_row_nodes()
-    star = _row_edges(events, wa, wo).unionByName(_row_edges(outcomes, ca, co)).distinct()
-    anchors = events.select(wa.alias("n")).unionByName(outcomes.select(ca.alias("n")))
-    pairs = star.where(F.col("b").isNotNull() & (F.col("a") != F.col("b")))
-    nodes = (
-        anchors.unionByName(pairs.select(F.col("b").alias("n")))
-        .where(F.col("n").isNotNull())
-        .distinct()
-    )
-    edges = pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        pairs.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    ).distinct()
-    return nodes, edges
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """``(node, label)``: label = the smallest node id in the node's component."""
-    edges = cut_lineage(edges)
-    labels = cut_lineage(nodes.select(F.col("n").alias("node"), F.col("n").alias("label")))
-    for _ in range(MAX_ROUNDS):
-        offered = (
-            edges.join(labels.withColumnRenamed("node", "src"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("label").alias("offer"))
-        )
-        spread = labels.join(offered, "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label")
-        )
-        parent = spread.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = spread.join(parent, "label", "left").select(
-            "node", F.least("label", F.coalesce("grand", "label")).alias("label")
-        )
-        jumped = cut_lineage(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
-        if changed.isEmpty():
-            return jumped
-        labels = jumped
-    raise RuntimeError(f"identity components did not converge in {MAX_ROUNDS} rounds")
+def identity_edges(events: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Links between all ids that share a web event or a CRM row."""
+    anchor, others = web_row_nodes()
+    user, sales = crm_row_nodes()
+    return _row_edges(events, [anchor, *others]).unionByName(_row_edges(outcomes, [user, *sales])).distinct()
 
 
 def identity_components(events: DataFrame, outcomes: DataFrame) -> DataFrame:
     """One row per node: its component (smallest member id) and the component's size."""
-    nodes, edges = identity_graph(events, outcomes)
-    labels = connected_components(nodes, edges)
+    labels = connected_components(identity_edges(events, outcomes))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("node_id"), F.col("label").alias("component_id"), "component_size"
@@ -125,9 +83,8 @@ def component_of(df: DataFrame, components: DataFrame, anchor: F.Column) -> Data
 __all__ = [
     "component_of",
     "component_outliers",
-    "connected_components",
     "crm_row_nodes",
     "identity_components",
-    "identity_graph",
+    "identity_edges",
     "web_row_nodes",
 ]

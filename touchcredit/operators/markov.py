@@ -2,80 +2,77 @@
 
 Transition counts between channel states (with ``(start)``, ``(conversion)``
 and ``(exit)``) are aggregated in Spark over every browser's event sequence.
-The resulting matrix has one row per channel state, so it is small whatever
-the event volume; its size is checked before it is brought to the Spark driver.
-The chain's conversion probability is solved once, and the effect of
-removing each channel (every path through it fails) follows from a rank-one
-update of the same solution, so all removals cost one matrix inverse.
+What is left is one row per pair of channels that follow each other. These rows
+go to the tasks, and each task finds the chain's chance of a conversion with
+some of the channels taken out, by iterating over the pairs until nothing
+changes. There is no matrix of all channels against all, and no limit to their
+number.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.money import units_to_double, sum_units
+from ..functions.frames import attach_totals
+from ..functions.money import sum_units, units_to_double
 from .web import channel_transitions
 
 START, CONVERSION, EXIT = "(start)", "(conversion)", "(exit)"
-# Largest number of channel states solved on the Spark driver (a dense
-# states x states matrix of doubles: 20,000 states take 3.2 GB), and the most
-# transition rows brought to the Spark driver to build it.
-MAX_STATES = 20_000
-MAX_TRANSITION_ROWS = 4_000_000
+TOLERANCE = 1e-14
+
+
+def conversion_chance(source: np.ndarray, target: np.ndarray, chance: np.ndarray, at_once: np.ndarray, removed: int = -1) -> float:
+    """Chance that a journey from state 0 converts if every path through ``removed`` fails.
+
+    ``chance`` has the probability of each step from ``source`` to ``target``,
+    ``at_once`` each state's probability to convert next.
+    """
+    reached = np.zeros(len(at_once))
+    while True:
+        new = at_once + np.bincount(source, chance * reached[target], minlength=len(at_once))
+        if removed >= 0:
+            new[removed] = 0.0
+        if np.abs(new - reached).max() <= TOLERANCE:
+            return float(new[0])
+        reached = new
+
+
+def removal_effects(transitions: DataFrame) -> DataFrame:
+    """``(channel, removal_effect)``: the share of conversions lost without the channel."""
+    rows = transitions.select("from_state", "to_state", F.col("transitions").cast("double")).toArrow()
+    before, after, counts = (np.asarray(column) for column in rows.columns)
+    names = [START, *sorted((set(before) | set(after)) - {START, CONVERSION, EXIT})]
+    place = {name: k for k, name in enumerate(names)}
+    source = np.array([place[name] for name in before], np.int64)
+    chance = counts / np.bincount(source, counts, minlength=len(names))[source]
+    converts, inner = after == CONVERSION, np.array([name in place for name in after], bool)
+    at_once = np.bincount(source[converts], chance[converts], minlength=len(names))
+    target = np.array([place[name] for name in after[inner]], np.int64)
+    chain = (source[inner], target, chance[inner], at_once)
+    base = conversion_chance(*chain)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left = [conversion_chance(*chain, removed=k) for k in batch.column("place").to_pylist()]
+            effects = [max(0.0, 1.0 - chance / base) if base > 0 else 0.0 for chance in left]
+            yield pa.RecordBatch.from_arrays([batch.column("channel"), pa.array(effects, pa.float64())], ["channel", "removal_effect"])
 
-def removal_effects(transitions: DataFrame, total_revenue: float) -> list[tuple[str, float, float, float]]:
-    """``(state, removal_effect, share, markov_revenue)`` per channel state."""
-    rows = transitions.limit(MAX_TRANSITION_ROWS + 1).collect()
-    if len(rows) > MAX_TRANSITION_ROWS:
-        raise ValueError(f"more than {MAX_TRANSITION_ROWS} channel transitions; the chain is solved for fewer")
-    channels = sorted(({r.from_state for r in rows} | {r.to_state for r in rows}) - {START, CONVERSION, EXIT})
-    if len(channels) > MAX_STATES:
-        raise ValueError(f"{len(channels)} channel states exceed the {MAX_STATES} the chain is solved for")
-    order = [START] + channels
-    idx = {s: i for i, s in enumerate(order)}
-    n = len(order)
-    counts = np.zeros((n, n))
-    to_conv = np.zeros(n)
-    out_total = np.zeros(n)
-    for r in rows:
-        i = idx[r.from_state]
-        out_total[i] += r.transitions
-        if r.to_state == CONVERSION:
-            to_conv[i] += r.transitions
-        elif r.to_state != EXIT:
-            counts[i, idx[r.to_state]] += r.transitions
-    with np.errstate(invalid="ignore", divide="ignore"):
-        q = np.where(out_total[:, None] > 0, counts / out_total[:, None], 0.0)
-        rvec = np.where(out_total > 0, to_conv / out_total, 0.0)
-    inv = np.linalg.inv(np.eye(n) - q)
-    x = inv @ rvec
-    base = x[0]
-    out = []
-    for c in channels:
-        k = idx[c]
-        # Removing state k: its row of Q and its conversion share become 0.
-        u = q[k, :]
-        r2 = rvec.copy()
-        r2[k] = 0.0
-        y = inv @ r2
-        denom = 1.0 + u @ inv[:, k]
-        p_removed = y[0] - inv[0, k] * (u @ y) / denom
-        effect = 0.0 if base <= 0 else max(0.0, 1.0 - p_removed / base)
-        out.append((c, float(effect)))
-    total_effect = sum(e for _, e in out)
-    return [
-        (c, e, (e / total_effect) if total_effect > 0 else 0.0, (e / total_effect * total_revenue) if total_effect > 0 else 0.0)
-        for c, e in out
-    ]
+    spark = transitions.sparkSession
+    channels = spark.createDataFrame(list(enumerate(names))[1:], "place long, channel string")
+    return channels.mapInArrow(run, "channel string, removal_effect double")
 
 
 def markov_removal_effects(events: DataFrame, conversions: DataFrame) -> DataFrame:
     """Removal effect, credit share and revenue per channel state."""
-    spark = events.sparkSession
-    total = conversions.agg(units_to_double(sum_units("revenue")).alias("t")).first()["t"] or 0.0
-    result = removal_effects(channel_transitions(events), float(total))
-    df = spark.createDataFrame(result, "channel string, removal_effect double, share double, markov_revenue double")
-    return df.withColumn("markov_revenue", F.round(F.col("markov_revenue") * 100) / 100)
+    effects = removal_effects(channel_transitions(events))
+    revenue = conversions.agg(F.coalesce(units_to_double(sum_units("revenue")), F.lit(0.0)).alias("revenue"))
+    total = effects.agg(F.sum("removal_effect").alias("total"))
+    share = F.when(F.col("total") > 0, F.col("removal_effect") / F.col("total")).otherwise(0.0)
+    shared = attach_totals(attach_totals(effects, total), revenue).withColumn("share", share)
+    credit = (F.round(F.col("share") * F.col("revenue") * 100) / 100).alias("markov_revenue")
+    return shared.select("channel", "removal_effect", "share", credit)

@@ -22,6 +22,7 @@ from ..operators.conversions import conversion_matches, stitch_events
 from ..operators.models import with_all_credits
 from ..operators.touchpoints import numbered_touchpoints
 from ..operators.web import sessionize
+from ..sources.readers import table_path
 from ..sources.schemas import CRM_OUTCOME_CHANGES, WEB_EVENT_COLUMNS, WEB_EVENTS
 from .sinks import BatchTable, RestatedTable, _join
 
@@ -85,14 +86,19 @@ STATE_SCHEMA = T.StructType(
 )
 
 
-def file_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str, max_files: int = 1) -> DataFrame:
-    """New Parquet files matching ``file_glob`` in ``folder``, oldest first, ``max_files`` per batch."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(folder)
-    )
+BATCH_BYTES = 4 << 30
+SLICES = 256
+
+
+def file_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """New Parquet files at ``path``, oldest first, about BATCH_BYTES of them per micro-batch.
+
+    The path is a single file, a folder of files or a pattern; what it names may
+    change from one to the other between runs.
+    """
+    # A file source takes a plain path to be a folder, and a pattern for anything.
+    pattern = path if any(c in path for c in "*?[{") else f"{path[:-1]}[{path[-1]}]"
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES).parquet(pattern)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -113,19 +119,24 @@ def run_stream_stitch(spark: SparkSession, events_stream: DataFrame, outcomes: D
 
 
 # ---------------------------------------------------------------- sessions and hourly counts
-def _raw_events(spark: SparkSession, root: str) -> BatchTable:
-    return BatchTable(spark, _join(root, "events_seen"), WEB_EVENTS)
+def _raw_events(spark: SparkSession, root: str, sliced_by: str | None = None) -> BatchTable:
+    return BatchTable(spark, _join(root, "events_seen"), WEB_EVENTS, sliced_by)
 
 
 def run_stream_sessions(spark: SparkSession, events_stream: DataFrame, root: str) -> DataFrame:
-    """Sessions restated for every browser that received events in a batch."""
-    raw = _raw_events(spark, root)
+    """Sessions restated for every browser that received events in a batch.
+
+    Events seen are stored in slices of browsers, and a batch reads only the
+    slices of its own browsers.
+    """
+    raw = _raw_events(spark, root, f"pmod(xxhash64(user_pseudo_id), {SLICES})")
     out = RestatedTable(spark, _join(root, "sessions"), T.StructType(SESSION_SCHEMA.fields[:1]), SESSION_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         raw.write(batch, batch_id)
         touched = batch.select("user_pseudo_id").distinct()
-        history = raw.read().where(F.col("batch_id") <= batch_id).drop("batch_id").join(touched, "user_pseudo_id", "left_semi")
+        seen = raw.read(raw.slices_of(touched)).where(F.col("batch_id") <= batch_id).select(*WEB_EVENT_COLUMNS)
+        history = seen.join(touched, seen["user_pseudo_id"].eqNullSafe(touched["user_pseudo_id"]), "left_semi")
         out.restate(touched, sessionize(history), batch_id)
 
     _run(events_stream, handle, _join(root, "_checkpoint"))
@@ -147,8 +158,11 @@ def hourly_channel_counts(events: DataFrame) -> DataFrame:
 
 
 def run_stream_hourly(spark: SparkSession, events_stream: DataFrame, root: str) -> DataFrame:
-    """Hourly counts restated for every (hour, channel) that received events in a batch."""
-    raw = _raw_events(spark, root)
+    """Hourly counts restated for every (hour, channel) that received events in a batch.
+
+    Events seen are stored by day, and a batch reads only the days it adds to.
+    """
+    raw = _raw_events(spark, root, "to_date(event_timestamp)")
     out = RestatedTable(spark, _join(root, "hourly"), HOURLY_KEY, HOURLY_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -159,7 +173,8 @@ def run_stream_hourly(spark: SparkSession, events_stream: DataFrame, root: str)
             .select(hour.alias("window_start"), "source", "medium")
             .distinct()
         )
-        seen = raw.read().where(F.col("batch_id") <= batch_id).drop("batch_id").withColumn("__w", hour)
+        days = raw.slices_of(batch.where(F.col("event_timestamp").isNotNull()))
+        seen = raw.read(days).where(F.col("batch_id") <= batch_id).select(*WEB_EVENT_COLUMNS).withColumn("__w", hour)
         on = [seen["__w"] == touched["window_start"], seen["source"].eqNullSafe(touched["source"]),
               seen["medium"].eqNullSafe(touched["medium"])]
         history = seen.join(touched, on, "left_semi").drop("__w")
@@ -173,30 +188,35 @@ def run_stream_hourly(spark: SparkSession, events_stream: DataFrame, root: str)
 class OutcomeState:
     """CRM state keyed by lead id: each lead's change time, tombstone flag and image.
 
-    Stored as one folder per micro-batch holding that batch's full merged
-    state; the newest complete batch folder is the current state.
+    Leads fall into slices. A micro-batch merges its changes into the slices of
+    its leads and writes those; the newest batch that wrote a slice holds its
+    state, and slices never written are as in the snapshot.
     """
 
     def __init__(self, spark: SparkSession, root: str, snapshot: DataFrame):
         self.spark = spark
-        self.table = BatchTable(spark, _join(root, "outcome_state"), STATE_SCHEMA)
+        self.table = BatchTable(spark, _join(root, "outcome_state"), STATE_SCHEMA, f"pmod(xxhash64(lead_id), {SLICES})")
         self.snapshot = snapshot
 
-    def current(self, upto: int | None = None) -> DataFrame:
-        """The state after the newest stored batch (before ``upto`` if given)."""
-        states = self.table.read()
-        if upto is not None:
-            states = states.where(F.col("batch_id") < upto)
-        # One number comes back to the Spark driver: the newest stored batch id.
-        latest = states.agg(F.max("batch_id")).first()[0]
-        if latest is None:
-            return crm.state_from_snapshot(self.snapshot).select(*STATE_SCHEMA.fieldNames())
-        return states.where(F.col("batch_id") == latest).drop("batch_id")
+    def current(self, before: int | None = None, slices: list[str | None] | None = None) -> DataFrame:
+        """The state of all or some slices, after every stored batch or those before ``before``."""
+        states = self.table.read(slices)
+        if before is not None:
+            states = states.where(F.col("batch_id") < before)
+        latest = states.groupBy("slice").agg(F.max("batch_id").alias("batch_id"))
+        stored = states.join(latest, ["slice", "batch_id"], "left_semi")
+        base = crm.state_from_snapshot(self.snapshot).withColumn("slice", F.expr(self.table.sliced_by).cast("string"))
+        if slices is not None:
+            base = base.where(F.col("slice").isin([s for s in slices if s is not None]))
+        untouched = base.join(latest, "slice", "left_anti")
+        columns = STATE_SCHEMA.fieldNames()
+        return stored.select(*columns).unionByName(untouched.select(*columns))
 
     def merge(self, changes: DataFrame, batch_id: int) -> DataFrame:
-        merged = crm.merge_state(self.current(upto=batch_id), changes)
-        self.table.write(merged, batch_id)
-        return self.table.read().where(F.col("batch_id") == batch_id).drop("batch_id")
+        """Merge a batch's changes; returns the whole state after it."""
+        touched = self.table.slices_of(changes)
+        self.table.write(crm.merge_state(self.current(batch_id, touched), changes), batch_id)
+        return self.current(batch_id + 1)
 
 
 def run_stream_upsert(spark: SparkSession, changes_stream: DataFrame, snapshot: DataFrame, root: str) -> DataFrame:
@@ -241,7 +261,7 @@ def run_stream_credits(
     def handle(batch: DataFrame, batch_id: int) -> None:
         new_events = batch.where(F.col("event").isNotNull()).select("event.*")
         new_changes = batch.where(F.col("change").isNotNull()).select("change.*")
-        before = crm.live_outcomes(state.current(upto=batch_id))
+        before = crm.live_outcomes(state.current(batch_id))
         after = crm.live_outcomes(state.merge(new_changes, batch_id))
         raw.write(new_events, batch_id)
         changed = crm.affected_conversion_keys(before, after, new_changes)
@@ -263,7 +283,11 @@ def _root(spark: SparkSession, job: str, data_dir: str) -> str:
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return file_stream(spark, data_dir, WEB_EVENTS, "web_events*.parquet")
+    return file_stream(spark, table_path(data_dir, "web_events"), WEB_EVENTS)
+
+
+def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return file_stream(spark, table_path(data_dir, "crm_outcome_changes"), CRM_OUTCOME_CHANGES)
 
 
 def _snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,14 +309,12 @@ def stream_hourly_channel_events(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def stream_outcome_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    changes = file_stream(spark, data_dir, CRM_OUTCOME_CHANGES, "crm_outcome_changes*.parquet")
-    return run_stream_upsert(spark, changes, _snapshot(spark, data_dir), _root(spark, "stream_outcome_upsert", data_dir))
+    return run_stream_upsert(spark, _changes(spark, data_dir), _snapshot(spark, data_dir), _root(spark, "stream_outcome_upsert", data_dir))
 
 
 def stream_conversion_credits(spark: SparkSession, data_dir: str) -> DataFrame:
-    changes = file_stream(spark, data_dir, CRM_OUTCOME_CHANGES, "crm_outcome_changes*.parquet")
     return run_stream_credits(
-        spark, _events(spark, data_dir), changes, _snapshot(spark, data_dir),
+        spark, _events(spark, data_dir), _changes(spark, data_dir), _snapshot(spark, data_dir),
         _root(spark, "stream_conversion_credits", data_dir),
     )
 

@@ -35,20 +35,41 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 class BatchTable:
-    """Append-only table of micro-batch outputs, one folder per batch id."""
+    """Append-only table of micro-batch outputs, one folder per batch id.
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+    With ``sliced_by``, an expression, each batch is also split into folders by
+    its value. Readers who ask for some slices open only those folders.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, sliced_by: str | None = None):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.sliced_by = sliced_by
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(_join(self.path, f"batch_id={batch_id}"))
-
-    def read(self) -> DataFrame:
+        rows, folder = df.select(*self.schema.fieldNames()), _join(self.path, f"batch_id={batch_id}")
+        if self.sliced_by is None:
+            rows.write.mode("overwrite").parquet(folder)
+        else:
+            sliced = rows.withColumn("slice", F.expr(self.sliced_by).cast("string"))
+            sliced.repartition("slice").write.mode("overwrite").partitionBy("slice").parquet(folder)
+
+    def slices_of(self, df: DataFrame) -> list[str | None]:
+        """The slices that the rows of a batch fall into."""
+        return [row[0] for row in df.select(F.expr(self.sliced_by).cast("string")).distinct().collect()]
+
+    def read(self, slices: list[str | None] | None = None) -> DataFrame:
+        schema = _with_batch(self.schema)
+        if self.sliced_by is not None:
+            schema = schema.add("slice", T.StringType())
         if not _exists(self.spark, self.path):
-            return self.spark.createDataFrame([], _with_batch(self.schema))
-        return self.spark.read.schema(_with_batch(self.schema)).option("basePath", self.path).parquet(self.path)
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(self.path)
+        if slices is None:
+            return rows
+        known = [s for s in slices if s is not None]
+        return rows.where(F.col("slice").isin(known) | (F.col("slice").isNull() if None in slices else F.lit(False)))
 
 
 class RestatedTable:
