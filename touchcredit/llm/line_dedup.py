@@ -20,21 +20,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.store import cut_lineage
-from .rows import put_back, set_apart
+from .rows import put_back, set_apart, with_possible
 
 EDITED_CHARS = 20
 
 
-def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Every line that is not blank: document, number from 0, text without outer spaces, and its key."""
-    parts = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("at", "raw"))
-    lines = parts.select("id", "at", F.trim(F.regexp_replace("raw", "^[\\t\\r ]+|[\\t\\r ]+$", "")).alias("line"))
-    return lines.where("line != ''").withColumn("key", _key(F.col("line")))
+def _bare(line: Column) -> Column:
+    """A line without white space around it."""
+    return F.btrim(line, F.lit(" \t\r"))
+
 
+def _keys(text: Column) -> tuple[Column, Column]:
+    """128 bits that stand for a text, as the columns a and b."""
+    return F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b")
 
-def _key(text: Column) -> Column:
-    """128 bits that stand for a text."""
-    return F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
+
+def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Every line that is not blank: document, number from 0, and text without white space around it."""
+    parts = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("at", "raw"))
+    return parts.select("id", "at", _bare(F.col("raw")).alias("line")).where("line != ''")
 
 
 def _reaches(length: Column) -> Column:
@@ -59,25 +63,27 @@ def _ends(line: Column) -> Column:
 
 def _partnered(rows: DataFrame, meeting: str) -> DataFrame:
     """Rows whose `meeting` value also occurs with another line."""
-    shared = rows.groupBy(F.col(meeting).alias("_met")).agg(F.min("key.a").alias("low"), F.max("key.a").alias("high"))
-    return rows.join(shared.where("low != high"), F.col(meeting) == F.col("_met"), "left_semi")
+    ends = [F.min("a").alias("_a"), F.max("a").alias("_z"), F.min("b").alias("_b"), F.max("b").alias("_y")]
+    shared = rows.groupBy(F.col(meeting).alias("_met")).agg(*ends).where("_a != _z or _b != _y")
+    return rows.join(shared, F.col(meeting) == F.col("_met"), "left_semi")
 
 
 def _segments(line: Column) -> Column:
-    """A line's segments with a key of what surrounds each.
+    """A line's segments, each with a key of what surrounds it.
 
-    `longer` says that the segment has one more character, to meet the same
-    surroundings in a line that lacks it.
+    Every segment also comes with one more character, to meet the same
+    surroundings in a line that lacks it. Segments grow slower than lines, which
+    keeps the work on a very long line in bounds.
     """
 
     def of_reach(reach: Column) -> Column:
-        width = F.greatest((reach / 4).cast("int"), F.lit(1))
+        width = F.pow(F.lit(2), F.floor(F.log2(reach) * 2 / 3)).cast("int")
 
         def of_start(start: Column) -> Column:
             def around(longer: int) -> Column:
                 rest = F.substring(line, start + width + longer + 1, F.char_length(line))
                 key = F.xxhash64(start, width, F.substring(line, F.lit(1), start), rest)
-                return F.struct(start.alias("start"), (width + longer).alias("width"), F.lit(longer).alias("longer"), key.alias("around"))
+                return F.struct(F.substring(line, start + 1, width + longer).alias("part"), F.lit(longer).alias("longer"), key.alias("around"))
 
             return F.array(around(0), around(1))
 
@@ -89,26 +95,25 @@ def _segments(line: Column) -> Column:
 def _edited(docs: DataFrame, firsts: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Keys of lines that are one edit away from an earlier line."""
     long_lines = _lines(docs, id_col, text_col).where(F.char_length("line") >= EDITED_CHARS)
-    ends = long_lines.select("key", F.explode(_ends(F.col("line"))).alias("end")).distinct()
-    wanted = _partnered(ends, "end").select("key").distinct().join(firsts, "key")
-    places = wanted.groupBy(F.col("first.id").alias("id")).agg(F.collect_list("first.at").alias("places"))
-    texts = docs.select(F.col(id_col).alias("id"), F.split(text_col, "\n").alias("raw"))
-    picked = texts.join(places, "id").select("id", F.explode("places").alias("at"), "raw")
-    raw = picked.select("id", "at", F.get("raw", F.col("at")).alias("raw"))
-    line = F.trim(F.regexp_replace("raw", "^[\\t\\r ]+|[\\t\\r ]+$", ""))
-    lines = cut_lineage(raw.select(F.struct("id", "at").alias("place"), line.alias("line")).withColumn("key", _key(F.col("line"))))
-
-    segments = lines.select("place", "key", "line", F.inline(_segments(F.col("line"))))
+    ends = long_lines.select(*_keys(F.col("line")), F.explode(_ends(F.col("line"))).alias("end")).distinct()
+    wanted = _partnered(ends, "end").select("a", "b").distinct().join(firsts, ["a", "b"])
+    places = cut_lineage(wanted.groupBy(F.col("first.id").alias("id")).agg(F.collect_list("first.at").alias("places")))
+    texts = with_possible(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "id", places).where("possible")
+    picked = texts.join(places, "id").select("id", F.explode("places").alias("at"), F.split("text", "\n").alias("raw"))
+    found = picked.select(F.struct("id", "at").alias("place"), _bare(F.get("raw", F.col("at"))).alias("line"))
+    lines = cut_lineage(found.select("place", "line", *_keys(F.col("line"))))
+
+    segments = lines.select("place", "a", "b", F.inline(_segments(F.col("line"))))
     close = _partnered(segments, "around")
-    deletions = F.transform(
-        F.sequence(F.col("start") + 1, F.least(F.col("start") + F.col("width"), F.char_length("line"))),
-        lambda k: F.struct(
-            k.alias("gone"),
-            F.xxhash64(F.concat(F.substring("line", F.lit(1), k - 1), F.substring(F.col("line"), k + 1, F.char_length("line")))).alias("variant"),
-        ),
-    )
-    whole = F.array(F.struct(F.lit(0).alias("gone"), F.xxhash64("line").alias("variant")))
-    variants = close.select("place", F.inline(F.concat(whole, deletions))).distinct()
+    part, size = F.col("part"), F.char_length("part")
+
+    def without(k: Column) -> Column:
+        rest = F.concat(F.substring(part, F.lit(1), k - 1), F.substring(part, k + 1, size))
+        return F.struct(k.alias("gone"), F.xxhash64("around", rest).alias("variant"))
+
+    deletions = F.when(size > 0, F.transform(F.sequence(F.lit(1), size), without)).otherwise(F.array())
+    whole = F.when(F.col("longer") == 0, F.array(F.struct(F.lit(0).alias("gone"), F.xxhash64("around", part).alias("variant"))))
+    variants = close.select("place", F.inline(F.concat(F.coalesce(whole, F.array()), deletions))).distinct()
     # A substitution deletes the same position in both lines; an insertion meets the other line whole.
     earliest = variants.groupBy("variant", "gone").agg(F.min("place").alias("before"))
     same = earliest.select("variant", "gone", "before")
@@ -123,7 +128,7 @@ def _edited(docs: DataFrame, firsts: DataFrame, id_col: str, text_col: str) -> D
     )
     earlier = lines.select(F.col("place").alias("before"), F.col("line").alias("other"))
     verified = met.join(lines, "place").join(earlier, "before").where(F.levenshtein("line", "other", 1) >= 0)
-    return verified.select("key").distinct()
+    return verified.select("a", "b").distinct()
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -134,11 +139,11 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     least EDITED_CHARS characters also repeat an earlier line that is one
     character insertion, deletion or substitution away. Ids must be unique.
     """
-    lines = _lines(docs, id_col, text_col).select("id", "at", "key")
-    firsts = cut_lineage(lines.groupBy("key").agg(F.min(F.struct("id", "at")).alias("first"), F.count(F.lit(1)).alias("n")))
-    edited = _edited(docs, firsts.select("key", "first"), id_col, text_col).withColumn("edited", F.lit(True))
-    known = firsts.join(edited, "key", "left").where("n > 1 or edited")
-    repeats = lines.join(known, "key").where(F.col("edited") | (F.struct("id", "at") > F.col("first")))
+    lines = _lines(docs, id_col, text_col).select("id", "at", *_keys(F.col("line")))
+    firsts = cut_lineage(lines.groupBy("a", "b").agg(F.min(F.struct("id", "at")).alias("first"), F.count(F.lit(1)).alias("n")))
+    edited = _edited(docs, firsts.drop("n"), id_col, text_col).withColumn("edited", F.lit(True))
+    known = firsts.join(edited, ["a", "b"], "left").where("n > 1 or edited")
+    repeats = lines.join(known, ["a", "b"]).where(F.col("edited") | (F.struct("id", "at") > F.col("first")))
     return repeats.select(F.col("id").alias(id_col), "at")
 
 
@@ -147,21 +152,22 @@ def without_lines(docs: DataFrame, repeats: DataFrame, id_col: str = "doc_id", t
 
     A text that loses all its lines is empty; a null text stays null and has no lines.
     """
-    held = (
+    held = cut_lineage(
         repeats.select(F.col(id_col).alias("id"), "at", F.floor(F.col("at") / 64).cast("int").alias("block"))
         .groupBy("id", "block")
         .agg(F.bit_or(F.expr("shiftleft(1L, at % 64)")).alias("bits"))
         .groupBy("id")
         .agg(F.map_from_entries(F.collect_list(F.struct("block", "bits"))).alias("gone"))
     )
-    rows = set_apart(docs, id=id_col, text=text_col).withColumn("parts", F.split("text", "\n"))
+    rows = with_possible(set_apart(docs, id=id_col, text=text_col), "id", held).withColumn("parts", F.split("text", "\n"))
 
     def stays(_: Column, at: Column) -> Column:
         bits = F.coalesce(F.try_element_at("gone", F.floor(at / 64).cast("int")), F.lit(0))
         return F.getbit(bits, at % 64) == 0
 
     kept = F.when(F.col("gone").isNull(), F.col("parts")).otherwise(F.filter("parts", stays))
-    cut = rows.join(held, "id", "left").withColumn("kept", kept)
+    whole = rows.where("not possible").withColumn("gone", F.lit(None).cast(held.schema["gone"].dataType))
+    cut = whole.unionByName(rows.where("possible").join(held, "id", "left")).withColumn("kept", kept)
     counted = cut.select(
         "id",
         F.array_join("kept", "\n").alias("text"),

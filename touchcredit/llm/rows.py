@@ -1,10 +1,12 @@
-"""Carry a table's other columns through an operator without name clashes."""
+"""Carry a table's other columns through an operator, and its rows past joins they do not need."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+FILTER_SLOTS = 1 << 16
+
 
 def _named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
@@ -30,3 +32,20 @@ def put_back(result: DataFrame, df: DataFrame, added: dict[str, str], **used: st
 def column_types(df: DataFrame) -> str:
     """The schema of `df` as a string for functions that return Arrow batches."""
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+
+
+def with_possible(df: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """Mark in the column `possible` the rows whose key may be among those of `wanted`.
+
+    No wanted key is missed, so rows without the mark can skip a join with
+    `wanted`, and their texts a shuffle. The filter is a table of FILTER_SLOTS
+    bit sets whatever the number of keys; more keys than it has room for only
+    let more rows through. `wanted` is read more than once.
+    """
+    bits = F.expr("shiftleft(1L, cast(shiftrightunsigned(hash, 58) as int))")
+    hashed = wanted.select(F.xxhash64(key).alias("hash"))
+    held = hashed.groupBy(F.pmod("hash", F.lit(FILTER_SLOTS)).alias("_slot")).agg(F.bit_or(bits).alias("_bits"))
+    code = F.xxhash64(key)
+    marked = df.join(F.broadcast(held), F.pmod(code, F.lit(FILTER_SLOTS)) == F.col("_slot"), "left")
+    place = F.shiftrightunsigned(code, 58).cast("int")
+    return marked.withColumn("possible", F.coalesce(F.getbit("_bits", place) == 1, F.lit(False))).drop("_slot", "_bits")
