@@ -4,12 +4,16 @@ All ids, times and amounts below are made up for the tests.
 """
 
 import datetime as dt
+import os
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Row
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from conftest import data_dir
 from touchcredit.functions.money import money_text, money_total, round2
 from touchcredit.operators import channels
 from touchcredit.operators.conversions import conversion_matches, stitch_events
@@ -17,7 +21,9 @@ from touchcredit.operators.journeys import conversion_journeys
 from touchcredit.operators.matching import join_any_key
 from touchcredit.operators.models import with_all_credits
 from touchcredit.operators.sequencing import number_in_order
-from touchcredit.operators.touchpoints import numbered_touchpoints
+from touchcredit.operators.touchpoints import touchpoints
+from touchcredit.plans import attribution, insights
+from touchcredit.sources.readers import Inputs, split_csv
 from touchcredit.sources.schemas import CRM_OUTCOMES, WEB_EVENTS
 
 
@@ -83,8 +89,7 @@ OUTCOMES = [
 
 def test_hand_worked_comparison(spark):
     ev, oc = _events(spark, EVENTS), _outcomes(spark, OUTCOMES)
-    comp = {r.source: r for r in channels.compare_models(with_all_credits(numbered_touchpoints(
-        conversion_matches(ev, oc, how="inner")))).collect()}
+    comp = {r.source: r for r in channels.compare_models(with_all_credits(touchpoints(ev, oc))).collect()}
     want = {
         "search": (50, 210, 105, 120, 130, 160, channels.ROLE_CLOSER),
         "social": (160, 0, 55, 70, 30, 160, channels.ROLE_DISCOVERY),
@@ -97,7 +102,7 @@ def test_hand_worked_comparison(spark):
                r.time_decay_revenue, r.model_spread, r.likely_channel_role)
         assert got == (f, la, li, p, d, spread, role), (src, got)
     totals = {r.model: r.total_revenue for r in channels.model_totals(
-        channels.compare_models(with_all_credits(numbered_touchpoints(conversion_matches(ev, oc, how="inner"))))).collect()}
+        channels.compare_models(with_all_credits(touchpoints(ev, oc)))).collect()}
     assert totals == {"first_touch": 310, "last_touch": 310, "linear": 309.99, "position_based": 310, "time_decay": 310}
 
 
@@ -119,7 +124,7 @@ def test_hand_worked_stitch_and_journeys(spark):
 def test_duplicate_order_pools_both_rows(spark):
     ev = _events(spark, EVENTS)
     oc = _outcomes(spark, OUTCOMES + [("L2b", "be2", "q2", "o2", "won", 60)])
-    t = with_all_credits(numbered_touchpoints(conversion_matches(ev, oc, how="inner"))).where("conversion_key = 'o2'")
+    t = with_all_credits(touchpoints(ev, oc)).where("conversion_key = 'o2'")
     rows = t.collect()
     assert len(rows) == 4 and all(r.linear_revenue == 15 for r in rows)
     assert sorted(r.touchpoint_position for r in rows) == [1, 2, 3, 4]
@@ -175,9 +180,8 @@ def test_numbering_splits_hot_key_and_matches_one_window(spark):
 
 def test_repartitioning_changes_nothing(spark):
     ev, oc = _events(spark, EVENTS), _outcomes(spark, OUTCOMES)
-    a = channels.compare_models(with_all_credits(numbered_touchpoints(conversion_matches(ev, oc, how="inner")))).collect()
-    b = channels.compare_models(with_all_credits(numbered_touchpoints(
-        conversion_matches(ev.repartition(7), oc.repartition(3), how="inner")))).collect()
+    a = channels.compare_models(with_all_credits(touchpoints(ev, oc))).collect()
+    b = channels.compare_models(with_all_credits(touchpoints(ev.repartition(7), oc.repartition(3)))).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
 
 
@@ -194,16 +198,57 @@ def test_rounding_rules(spark):
 
 def test_flagship_plan_has_no_nested_loop_or_python(spark):
     ev, oc = _events(spark, EVENTS), _outcomes(spark, OUTCOMES)
-    df = channels.compare_models(with_all_credits(numbered_touchpoints(conversion_matches(ev, oc, how="inner"))))
+    df = channels.compare_models(with_all_credits(touchpoints(ev, oc)))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "Python" not in plan and "CartesianProduct" not in plan
 
 
-def test_csv_and_parquet_round_trip(spark, scratch_dir):
-    import os
+def _event_scans(df):
+    """Scans of the events in the plan that ran, exchanges that were reused counting once."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    return sum("FileScan" in line and "web_events" in line for line in plan.splitlines())
+
+
+def test_events_are_scanned_a_bounded_number_of_times(spark):
+    folder = data_dir("sf0.001")
+    assert _event_scans(attribution.comparison(spark, folder)) <= 6
+    assert _event_scans(insights.deduplicated_touch_linear(spark, folder)) == 0
+    assert _event_scans(insights.session_landing_attribution(spark, folder)) == 0
+
+
+def test_csv_columns_are_found_by_name(spark, scratch_dir):
+    source = Inputs(spark, data_dir("sf0.001"))
+    for name, rows in (("web_events", source.web_events), ("crm_outcomes", source.crm_outcomes)):
+        kept = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+        rows.select(*reversed(rows.columns)).write.options(header=True, escape='"', **kept).csv(f"{scratch_dir}/{name}.csv")
+    blank = F.when(F.col("user_id_ui") != "", F.col("user_id_ui"))  # CSV has no empty strings
+    parquet = f"{scratch_dir}/parquet"
+    source.web_events.withColumn("user_id_ui", blank).write.parquet(f"{parquet}/web_events.parquet")
+    source.crm_outcomes.write.parquet(f"{parquet}/crm_outcomes.parquet")
+    want = sorted(map(tuple, attribution.comparison(spark, parquet).collect()), key=repr)
+    assert sorted(map(tuple, attribution.comparison(spark, scratch_dir).collect()), key=repr) == want
+    outcomes = source.crm_outcomes
+    outcomes.drop("lead_id").write.option("header", True).csv(f"{scratch_dir}/less/crm_outcomes.csv")
+    outcomes.withColumn("revenue", F.col("revenue").cast("string")).write.parquet(f"{scratch_dir}/other/crm_outcomes.parquet")
+    for folder, fault in (("less", "missing columns"), ("other", "revenue is string")):
+        with pytest.raises(ValueError, match=fault):
+            Inputs(spark, f"{scratch_dir}/{folder}").crm_outcomes
+    with pytest.raises(FileNotFoundError):
+        Inputs(spark, scratch_dir).channel_map
+
+
+def test_unreadable_csv_rows_are_set_aside(spark, scratch_dir):
+    # Made up for the test: a row with a line break and quotes, and two with values of the wrong type.
+    rows = [("a\n\"b\", c", "1.5", "x"), (None, "n/a", "y"), ("z", "2", "w"), ("q", "1e", "v")]
+    spark.createDataFrame(rows, "name string, amount string, more string").write.options(header=True, escape='"').csv(f"{scratch_dir}/t.csv")
+    schema = T.StructType([T.StructField("amount", T.DoubleType()), T.StructField("name", T.StringType())])
+    good, bad = split_csv(spark, f"{scratch_dir}/t.csv", schema)
+    assert sorted(map(tuple, good.collect())) == [(1.5, 'a\n"b", c'), (2.0, "z")]
+    assert {(r.amount, r.reason) for r in bad.collect()} == {("n/a", "amount is no double"), ("1e", "amount is no double")}
 
-    from touchcredit.sources.readers import Inputs
 
+def test_csv_and_parquet_round_trip(spark, scratch_dir):
     ev, oc = _events(spark, EVENTS), _outcomes(spark, OUTCOMES)
     for name, df in (("web_events", ev), ("crm_outcomes", oc)):
         df.write.mode("overwrite").option("header", True).csv(os.path.join(scratch_dir, f"{name}.csv"))

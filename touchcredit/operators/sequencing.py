@@ -27,7 +27,8 @@ from ..functions.keys import DEFAULT_BUCKET_MINUTES, asc_nulls_last, order_key,
 NULL_TIME_BUCKET = 2**62
 
 
-def _bucket(time_col: str, minutes: int):
+def bucket_of(time_col: str, minutes: int = DEFAULT_BUCKET_MINUTES) -> Column:
+    """The time bucket a row is numbered in."""
     return F.coalesce(time_bucket(time_col, minutes), F.lit(NULL_TIME_BUCKET).cast("long"))
 
 
@@ -39,20 +40,21 @@ def number_in_order(
     position_col: str = "touchpoint_position",
     count_col: str = "total_touchpoints",
     bucket_minutes: int = DEFAULT_BUCKET_MINUTES,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Add 1-based ``position_col`` and per-key ``count_col`` (both bigint).
 
     ``order_cols`` must start with ``time_col`` and sort ascending with NULLs
-    last; rows equal in all of them may take either position.
+    last; rows equal in all of them may take either position. ``counts`` may
+    give the rows of each key and bucket (the key, ``__bucket`` and
+    ``__bucket_rows``) where they can be had more cheaply than from ``df``.
     """
     key = list(key)
     b = "__bucket"
     # Rows are spread by (key, bucket): a busy key lands in many tasks.
-    spread = df.withColumn(b, _bucket(time_col, bucket_minutes)).repartition(*[F.col(k) for k in key], F.col(b))
-    # The counting branch needs only the key and time columns; column pruning
-    # narrows its copy of the input to them, so it costs a small fraction of
-    # the full-width rows it numbers.
-    counts = spread.groupBy(*key, b).agg(F.count(F.lit(1)).alias("__bucket_rows"))
+    spread = df.withColumn(b, bucket_of(time_col, bucket_minutes)).repartition(*[F.col(k) for k in key], F.col(b))
+    if counts is None:
+        counts = df.groupBy(*key, bucket_of(time_col, bucket_minutes).alias(b)).agg(F.count(F.lit(1)).alias("__bucket_rows"))
     per_key = Window.partitionBy(*key)
     counts = counts.select(
         *key,
@@ -98,7 +100,7 @@ def ordered_string_agg(
     ordering = ", ".join(f"`{c}` ASC NULLS LAST" for c in order_cols)
     piece = F.expr(f"listagg(`{value_col}`, '{sep}') WITHIN GROUP (ORDER BY {ordering})")
     pieces = (
-        df.withColumn(b, _bucket(time_col, bucket_minutes))
+        df.withColumn(b, bucket_of(time_col, bucket_minutes))
         .groupBy(*key, b)
         .agg(piece.alias("__piece"), *[agg.alias(name) for name, agg, _ in extra_aggs])
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.keys import channel_state, micros_between
 from ..functions.money import cents_sum, money_total, round2, safe_ratio
+from ..sources.store import cut_lineage
 from .models import CREDIT_COLUMNS, MODELS, first_touch, last_touch, linear
 from .sequencing import number_in_order, ordered_string_agg
 from .touchpoints import TOUCH_ORDER
@@ -65,13 +66,15 @@ def session_landing_credits(touchpoints: DataFrame, conversions: DataFrame, even
     """
     from .web import session_assignments, sessions_from
 
-    assigned = session_assignments(events)
+    # Read for the sessions and for the touches: stored once.
+    assigned = cut_lineage(session_assignments(events))
     sess = sessions_from(assigned).select("user_pseudo_id", "session_no", "landing_source", "landing_medium")
     at_instant = assigned.select("user_pseudo_id", "event_timestamp", "session_no").distinct()
     tp = touchpoints.select("conversion_key", "user_pseudo_id", "event_timestamp", "touchpoint_position", "total_touchpoints")
     tagged = tp.join(at_instant, ["user_pseudo_id", "event_timestamp"])
-    per_session = tagged.groupBy("conversion_key", "user_pseudo_id", "session_no").agg(
-        F.max((F.col("touchpoint_position") == F.col("total_touchpoints")).cast("int")).alias("__last")
+    is_last = (F.col("touchpoint_position") == F.col("total_touchpoints")).cast("int")
+    per_session = cut_lineage(
+        tagged.groupBy("conversion_key", "user_pseudo_id", "session_no").agg(F.max(is_last).alias("__last"))
     )
     k = per_session.groupBy("conversion_key").agg(F.count(F.lit(1)).alias("__k"))
     credited = (
@@ -117,7 +120,12 @@ def half_life_credits(matches: DataFrame, conversions: DataFrame, half_life_days
 
 
 def dedup_touch_linear(touchpoints: DataFrame) -> DataFrame:
-    """Linear credit after dropping a touch whose channel repeats the previous touch's."""
+    """Linear credit after dropping a touch whose channel repeats the previous touch's.
+
+    The numbered touches are stored once, without the columns not needed here,
+    and read for each of the joins.
+    """
+    touchpoints = cut_lineage(touchpoints.select("conversion_key", "touchpoint_position", "source", "medium", "revenue"))
     # The previous touch is found by position through a join on
     # (key, position - 1), which partitions by key and position rather than
     # gathering a whole journey in one task.

@@ -13,7 +13,7 @@ from ..functions.money import money_total, sum_units, units_round
 from ..operators import audits, channels, journeys
 from ..operators.conversions import STITCHED_COLUMNS, conversion_matches, stitch_events, won_conversions
 from ..operators.models import CREDIT_COLUMNS, MODELS, with_all_credits
-from ..operators.touchpoints import numbered_touchpoints
+from ..operators.touchpoints import touchpoints
 from ..sources.readers import Inputs
 from ..functions.frames import attach_totals
 
@@ -28,7 +28,7 @@ def stitched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def credits_from(events: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Numbered touchpoints with all five credits; one row per touchpoint."""
-    return with_all_credits(numbered_touchpoints(conversion_matches(events, outcomes, how="inner")))
+    return with_all_credits(touchpoints(events, outcomes))
 
 
 def credits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +142,7 @@ def conversion_touch_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequenced_touchpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    t = numbered_touchpoints(conversion_matches(inp.web_events, inp.crm_outcomes, how="inner"))
+    t = touchpoints(inp.web_events, inp.crm_outcomes)
     return t.select(
         "conversion_key", "lead_id", "revenue", "event_timestamp", "source", "medium", "event_name",
         "touchpoint_position", "total_touchpoints",

@@ -12,13 +12,13 @@ from ..operators import identity, learning, markov, media, variants, web
 from ..operators.conversions import conversion_matches, won_conversions
 from ..operators.journeys import conversion_journeys as build_journeys
 from ..operators.models import with_all_credits
-from ..operators.touchpoints import numbered_touchpoints
+from ..operators.touchpoints import touchpoints
 from ..sources.readers import Inputs
 from ..sources.schemas import WEB_EVENT_COLUMNS
 
 
 def _touchpoints(inp: Inputs) -> DataFrame:
-    return numbered_touchpoints(conversion_matches(inp.web_events, inp.crm_outcomes, how="inner"))
+    return touchpoints(inp.web_events, inp.crm_outcomes)
 
 
 def _credits(inp: Inputs) -> DataFrame:

@@ -21,7 +21,7 @@ from ..operators import audits, channels, journeys, web
 from ..operators.conversions import conversion_matches, stitched_pairs
 from ..operators.conversions import stitch_events as stitch_events_table
 from ..operators.models import with_all_credits
-from ..operators.touchpoints import numbered_touchpoints
+from ..operators.touchpoints import touchpoints
 from ..sources.readers import Inputs, fingerprint
 from ..sources.schemas import WEB_EVENT_COLUMNS
 from ..functions.frames import attach_totals
@@ -115,7 +115,7 @@ def apply_outcome_changes_job(inp: Inputs, store: TableStore) -> JobResult:
 
 
 def _credits(events: DataFrame, outcomes: DataFrame) -> DataFrame:
-    cr = with_all_credits(numbered_touchpoints(conversion_matches(events, outcomes, how="inner")))
+    cr = with_all_credits(touchpoints(events, outcomes))
     return cr.select(*REFRESH_COLUMNS)
 
 
@@ -213,7 +213,7 @@ def attribution_full_run_job(spark: SparkSession, data_dir: str, store: TableSto
     store.write_once(stitch_events_table(ev, oc), "stitched_events", run_id)
     store.write_once(journeys.conversion_journeys(conversion_matches(ev, oc, how="left")), "conversion_journeys", run_id)
     store.write_once(
-        with_all_credits(numbered_touchpoints(conversion_matches(ev, oc, how="inner"))), "touch_credits_all", run_id
+        with_all_credits(touchpoints(ev, oc)), "touch_credits_all", run_id
     )
     all_credits = store.read("touch_credits_all")
     for name, table in credit_tables(all_credits).items():

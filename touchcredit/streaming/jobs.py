@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from ..operators import changes as crm
 from ..operators.conversions import conversion_matches, stitch_events
 from ..operators.models import with_all_credits
-from ..operators.touchpoints import numbered_touchpoints
+from ..operators.touchpoints import touchpoints
 from ..operators.web import sessionize
 from ..sources.readers import table_path
 from ..sources.schemas import CRM_OUTCOME_CHANGES, WEB_EVENT_COLUMNS, WEB_EVENTS
@@ -241,7 +241,7 @@ def tagged_union(events_stream: DataFrame, changes_stream: DataFrame) -> DataFra
 
 
 def _credits(events: DataFrame, outcomes: DataFrame) -> DataFrame:
-    cr = with_all_credits(numbered_touchpoints(conversion_matches(events, outcomes, how="inner")))
+    cr = with_all_credits(touchpoints(events, outcomes))
     return cr.select(*CREDIT_SCHEMA.fieldNames())
 
 
