@@ -5,6 +5,7 @@ import pytest
 from compare import assert_same, duck
 from conftest import data_dir
 from touchcredit.plans import insights as I
+from touchcredit.plans import jobs as J
 from touchcredit.plans import sql as oracle
 
 QUERIES = {
@@ -12,7 +13,7 @@ QUERIES = {
     "channel_transitions": I.channel_transitions,
     "funnel_by_first_channel": I.funnel_by_first_channel,
     "heavy_browsers": I.heavy_browsers,
-    "dedupe_web_events": I.dedupe_web_events,
+    "dedupe_web_events": J.dedupe_web_events,
     "audience_funnel": I.audience_funnel,
     "channel_overlap": I.channel_overlap,
     "clean_stitch_rate": I.clean_stitch_rate,
@@ -35,7 +36,12 @@ QUERIES = {
     "path_frequency": I.path_frequency,
     "shapley_channel_credit": I.shapley_channel_credit,
     "time_to_conversion_by_channel": I.time_to_conversion_by_channel,
-    "ingest_web_events": I.ingest_web_events,
+    "ingest_web_events": J.ingest_web_events,
+    "acquisition_cohort_value": I.acquisition_cohort_value,
+    "event_weighted_attribution": I.event_weighted_attribution,
+    "resolve_direct_visits": I.resolve_direct_visits,
+    "outcome_history": J.outcome_history,
+    "offline_conversion_export": J.offline_conversion_export,
 }
 
 

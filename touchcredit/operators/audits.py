@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.money import money_total
-from .conversions import STITCHED_COLUMNS, is_conversion
+from .conversions import is_conversion
 
 
 def stitched_won(stitched: DataFrame) -> DataFrame:
@@ -175,7 +175,6 @@ def fanout_keys(events: DataFrame, stitched: DataFrame, n: int = 20) -> DataFram
 
 
 __all__ = [
-    "STITCHED_COLUMNS",
     "backend_truth",
     "conversion_totals",
     "describe_schema",

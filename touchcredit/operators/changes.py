@@ -8,7 +8,7 @@ sequential loop, and redelivered or late rows change nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.schemas import CRM_COLUMNS
@@ -108,3 +108,16 @@ def affected_conversion_keys(before: DataFrame, after: DataFrame, changed_leads:
     old = before.join(keys, "lead_id").select(F.col("order_id").alias("conversion_key"))
     new = after.join(keys, "lead_id").select(F.col("order_id").alias("conversion_key"))
     return old.unionByName(new).where(F.col("conversion_key").isNotNull()).distinct()
+
+
+def outcome_versions(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of every lead with the time it became valid and the time the next change ended it."""
+    first = snapshot.dropDuplicates(["lead_id"]).select(
+        "lead_id", F.lit(None).cast("timestamp_ntz").alias("valid_from"), F.lit("snapshot").alias("change_type"), *IMAGE_COLUMNS
+    )
+    later = changes.dropDuplicates(["lead_id", "changed_at"]).select(
+        "lead_id", F.col("changed_at").alias("valid_from"), "change_type", *IMAGE_COLUMNS
+    )
+    by_time = Window.partitionBy("lead_id").orderBy(F.col("valid_from").asc_nulls_first())
+    versions = first.unionByName(later).withColumn("valid_to", F.lead("valid_from").over(by_time))
+    return versions.where("change_type <> 'delete'").select("lead_id", "valid_from", "valid_to", *IMAGE_COLUMNS)

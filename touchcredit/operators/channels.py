@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.money import money_text, round2, sum_units, units_round, units_to_double
+from ..functions.money import money_text, money_total, round2, sum_units, units_round, units_to_double
 from .models import CREDIT_COLUMNS, MODELS
 
 CHANNEL = ["source", "medium"]
@@ -80,14 +80,14 @@ def compare_models(credits: DataFrame, group_cols: list[str] | None = None) -> D
     )
 
 
-def credit_total(credits: DataFrame, credit_col: str, out_col: str = "total_revenue") -> DataFrame:
-    """One model's total credit over all touchpoints, exact and rounded to cents."""
-    return credits.agg(units_round(sum_units(credit_col)).alias(out_col))
+def credit_totals(credits: DataFrame, credit_cols: list[str]) -> DataFrame:
+    """Total credit over all touchpoints, exact and rounded to cents."""
+    return credits.agg(*(money_total(name).alias(name) for name in credit_cols))
 
 
-def channel_revenue(credits: DataFrame, credit_col: str, out_col: str = "revenue") -> DataFrame:
-    """One model's credit per channel, rounded to cents."""
-    return credits.groupBy(*CHANNEL).agg(money_total(credit_col).alias(out_col))
+def channel_revenue(credits: DataFrame, credit_cols: list[str]) -> DataFrame:
+    """Credit per channel, rounded to cents."""
+    return credits.groupBy(*CHANNEL).agg(*(money_total(name).alias(name) for name in credit_cols))
 
 
 def channel_revenue_by_model(credits: DataFrame) -> DataFrame:

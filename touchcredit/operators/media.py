@@ -6,10 +6,15 @@ de-duplicated on all columns before it is summed.
 
 from __future__ import annotations
 
+from functools import reduce
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.keys import micros_between
 from ..functions.money import cents_sum, exact_sum, money_total, round2, round4, safe_ratio, sum_units, units_round, units_to_double
+from .conversions import conversion_matches, is_conversion, won_conversions
 from .models import CREDIT_COLUMNS, MODELS
 
 SOCIAL = ("meta", "paid_social")
@@ -160,3 +165,62 @@ def platform_overclaim(insights: DataFrame, clicks: DataFrame, touchpoints: Data
         "platform", "reported", F.coalesce("backend", F.lit(0)).cast("long").alias("backend")
     )
     return j.select("platform", "reported", "backend", safe_ratio("reported", "backend").alias("overclaim_ratio"))
+
+
+CLICK_DAYS = 90
+
+
+def offline_conversions(events: DataFrame, outcomes: DataFrame, clicks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Sales with the latest search-ad click of their browsers, and sales whose only click ids the platform lacks."""
+    sold = outcomes.where(F.col("sale_at").isNotNull())
+    browsers = conversion_matches(events, sold, how="inner").select("order_id", "sale_at", "user_pseudo_id").distinct()
+    known = clicks.select(F.col("gclid").alias("known")).where("known <> ''").distinct()
+    clicked = events.where("gclid <> '' and event_timestamp is not null").select("user_pseudo_id", "gclid", "event_timestamp").distinct()
+    clicked = clicked.join(known, F.col("gclid") == F.col("known"), "left")
+    age = micros_between("event_timestamp", "sale_at")
+    led = browsers.join(clicked, "user_pseudo_id").where((age >= 0) & (age <= F.lit(CLICK_DAYS * 86_400_000_000)))
+    at_once = led.groupBy("order_id", "event_timestamp").agg(F.min("known").alias("gclid"))
+    latest = at_once.groupBy("order_id").agg(
+        F.max(F.when(F.col("gclid").isNotNull(), F.struct("event_timestamp", "gclid"))).alias("click")
+    )
+    orders = won_conversions(sold).groupBy("order_id").agg(
+        F.max("sale_at").alias("conversion_time"), F.max("revenue").alias("conversion_value")
+    )
+    joined = orders.join(latest, "order_id")
+    sent = joined.where("click is not null").select(
+        "order_id", F.col("click.gclid").alias("gclid"), F.col("click.event_timestamp").alias("click_time"), "conversion_time", "conversion_value"
+    )
+    return sent, joined.where("click is null").drop("click")
+
+
+def media_mix(insights: DataFrame, clicks: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Least-squares fit of daily revenue on trend, social and search spend, half of which carries over to the next day.
+
+    The driver gets one row per calendar day.
+    """
+    sale_day = F.to_date(F.col("sale_at") + F.expr("INTERVAL 11 HOURS")).alias("day")
+    won = outcomes.where(is_conversion() & F.col("sale_at").isNotNull())
+    parts = [
+        insights.distinct().select(F.col("date_start").alias("day"), F.lit(0).alias("series"), F.col("spend").alias("amount")),
+        clicks.distinct().select(F.col("date").alias("day"), F.lit(1).alias("series"), F.col("cost").alias("amount")),
+        won.select(sale_day, F.lit(2).alias("series"), F.col("revenue").alias("amount")),
+    ]
+    rows = reduce(DataFrame.unionByName, parts).groupBy("day", "series").agg(F.coalesce(exact_sum("amount"), F.lit(0.0)).alias("amount")).collect()
+    spent = [row["day"] for row in rows if row["series"] < 2 and row["day"] is not None]
+    names, spark = ["baseline", "trend", "social", "search"], outcomes.sparkSession
+    schema = "term string, coefficient double, contribution double"
+    if not spent:
+        return spark.createDataFrame([(name, None, None) for name in names], schema)
+    first, days = min(spent), (max(spent) - min(spent)).days + 1
+    table = np.zeros((days, 3))
+    for row in rows:
+        if row["day"] is not None and 0 <= (row["day"] - first).days < days:
+            table[(row["day"] - first).days, row["series"]] = row["amount"]
+    for day in range(1, days):
+        table[day, :2] += 0.5 * table[day - 1, :2]
+    regressors = np.column_stack([np.ones(days), np.arange(days), table[:, :2]])
+    scale = np.maximum(np.abs(regressors).max(axis=0), 1e-300)
+    fit, _, rank, _ = np.linalg.lstsq(regressors / scale, table[:, 2], rcond=None)
+    unique = rank == len(names)
+    found = [(float(c), float(c * x)) if unique else (None, None) for c, x in zip(fit / scale, regressors.sum(axis=0))]
+    return spark.createDataFrame([(name, *values) for name, values in zip(names, found)], schema)

@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.keys import DEFAULT_BUCKET_MINUTES, asc_nulls_last, order_key, time_bucket
+from ..functions.keys import DEFAULT_BUCKET_MINUTES, asc_nulls_last, time_bucket
 
 # Bucket given to rows whose time is NULL: after every real bucket.
 NULL_TIME_BUCKET = 2**62
@@ -111,25 +111,3 @@ def ordered_string_agg(
         F.when(F.size(parts) > 0, joined).alias(out_col),
         *[merges[m](F.col(name)).alias(name) for name, _, m in extra_aggs],
     )
-
-
-def first_last_by(
-    df: DataFrame,
-    key: Sequence[str],
-    value_cols: Sequence[str],
-    order_cols: Sequence[str],
-) -> DataFrame:
-    """Per key, the values of its first and last row in ``order_cols`` order.
-
-    Returns ``first_<c>`` and ``last_<c>`` for each value column, computed
-    as partial aggregates (``min_by``/``max_by``), so busy keys are combined
-    map-side instead of being gathered into one task.
-    """
-    k = order_key(order_cols)
-    vals = F.struct(*[F.col(c) for c in value_cols])
-    agg = df.groupBy(*key).agg(F.min_by(vals, k).alias("__first"), F.max_by(vals, k).alias("__last"))
-    return agg.select(
-        *key,
-        *[F.col("__first")[c].alias(f"first_{c}") for c in value_cols],
-        *[F.col("__last")[c].alias(f"last_{c}") for c in value_cols],
-    )

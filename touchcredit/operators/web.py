@@ -280,3 +280,35 @@ def quality_rules(events: DataFrame) -> DataFrame:
     b = repeats.select(F.lit("repeated_row").alias("rule"), F.col("repeated_row").alias("failing_rows"))
     return a.unionByName(b).select("rule", F.col("failing_rows").cast("long").alias("failing_rows"))
 
+
+UNKNOWN_SOURCES = ["(direct)", "(not set)"]
+
+
+def resolve_direct(sessions: DataFrame) -> DataFrame:
+    """Give sessions of unknown origin the channel of the browser's latest earlier session that has one.
+
+    Sessions are compared within a browser's day; what a day ends with is carried
+    to later days in a table of one row per browser and day, so a robot's
+    sessions are spread over many tasks.
+    """
+    known = F.col("landing_source").isNotNull() & ~F.col("landing_source").isin(UNKNOWN_SOURCES)
+    channel = F.when(known, F.struct("landing_source", "landing_medium"))
+    rows = sessions.select(
+        "user_pseudo_id", "session_start", "landing_source", "landing_medium", channel.alias("own"), F.to_date("session_start").alias("day")
+    )
+    days = rows.groupBy("user_pseudo_id", "day").agg(F.max_by("own", F.when(F.col("own").isNotNull(), F.col("session_start"))).alias("end"))
+    earlier = Window.partitionBy("user_pseudo_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.select("user_pseudo_id", "day", F.last("end", ignorenulls=True).over(earlier).alias("carried"))
+    before = Window.partitionBy("user_pseudo_id", "day").orderBy("session_start").rowsBetween(Window.unboundedPreceding, -1)
+    found = F.when(F.col("own").isNull(), F.coalesce(F.last("own", ignorenulls=True).over(before), F.col("carried")))
+    resolved = rows.join(carried, ["user_pseudo_id", "day"]).withColumn("found", found)
+    inherited = F.col("found").isNotNull()
+    return resolved.select(
+        "user_pseudo_id",
+        "session_start",
+        "landing_source",
+        "landing_medium",
+        F.when(inherited, F.col("found.landing_source")).otherwise(F.col("landing_source")).alias("resolved_source"),
+        F.when(inherited, F.col("found.landing_medium")).otherwise(F.col("landing_medium")).alias("resolved_medium"),
+        inherited.alias("inherited"),
+    )

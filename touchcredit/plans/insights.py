@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import identity, learning, markov, media, variants, web
+from ..operators import changes, customers, identity, learning, markov, media, variants, web
 from ..operators.conversions import conversion_matches, won_conversions
 from ..operators.journeys import conversion_journeys as build_journeys
 from ..operators.models import with_all_credits
@@ -46,10 +46,6 @@ def approx_daily_channel_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return web.approx_daily_channel_users(Inputs(spark, data_dir).web_events)
 
 
-def dedupe_web_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return web.dedupe_events(Inputs(spark, data_dir).web_events)
-
-
 def audience_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return web.audience_funnel(Inputs(spark, data_dir).web_events)
 
@@ -168,11 +164,6 @@ def approx_journey_length_quantiles(spark: SparkSession, data_dir: str) -> DataF
     return variants.journey_length_quantiles(j)
 
 
-def ingest_web_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Data-quality failures per rule over the raw web events."""
-    return web.quality_rules(Inputs(spark, data_dir).web_events)
-
-
 
 # ---------------------------------------------------------------- identity resolution
 def identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,8 +200,10 @@ def propensity_job(spark: SparkSession, data_dir: str) -> tuple[DataFrame, float
     from .jobs import job_store
 
     model, scored, auc = learning.train_propensity(Inputs(spark, data_dir).web_events)
-    path = f"{job_store(spark, 'conversion_propensity_model', data_dir).root}/model"
+    store = job_store(spark, "conversion_propensity_model", data_dir)
+    path = f"{store.root}/model"
     model.write().overwrite().save(path)
+    store.write(spark.createDataFrame([(auc,)], "held_out_area_under_roc double"), "conversion_propensity_quality")
     return scored, auc, path
 
 
@@ -236,3 +229,44 @@ def markov_removal_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channel removal effects from a first-order Markov chain over browser journeys."""
     inp = Inputs(spark, data_dir)
     return markov.markov_removal_effects(inp.web_events, won_conversions(inp.crm_outcomes))
+
+
+# ---------------------------------------------------------------- customers and restatements
+def acquisition_cohort_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the customers each channel first brought in bought in each week after."""
+    inp = Inputs(spark, data_dir)
+    return customers.acquisition_cohorts(inp.web_events, inp.crm_outcomes)
+
+
+def event_weighted_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit per channel by how often each action goes with a purchase; the weights are stored as a report."""
+    from .jobs import job_store
+
+    events = Inputs(spark, data_dir).web_events
+    store = job_store(spark, "event_weighted_attribution", data_dir)
+    store.write(customers.event_weights(events).coalesce(1), "event_weights")
+    return customers.event_weighted_credit(_touchpoints(Inputs(spark, data_dir)), store.read("event_weights"))
+
+
+def credit_restatement_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How CRM changes since the snapshot moved each channel's credit, by added, removed and kept sales."""
+    inp = Inputs(spark, data_dir)
+    now = changes.apply_changes(inp.crm_outcomes, inp.crm_outcome_changes)
+    return customers.credit_restatement(_credits(inp), with_all_credits(touchpoints(inp.web_events, now)))
+
+
+def attribution_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear revenue per channel with the range that chance alone would give it."""
+    return customers.credit_intervals(_credits(Inputs(spark, data_dir)))
+
+
+def resolve_direct_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions of unknown origin take the channel that last brought the same browser."""
+    return web.resolve_direct(web.sessionize(Inputs(spark, data_dir).web_events))
+
+
+def media_mix_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How daily revenue moves with social and search spend, without any tracking."""
+    inp = Inputs(spark, data_dir)
+    now = changes.apply_changes(inp.crm_outcomes, inp.crm_outcome_changes)
+    return media.media_mix(inp.meta_ad_insights, inp.search_ad_clicks, now)

@@ -17,15 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import changes as crm
-from ..operators import audits, channels, journeys, web
+from ..operators import audits, channels, journeys, media, web
 from ..operators.conversions import conversion_matches, stitched_pairs
 from ..operators.conversions import stitch_events as stitch_events_table
 from ..operators.models import with_all_credits
 from ..operators.touchpoints import touchpoints
-from ..sources.readers import Inputs, fingerprint
-from ..sources.schemas import WEB_EVENT_COLUMNS
+from ..sources.readers import CSV_OPTIONS, Inputs, fingerprint, split_csv, table_path
+from ..sources.schemas import SCHEMAS, WEB_EVENT_COLUMNS
 from ..functions.frames import attach_totals
-from ..functions.money import money_total
 from ..sources.store import TableStore
 from . import attribution as A
 from .attribution import credit_tables, reconcile
@@ -154,6 +153,45 @@ def refresh_credits_job(inp: Inputs, store: TableStore) -> JobResult:
     return JobResult(store.read("touch_credits"), {"affected_keys": keys})
 
 
+def outcome_history_job(inp: Inputs, store: TableStore) -> JobResult:
+    """Keep every change ever seen, and the versions of each lead that follow from them.
+
+    A late change splits the version it falls in, because versions are cut anew
+    from all changes; a change seen before adds nothing.
+    """
+    seen = inp.crm_outcome_changes
+    if store.exists("outcome_changes_seen"):
+        seen = store.read("outcome_changes_seen").unionByName(seen)
+    store.write(seen.dropDuplicates(["lead_id", "changed_at"]), "outcome_changes_seen")
+    store.write(crm.outcome_versions(inp.crm_outcomes, store.read("outcome_changes_seen")), "outcome_history")
+    return JobResult(store.read("outcome_history"))
+
+
+def offline_conversions_job(inp: Inputs, store: TableStore) -> JobResult:
+    """Replace the upload of sales with their ad click; sales with only unknown click ids are set aside."""
+    sent, unknown = media.offline_conversions(inp.web_events, inp.crm_outcomes, inp.search_ad_clicks)
+    store.write(sent, "offline_conversions")
+    return JobResult(store.read("offline_conversions"), store_reports(store, "offline_conversions", {"unknown_clicks": unknown}))
+
+
+def load_exports_job(spark: SparkSession, folder: str, store: TableStore) -> JobResult:
+    """Load the event and CRM exports of a folder from CSV; rows that do not fit the schema are set aside.
+
+    Tables: each export under its name, and its unreadable rows, with the
+    reason, under ``<name>_rejected``. Every row must end up in one of them.
+    """
+    for name in ("web_events", "crm_outcomes"):
+        path = table_path(folder, name, "csv")
+        readable, rejected = split_csv(spark, path, SCHEMAS[name])
+        store.write(readable, name)
+        store.write(rejected, f"{name}_rejected")
+        exported = spark.read.options(**CSV_OPTIONS).csv(path).count()
+        stored = store.read(name).count() + store.read(f"{name}_rejected").count()
+        if exported != stored:
+            raise RuntimeError(f"{path} has {exported} rows but {stored} were stored")
+    return JobResult(store.read("web_events"))
+
+
 # ---------------------------------------------------------------- stitched backfill
 def stitched_by_day(events: DataFrame, outcomes: DataFrame) -> DataFrame:
     pairs = stitched_pairs(
@@ -273,13 +311,12 @@ def conversion_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _credit_table(spark: SparkSession, data_dir: str, table: str, credit_columns: list[str]) -> DataFrame:
     """Store one per-touch credit table with its coverage, credit per channel and total."""
-    totals = [money_total(name).alias(name) for name in credit_columns]
     return _stored(
         spark, data_dir, table, table, credit_tables(A.credits(spark, data_dir))[table],
         lambda t: {
             "coverage": t.agg(F.count(F.lit(1)).alias("touchpoint_rows"), F.countDistinct("conversion_key").alias("conversions")),
-            "by_channel": t.groupBy("source", "medium").agg(*totals),
-            "total": t.agg(*totals),
+            "by_channel": channels.channel_revenue(t, credit_columns),
+            "total": channels.credit_totals(t, credit_columns),
         },
     )
 
@@ -361,7 +398,11 @@ def attribution_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution_full_run_job(spark, data_dir, job_store(spark, "attribution_full_run", data_dir)).table
 
 
-def current_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current CRM (snapshot with the change feed applied), without storing it."""
-    inp = Inputs(spark, data_dir)
-    return crm.apply_changes(inp.crm_outcomes, inp.crm_outcome_changes)
+def outcome_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every CRM lead, to report as of any past moment."""
+    return outcome_history_job(Inputs(spark, data_dir), job_store(spark, "outcome_history", data_dir)).table
+
+
+def offline_conversion_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CRM sales with the search-ad click that led to each, ready to upload."""
+    return offline_conversions_job(Inputs(spark, data_dir), job_store(spark, "offline_conversion_export", data_dir)).table

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from .schemas import SCHEMAS
 
 FORMATS = ("parquet", "csv")
+CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "mode": "FAILFAST"}
 
 
 def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
@@ -59,8 +60,7 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 
 def _csv_texts(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The declared columns of a headed CSV export as text, found by name."""
-    options = {"header": True, "multiLine": True, "escape": '"', "mode": "FAILFAST"}
-    texts = spark.read.options(**options).csv(path)
+    texts = spark.read.options(**CSV_OPTIONS).csv(path)
     _require(path, schema, texts.columns)
     return texts.select(*schema.fieldNames())
 
