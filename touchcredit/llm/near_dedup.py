@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
 from ..sources.store import cut_lineage
+from .rows import with_possible
 from .text import blocks, mix, sequence_codes, words
 
 BANDS = 42
@@ -164,12 +165,11 @@ def near_duplicates(
     members = clusters.join(signed.select(F.col("id").alias("node"), "n_shingles"), "node")
     parts = members.groupBy("label").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    placed = members.join(parts, "label").select(
-        F.col("node").alias("id"), "label", "parts", part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
-    )
+    others = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
+    placed = cut_lineage(members.join(parts, "label").select(F.col("node").alias("id"), "label", part.alias("part"), others))
     links = cut_lineage(
-        placed.join(texts, "id")
-        .select("id", "text", "label", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "parts")
+        placed.join(with_possible(texts, "id", placed).where("possible"), "id")
+        .select("id", "text", "label", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
         .groupBy("label", "low", "high")
         .applyInArrow(compare, f"src {kind}, dst {kind}")
     )

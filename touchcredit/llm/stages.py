@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.store import cut_lineage
 from . import line_dedup, near_dedup, packing, passages, quality
 from .queries import GOOD_SCORE, tokenizer
+from .rows import with_possible
 
 
 def _with_text(docs: DataFrame, edited: DataFrame) -> DataFrame:
@@ -30,7 +32,10 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group whose five-word shingles agree to 80 percent or more."""
     groups = near_dedup.near_duplicates(docs.select("doc_id", "text"))
-    return docs.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    dropped = cut_lineage(groups.where("not kept").select("doc_id"))
+    asked = with_possible(docs, "doc_id", dropped)
+    cleared = asked.where("possible").join(dropped, "doc_id", "left_anti")
+    return asked.where("not possible").unionByName(cleared).select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
