@@ -22,7 +22,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .rows import column_types, put_back, set_apart
+from ..sources.store import cut_lineage
+from .rows import column_types, put_back, set_apart, with_possible
 from .text import Words, blocks, sequence_codes, words
 
 WINDOW = 50
@@ -100,7 +101,8 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_i
     kind = texts.schema["id"].dataType.simpleString()
     windows = texts.mapInArrow(run, f"id {kind}, start int, code long")
     repeated = windows.groupBy("code").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("code")
-    return windows.join(repeated, "code").groupBy(F.col("id").alias(id_col)).agg(F.collect_list("start").alias("starts"))
+    found = windows.join(repeated, "code").groupBy(F.col("id").alias(id_col)).agg(F.collect_list("start").alias("starts"))
+    return cut_lineage(found)
 
 
 def without_passages(
@@ -111,8 +113,11 @@ def without_passages(
     The rest of a text keeps its white space, or with `one_space` is its words
     parted by single spaces. Null texts stay null, or with `one_space` are empty.
     """
+    found = repeats.select(F.col(id_col).alias("id"), "starts")
     rows = set_apart(docs, id=id_col, text=text_col)
-    marked = rows.join(repeats.select(F.col(id_col).alias("id"), "starts"), "id", "left").select("id", "text", "rest", "starts")
+    asked = with_possible(rows, "id", found)
+    whole = asked.where("not possible").withColumn("starts", F.lit(None).cast("array<int>"))
+    marked = whole.unionByName(asked.where("possible").join(found, "id", "left")).select("id", "text", "rest", "starts")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
