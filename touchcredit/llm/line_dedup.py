@@ -95,7 +95,7 @@ def _segments(line: Column) -> Column:
 def _edited(docs: DataFrame, firsts: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Keys of lines that are one edit away from an earlier line."""
     long_lines = _lines(docs, id_col, text_col).where(F.char_length("line") >= EDITED_CHARS)
-    ends = long_lines.select(*_keys(F.col("line")), F.explode(_ends(F.col("line"))).alias("end")).distinct()
+    ends = cut_lineage(long_lines.select(*_keys(F.col("line")), F.explode(_ends(F.col("line"))).alias("end")).distinct())
     wanted = _partnered(ends, "end").select("a", "b").distinct().join(firsts, ["a", "b"])
     places = cut_lineage(wanted.groupBy(F.col("first.id").alias("id")).agg(F.collect_list("first.at").alias("places")))
     texts = with_possible(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "id", places).where("possible")
