@@ -88,6 +88,22 @@ def test_few_or_no_vectors(spark):
     assert {(r.query_id, r.vec_id) for r in nearest.nearest_neighbours(two, F.lit(True)).collect()} == {(1, 2), (2, 1)}
 
 
+def test_queries_with_few_vectors_in_their_buckets(spark):
+    draw = np.random.default_rng(3)
+    six = draw.normal(size=(6, 64))
+    tight = draw.normal(size=64) + 0.01 * draw.normal(size=(400, 64))
+    for vectors, asks in ((six, lambda k: k >= 0), (np.concatenate([tight, draw.normal(size=(3, 64))]), lambda k: k >= 400)):
+        rows = [(k, v.tolist()) for k, v in enumerate(vectors)]
+        found = {}
+        df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+        for row in nearest.nearest_neighbours(df, asks(F.col("vec_id"))).orderBy("rank").collect():
+            found.setdefault(row.query_id, []).append(row.vec_id)
+        want = dict(neighbours_of(rows, asks, 5))
+        assert {k: len(near) for k, near in found.items()} == dict.fromkeys(want, 5)
+        if len(rows) == 6:
+            assert found == want
+
+
 def test_rotation_keeps_lengths():
     vectors = np.random.default_rng(1).normal(size=(5, 24))
     turned = nearest.pseudo_rotate(vectors, 3)

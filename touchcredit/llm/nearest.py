@@ -3,7 +3,8 @@
 A fast Hadamard pseudo-rotation turns a unit vector at random; its hash is the
 signed axis it then lies nearest to. Each table has a rotation of its own. A
 query looks into several buckets per table, those of the axes it lies nearest
-to, and every candidate found there is ranked by its exact cosine.
+to, and every candidate found there is ranked by its exact cosine. A query whose
+buckets hold too few vectors for a full result is compared with all of them.
 
 Of equal vectors only as many as a result can hold are indexed, those of the
 smallest ids, and equal queries are searched once. Buckets above a task's size
@@ -21,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.store import cut_lineage
+
 TABLES = 8
 PROBES = 14
 BLOCK_ROWS = 1 << 16
@@ -101,7 +104,8 @@ def nearest_neighbours(
 
     Columns: query_id, rank from 1, the neighbour's id, and score. Ties go to the
     smaller id. Vectors that are null, zero, or hold a null or non-finite number
-    take no part; vectors are only compared with others of their length.
+    take no part; vectors are only compared with others of their length. A query
+    gets fewer neighbours than asked for only if no more exist.
     """
     value = F.col("vector")
     finite = F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -113,13 +117,6 @@ def nearest_neighbours(
     asked = valid.where("asks").select("id", "vector")
     searched = asked.groupBy("vector").agg(F.min("id").alias("id")).select("id", "vector")
 
-    rows, questions = _bucketed(indexed, tables, 1), _bucketed(searched, tables, probes)
-    blocks = lambda side, name: side.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias(name))
-    sizes = blocks(rows, "row_blocks").join(blocks(questions, "query_blocks"), "bucket")
-    keys = ["bucket", "row_block", "query_block"]
-    left = _in_blocks(rows.join(sizes, "bucket"), F.col("row_blocks"), F.col("query_blocks"), ("row_block", "query_block"))
-    right = _in_blocks(questions.join(sizes, "bucket"), F.col("query_blocks"), F.col("row_blocks"), ("query_block", "row_block"))
-
     def rank(rows: pa.Table, questions: pa.Table) -> pa.Table:
         if not rows.num_rows or not questions.num_rows:
             return pa.table({"query": questions.column("id")[:0], "id": rows.column("id")[:0], "score": pa.array([], pa.float64())})
@@ -137,9 +134,27 @@ def nearest_neighbours(
         return pa.table({"query": questions.column("id").take(pa.array(query)), "id": rows.column("id").take(pa.array(near)), "score": score})
 
     kind = valid.schema["id"].dataType.simpleString()
-    found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(rank, f"query {kind}, id {kind}, score double")
     best = Window.partitionBy("query").orderBy(F.col("score").desc(), "id")
-    top = found.dropDuplicates(["query", "id"]).withColumn("place", F.row_number().over(best)).where(F.col("place") <= neighbours + 1)
+    keys = ["bucket", "row_block", "query_block"]
+
+    def search(rows: DataFrame, questions: DataFrame) -> DataFrame:
+        """The best rows that share a bucket with each question, itself among them."""
+        blocks = lambda side, name: side.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias(name))
+        # A row per bucket; sent to all tasks, so that a bucket of many rows need not meet in one.
+        sizes = F.broadcast(blocks(rows, "row_blocks").join(blocks(questions, "query_blocks"), "bucket"))
+        left = _in_blocks(rows.join(sizes, "bucket"), F.col("row_blocks"), F.col("query_blocks"), ("row_block", "query_block"))
+        right = _in_blocks(questions.join(sizes, "bucket"), F.col("query_blocks"), F.col("row_blocks"), ("query_block", "row_block"))
+        found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(rank, f"query {kind}, id {kind}, score double")
+        return found.dropDuplicates(["query", "id"]).withColumn("place", F.row_number().over(best)).where(F.col("place") <= neighbours + 1)
+
+    top = cut_lineage(search(_bucketed(indexed, tables, 1), _bucketed(searched, tables, probes)))
+    # Every question finds itself or its copies, so none is missing here.
+    short = top.groupBy("query").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") <= neighbours)
+    if not short.isEmpty():
+        # The aliases tell the two sides' columns apart.
+        in_one = lambda side: side.select(F.col("id").alias("id"), F.col("vector").alias("vector"), F.size("vector").cast("long").alias("bucket"))
+        again = searched.join(short, F.col("id") == F.col("query"), "left_semi")
+        top = top.join(short, "query", "left_anti").unionByName(search(in_one(indexed), in_one(again)))
     same = asked.join(searched.select(F.col("id").alias("query"), "vector"), "vector").select(F.col("id").alias("query_id"), "query")
     final = Window.partitionBy("query_id").orderBy("place")
     return (
