@@ -33,6 +33,14 @@ def test_languages_and_mixtures(spark):
     assert by_id(language.detect(corpus(spark, ["word"]), untaught))[0].languages == ["und"]
 
 
+def test_texts_of_symbols_have_no_language(spark):
+    draw = random.Random(1)
+    named = corpus(spark, [written("de", 60, draw)]).withColumn("lang", F.lit("de"))
+    texts = ["12,50 \u20ac\n" * 40, "\u2500" * 5000, "\U0001f600 " * 30, "\u2500" * 5000 + " Licht"]
+    rows = by_id(language.detect(corpus(spark, texts), language.fit(named)))
+    assert [rows[k].languages for k in range(4)] == [["und"], ["und"], ["und"], ["de"]]
+
+
 def test_quality_separates_unseen_documents(spark):
     draw = random.Random(1)
     good = [written("en", draw.randrange(20, 90), draw) + "." for _ in range(150)]

@@ -40,6 +40,11 @@ def trigrams(texts: pa.Array) -> list[np.ndarray]:
     return [part[part >= 0] for part in parts]
 
 
+def _has_letter(text: pa.Scalar) -> bool:
+    """Whether a text has a letter of any script; bytes that are no valid text are none."""
+    return any(map(str.isalpha, str(text.as_buffer(), "utf-8", "replace")))
+
+
 def _counted(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if len(codes) < 512:
         return codes, np.ones(len(codes))
@@ -130,9 +135,7 @@ def detect(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_c
         for batch in blocks(batches, "text"):
             found = []
             for k, codes in enumerate(trigrams(batch.column("text"))):
-                known = len(codes) and model.languages
-                if known and len(codes) < 64:
-                    known = any(map(str.isalpha, batch.column("text")[k].as_py()))
+                known = len(codes) and model.languages and _has_letter(batch.column("text")[k])
                 found.append(model.shares(codes) if known else [(UNKNOWN, 0.0)])
             names = pa.array([[lang for lang, _ in doc] for doc in found], pa.list_(pa.string()))
             shares = pa.array([[share for _, share in doc] for doc in found], pa.list_(pa.float64()))
