@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from touchcredit.llm import language, nearest, quality
@@ -33,6 +34,12 @@ def test_languages_and_mixtures(spark):
     assert by_id(language.detect(corpus(spark, ["word"]), untaught))[0].languages == ["und"]
 
 
+def test_trigrams_stop_at_the_ends_of_a_text():
+    texts = ["", "ab", "c", None, "", "\u00dfd e", "f", ""]
+    together = language.trigrams(pa.array(texts))
+    assert [t.tolist() for t in together] == [language.trigrams(pa.array([t], pa.string()))[0].tolist() for t in texts]
+
+
 def test_texts_of_symbols_have_no_language(spark):
     draw = random.Random(1)
     named = corpus(spark, [written("de", 60, draw)]).withColumn("lang", F.lit("de"))

@@ -31,11 +31,18 @@ _LETTERS = _LETTERS[LOWER]
 
 
 def trigrams(texts: pa.Array) -> list[np.ndarray]:
-    """Per text, the codes of its byte trigrams around a letter; case and other characters are levelled."""
+    """Per text, the codes of its byte trigrams around a letter; case and other characters are levelled.
+
+    Beyond either end of a text there is no letter, whatever its neighbours are.
+    """
     data, offsets = column_bytes(texts)
-    padded = np.concatenate([[0], _LETTERS[data], [0]])
-    codes = ((padded[:-2] * 155 + padded[1:-1]) * 155 + padded[2:]) % TRIGRAMS
-    codes[padded[1:-1] == 0] = -1
+    # The spare place at the end takes the bounds of empty texts.
+    letters = np.append(_LETTERS[data], 0)
+    before, after = np.roll(letters, 1), np.roll(letters, -1)
+    before[offsets[:-1]] = 0
+    after[offsets[1:] - 1] = 0
+    codes = ((before * 155 + letters) * 155 + after) % TRIGRAMS
+    codes[letters == 0] = -1
     parts = (codes[start:end] for start, end in zip(offsets[:-1], offsets[1:]))
     return [part[part >= 0] for part in parts]
 
