@@ -1,15 +1,15 @@
-"""Passages that occur more than once in a corpus, found level by level down a truncated suffix tree.
-
-A repeat is a branching of the tree of all word suffixes at the depth of the
-window. Shallow branches come first: of every window one short run of words is
-chosen as its label, by content alone, so that equal windows choose alike. Only
-labels that occur twice can lead to a repeat. Their windows are followed to full
-depth and counted there; a node with two leaves or more is a repeat.
-
-No subtree is held in memory. A branch that a common line makes huge is counted
-with partial sums like any other, and what passes from level to level is a bit
-filter of fixed size: a large corpus fills it and lets more windows through to
-the exact count, with the same result.
+"""Passages that occur more than once in a corpus, found by counting windows of words.
+
+Equal windows have equal fingerprints, so a repeat is a fingerprint that is
+counted twice. Most windows are ruled out before that: of every window one short
+run of words is chosen as its label, by content alone, so that equal windows
+choose alike. Only windows whose label occurs at two places can be repeats.
+
+This is no suffix tree, which would have to send the words after every position
+of the corpus; a window is sent as one number. A window that a common line
+repeats is counted with partial sums like any other, and what passes from the
+labels to the windows is a bit filter of fixed size: a large corpus fills it and
+lets more windows through to the count, with the same result.
 """
 
 from __future__ import annotations
