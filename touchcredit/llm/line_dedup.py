@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ..sources.store import cut_lineage
 from .rows import put_back, set_apart, with_possible
 
+#: In shorter lines one character often is the difference: "Step 1" and "Step 2", or "De." and "Die.".
 EDITED_CHARS = 20
 
 
