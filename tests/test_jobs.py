@@ -158,3 +158,16 @@ def test_backfill_replaces_only_its_days(spark, scratch_dir):
     assert spark_rows(after) == outside
     total = store.read("stitched_events_by_day").count()
     assert total == J.stitched_by_day(inp.web_events, inp.crm_outcomes).count()
+
+
+def test_sales_with_unknown_clicks_are_written_by_many_tasks(spark, inputs, scratch_dir):
+    folder, put = inputs
+    put("search_ad_clicks", lambda df: df.limit(0))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        result = J.offline_conversions_job(Inputs(spark, folder), TableStore(spark, scratch_dir))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    unknown = result.reports["unknown_clicks"]
+    assert result.table.count() == 0 and unknown.count() > 1
+    assert len(unknown.inputFiles()) > 1

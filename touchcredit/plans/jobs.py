@@ -53,7 +53,10 @@ class JobResult:
 
 
 def store_reports(store: TableStore, name: str, reports: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Evaluate a table's reports and store them beside it, as ``<name>_<report>``."""
+    """Evaluate a table's reports and store them beside it, as ``<name>_<report>``.
+
+    One task writes a report, so reports must not grow with the input.
+    """
     for report, rows in reports.items():
         store.write(rows.coalesce(1), f"{name}_{report}")
     return {report: store.read(f"{name}_{report}") for report in reports}
@@ -171,7 +174,8 @@ def offline_conversions_job(inp: Inputs, store: TableStore) -> JobResult:
     """Replace the upload of sales with their ad click; sales with only unknown click ids are set aside."""
     sent, unknown = media.offline_conversions(inp.web_events, inp.crm_outcomes, inp.search_ad_clicks)
     store.write(sent, "offline_conversions")
-    return JobResult(store.read("offline_conversions"), store_reports(store, "offline_conversions", {"unknown_clicks": unknown}))
+    store.write(unknown, "offline_conversions_unknown_clicks")
+    return JobResult(store.read("offline_conversions"), {"unknown_clicks": store.read("offline_conversions_unknown_clicks")})
 
 
 def load_exports_job(spark: SparkSession, folder: str, store: TableStore) -> JobResult:
