@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, exact_dedup, language, line_dedup, near_dedup, nearest, packing, passages, quality, sharding
+from . import (
+    bin_packing, bpe, exact_dedup, filter_audit, infilling, language, line_dedup, near_dedup, nearest, packing, passages, quality, sharding
+)
 
 SHARDS = 24
 GOOD_SCORE = 0.3
@@ -130,3 +132,29 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     """Every document without the lines that repeat an earlier one in the corpus."""
     docs = _table(spark, folder, "documents")
     return line_dedup.without_lines(docs, line_dedup.repeated_lines(docs))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove per language, in every order of application, and what that costs in labelled documents."""
+    failures = filter_audit.text_failures(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return filter_audit.interactions(failures, "ABCDE", losses={"good_lost": "good", "toxic_lost": "toxic"})
+
+
+def infilling_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents rearranged for infilling, with digests of the result and of the text restored from it."""
+    cut = infilling.for_infilling(_table(spark, folder, "documents").select("doc_id", "text"))
+    return infilling.restored(cut).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2("restored", 256).alias("restored_sha256"),
+    )
+
+
+def best_fit_packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed whole into the fewest windows of 1024 byte-level tokens: where each piece lies, with a checksum of its ids."""
+    pieces = bin_packing.pack_whole(_table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"), end_id=2)
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

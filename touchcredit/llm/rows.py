@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.store import checkpoint_dir
+
 FILTER_SLOTS = 1 << 16
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write `df` as Parquet below the session's checkpoint folder and read it again.
+
+    Unlike a checkpoint, what reads it later opens only the columns it needs.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
