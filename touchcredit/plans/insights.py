@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import changes, customers, identity, learning, markov, media, variants, web
+from ..operators import changes, customers, identity, learning, lift, markov, media, variants, web
 from ..operators.conversions import conversion_matches, won_conversions
 from ..operators.journeys import conversion_journeys as build_journeys
 from ..operators.models import with_all_credits
@@ -270,3 +270,8 @@ def media_mix_model(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     now = changes.apply_changes(inp.crm_outcomes, inp.crm_outcome_changes)
     return media.media_mix(inp.meta_ad_insights, inp.search_ad_clicks, now)
+
+
+def return_visit_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases each channel adds by bringing browsers back, against similar browsers that others brought back."""
+    return lift.channel_lift(lift.return_visits(Inputs(spark, data_dir).web_events), lift.FACTS)
