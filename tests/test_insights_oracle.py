@@ -41,6 +41,7 @@ QUERIES = {
     "event_weighted_attribution": I.event_weighted_attribution,
     "resolve_direct_visits": I.resolve_direct_visits,
     "outcome_history": J.outcome_history,
+    "crm_state_at_visit": J.crm_state_at_visit,
     "offline_conversion_export": J.offline_conversion_export,
 }
 

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.schemas import CRM_COLUMNS
+from .asof import as_of, key_minutes, timelines
+from .conversions import STITCH_KEYS
 
 IMAGE_COLUMNS = [c for c in CRM_COLUMNS if c != "lead_id"]
 KNOWN_STATUSES = ["won", "lost", "nurture", "open"]
@@ -121,3 +123,23 @@ def outcome_versions(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     by_time = Window.partitionBy("lead_id").orderBy(F.col("valid_from").asc_nulls_first())
     versions = first.unionByName(later).withColumn("valid_to", F.lead("valid_from").over(by_time))
     return versions.where("change_type <> 'delete'").select("lead_id", "valid_from", "valid_to", *IMAGE_COLUMNS)
+
+
+def state_at_events(events: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each event with what the CRM knew of its visitor at that moment.
+
+    Of the leads that share the event's login, order or quote id, the one created last
+    counts, ties by lead id. A version from the snapshot counts from its latest known
+    date on, because earlier states are unknown. Without a lead, or for events without
+    a time, the lead's columns are NULL. Every event row stays once.
+    """
+    known = F.struct("created_at", "lead_id", "valid_from", "status", "sales_stage", "revenue")
+    since = F.coalesce("valid_from", F.greatest("sale_at", "created_at"), F.lit("0001-01-01").cast("timestamp_ntz"))
+    leads = versions.select("backend_user_id", "order_id", "quote_id", known.alias("lead"), since.alias("start"), F.col("valid_to").alias("end"))
+    shown = ["event_timestamp", "user_pseudo_id", "event_name", "source", "medium"]
+    found = events.select(*shown, *(key for key, _ in STITCH_KEYS))
+    for n, (event_key, lead_key) in enumerate(STITCH_KEYS):
+        lines = timelines(leads.withColumnRenamed(lead_key, event_key), [event_key], "lead")
+        found = as_of(found, lines, event_key, "event_timestamp", "lead", f"lead_{n}", key_minutes(events, event_key, "event_timestamp"))
+    lead = F.greatest(*(f"lead_{n}" for n in range(len(STITCH_KEYS))))
+    return found.withColumn("lead", lead).select(*shown, *(F.col(f"lead.{c}") for c in ["lead_id", "valid_from", "status", "sales_stage", "revenue"]))

@@ -410,3 +410,10 @@ def outcome_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def offline_conversion_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """CRM sales with the search-ad click that led to each, ready to upload."""
     return offline_conversions_job(Inputs(spark, data_dir), job_store(spark, "offline_conversion_export", data_dir)).table
+
+
+def crm_state_at_visit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web event with the lead version that the CRM held at that moment."""
+    store = job_store(spark, "crm_state_at_visit", data_dir)
+    versions = outcome_history_job(Inputs(spark, data_dir), store).table
+    return crm.state_at_events(Inputs(spark, data_dir).web_events, versions)
