@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import changes as crm
-from ..operators import audits, channels, journeys, media, web
+from ..operators import audits, channels, journeys, media, reach, web
 from ..operators.conversions import conversion_matches, stitched_pairs
 from ..operators.conversions import stitch_events as stitch_events_table
 from ..operators.models import with_all_credits
@@ -196,6 +196,36 @@ def load_exports_job(spark: SparkSession, folder: str, store: TableStore) -> Job
     return JobResult(store.read("web_events"))
 
 
+# ---------------------------------------------------------------- stored summaries
+def _runs(days: list[dt.date]) -> list[tuple[dt.date, dt.date]]:
+    """First and last day of each run of consecutive days."""
+    runs: list[tuple[dt.date, dt.date]] = []
+    for day in sorted(days):
+        if runs and day - runs[-1][1] == dt.timedelta(days=1):
+            runs[-1] = (runs[-1][0], day)
+        else:
+            runs.append((day, day))
+    return runs
+
+
+def reach_summaries_job(inp: Inputs, store: TableStore) -> JobResult:
+    """Store each day's users per channel as sketches; only days with a new number of events are summed up.
+
+    Events replaced by as many others on the same day go unnoticed.
+    """
+    events = inp.web_events
+    if not store.exists("daily_users"):
+        store.write(reach.daily_users(events).repartitionByRange("event_date"), "daily_users")
+        return JobResult(store.read("daily_users"))
+    now = events.groupBy("event_date").agg(F.count(F.lit(1)).alias("present"))
+    held = store.read("daily_users").groupBy("event_date").agg(F.sum("events").alias("stored"))
+    changed = now.join(held, "event_date", "full").where("not present <=> stored").select("event_date").collect()
+    for first, last in _runs([row[0] for row in changed]):
+        days = reach.daily_users(events.where(F.col("event_date").between(F.lit(first), F.lit(last))))
+        store.replace_range(days, "daily_users", "event_date", first, last)
+    return JobResult(store.read("daily_users"))
+
+
 # ---------------------------------------------------------------- stitched backfill
 def stitched_by_day(events: DataFrame, outcomes: DataFrame) -> DataFrame:
     pairs = stitched_pairs(
@@ -417,3 +447,11 @@ def crm_state_at_visit(spark: SparkSession, data_dir: str) -> DataFrame:
     store = job_store(spark, "crm_state_at_visit", data_dir)
     versions = outcome_history_job(Inputs(spark, data_dir), store).table
     return crm.state_at_events(Inputs(spark, data_dir).web_events, versions)
+
+
+def reach_for_any_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users that any two channels reached, alone and together, per month and over all days."""
+    daily = reach_summaries_job(Inputs(spark, data_dir), job_store(spark, "reach_for_any_dates", data_dir)).table
+    first, last = daily.agg(F.min("event_date"), F.max("event_date")).first()
+    periods = {**reach.months_between(first, last), "all": (first, last)} if first else {}
+    return reach.channel_reach(daily, periods)
