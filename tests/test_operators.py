@@ -138,11 +138,12 @@ def test_duplicate_order_pools_both_rows(spark):
 def test_any_key_join_equals_or_join(spark, left_rows, right_rows):
     left = spark.createDataFrame([(i, *r) for i, r in enumerate(left_rows)], "lid int, l1 string, l2 string, l3 string")
     right = spark.createDataFrame([(i, *r) for i, r in enumerate(right_rows)], "rid int, r1 string, r2 string, r3 string")
-    got = sorted(
-        (r.lid, r.rid, r.match_quality)
-        for r in join_any_key(left, right, [("l1", "r1"), ("l2", "r2"), ("l3", "r3")], ["k1", "k2", "k3"], how="left",
-                              unmatched_label="none").collect()
-    )
+    pairs = [("l1", "r1"), ("l2", "r2"), ("l3", "r3")]
+
+    def joined(busy_side):
+        rows = join_any_key(left, right, pairs, ["k1", "k2", "k3"], how="left", unmatched_label="none", busy_side=busy_side)
+        return sorted(((r.lid, r.rid, r.match_quality) for r in rows.collect()), key=lambda x: (x[0], -1 if x[1] is None else x[1], x[2]))
+
     want = []
     for i, (a1, a2, a3) in enumerate(left_rows):
         hit = False
@@ -153,7 +154,32 @@ def test_any_key_join_equals_or_join(spark, left_rows, right_rows):
                 want.append((i, j, ["k1", "k2", "k3"][eq.index(True)]))
         if not hit:
             want.append((i, None, "none"))
-    assert got == sorted(want, key=lambda x: (x[0], -1 if x[1] is None else x[1], x[2]))
+    want.sort(key=lambda x: (x[0], -1 if x[1] is None else x[1], x[2]))
+    assert joined("left") == want
+    assert joined("right") == want
+
+
+@pytest.mark.parametrize("busy_side", ["left", "right"])
+def test_a_shared_login_is_split_over_tasks(spark, busy_side):
+    busy = spark.range(60_000).select(F.when(F.col("id") % 2 == 0, "qa").otherwise(F.col("id").cast("string")).alias("a"), F.sha2(F.col("id").cast("string"), 256).alias("pad"))
+    few = spark.range(400).select(F.when(F.col("id") == 0, "qa").otherwise(F.col("id").cast("string")).alias("b"))
+    sides = (busy, few, [("a", "b")]) if busy_side == "left" else (few, busy, [("b", "a")])
+    eager = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    for name, value in eager.items():
+        spark.conf.set(name, value)
+    try:
+        joined = join_any_key(*sides, ["k"], how="left", busy_side=busy_side)
+        joined.collect()
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name in eager:
+            spark.conf.unset(name)
 
 
 def test_numbering_splits_hot_key_and_matches_one_window(spark):
@@ -212,7 +238,9 @@ def _event_scans(df):
 
 def test_events_are_scanned_a_bounded_number_of_times(spark):
     folder = data_dir("sf0.001")
-    assert _event_scans(attribution.comparison(spark, folder)) <= 6
+    assert _event_scans(attribution.stitch_events_query(spark, folder)) <= 2
+    assert _event_scans(attribution.comparison(spark, folder)) <= 2
+    assert _event_scans(attribution.conversion_journeys(spark, folder)) <= 2
     assert _event_scans(insights.deduplicated_touch_linear(spark, folder)) == 0
     assert _event_scans(insights.session_landing_attribution(spark, folder)) == 0
 

@@ -125,4 +125,5 @@ def conversion_matches(events: DataFrame, outcomes: DataFrame, how: str = "left"
         CONVERSION_LABELS,
         how=how,
         unmatched_label=CONVERSION_UNMATCHED,
+        busy_side="right",
     )

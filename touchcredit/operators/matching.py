@@ -2,14 +2,14 @@
 
 A join condition ``a1 = b1 OR a2 = b2 OR a3 = b3`` has no equi-join key, so
 Spark can only plan it as a (broadcast) nested loop: every left row meets
-every right row. Instead we split it into disjoint equi-joins. For
-equalities ``e1..ek`` in priority order, arm ``j`` joins on ``ej`` and keeps a
-pair only when no earlier equality holds (``NOT coalesce(e_i, false)``; a bare
-``NOT e_i`` would drop pairs whose earlier key is NULL). The arms are
-disjoint, so their union is the OR-join as a bag, with no row id and no
-de-duplication, and each arm's label names the first key that matched.
+every right row. Instead each side becomes one row per key it has, marked with
+the kind of key, and the sides meet once on (kind, key). A pair that agrees in
+several keys is kept only at the first of them (``NOT coalesce(e_i, false)``; a
+bare ``NOT e_i`` would drop pairs whose earlier key is NULL). So the result is
+the OR-join as a bag, with no row id and no de-duplication, each side is read
+once, and the label names the first key that matched.
 
-Each arm is an ordinary hash or sort-merge join: Catalyst pushes filters and
+The join is an ordinary hash or sort-merge join: Catalyst pushes filters and
 prunes columns into it, and adaptive execution splits a hot key (one login
 shared by many events) over several tasks.
 """
@@ -17,12 +17,43 @@ shared by many events) over several tasks.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _per_key(df: DataFrame, keys: Sequence[str], kind: str, key: str, spread_keyless: bool = False) -> DataFrame:
+    """One row per key that a row has; rows without any appear once under a key of no kind, or not at all."""
+    found = [F.when(F.col(k).isNotNull(), F.struct(F.lit(j).alias(kind), F.col(k).alias(key))) for j, k in enumerate(keys)]
+    held = F.array_compact(F.array(*found))
+    if spread_keyless:
+        # Their keys only spread them over the tasks: NULLs would all meet in one.
+        nothing = F.struct(F.lit(-1).alias(kind), F.xxhash64(*df.columns).cast("string").alias(key))
+        held = F.when(F.size(held) > 0, held).otherwise(F.array(nothing))
+    return df.select("*", F.inline(held))
+
+
+def _key_count(keys: Sequence[str]) -> Column:
+    return sum((F.col(k).isNotNull().cast("int") for k in keys), F.lit(0))
+
+
+def _without_partner(left: DataFrame, right: DataFrame, key_pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Left rows none of whose keys occurs in the right table, which is read once."""
+    kinds = F.bit_or(F.expr("shiftleft(1, __kind)")).alias("__kinds")
+    known = _per_key(right.select(*(rk for _, rk in key_pairs)), [rk for _, rk in key_pairs], "__kind", "__key")
+    known = known.groupBy("__key").agg(kinds).withColumn("__s", F.lit(0).cast("long"))
+    # A missing key matches nothing, so such rows are spread by their other keys
+    # instead of meeting in the one partition where NULLs hash to.
+    rest = left.withColumn("__spread", F.xxhash64(*(lk for lk, _ in key_pairs)))
+    for j, (lk, _) in enumerate(key_pairs):
+        spread = F.when(F.col(lk).isNull(), F.col("__spread")).otherwise(F.lit(0).cast("long"))
+        # Written with the left key, so that the table of known keys stays the same for every kind and is made once.
+        wanted = F.when(F.col(lk).isNull(), 0).otherwise(1 << j)
+        same = (F.col(lk) == F.col("__key")) & (spread == F.col("__s")) & (F.col("__kinds").bitwiseAND(wanted) != 0)
+        rest = rest.join(known, same, "left_anti")
+    return rest.drop("__spread")
+
+
 def join_any_key(
     left: DataFrame,
     right: DataFrame,
@@ -31,49 +62,45 @@ def join_any_key(
     how: str = "inner",
     label_col: str = "match_quality",
     unmatched_label: str | None = None,
+    busy_side: str = "left",
 ) -> DataFrame:
     """Pairs of ``left`` and ``right`` rows where any ``left[a] == right[b]`` holds.
 
-    ``key_pairs`` lists ``(left column, right column)`` in priority order and
-    ``labels`` names each. Column names of the two sides must not overlap.
-    With ``how="left"`` every left row without a partner is kept once with
-    NULL right columns and ``unmatched_label``.
+    ``key_pairs`` lists ``(left column, right column)`` in priority order, all of
+    type string, and ``labels`` names each. Column names of the two sides must not
+    overlap. With ``how="left"`` every left row without a partner is kept once with
+    NULL right columns and ``unmatched_label``. ``busy_side`` says which side, left or
+    right, may repeat a key very often; it only decides how rows without a partner
+    are found, because Spark splits a hot key of an outer join on the kept side only.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
+    if busy_side not in ("left", "right"):
+        raise ValueError("busy_side must be 'left' or 'right'")
     if len(key_pairs) != len(labels):
         raise ValueError("one label per key pair")
     clash = set(left.columns) & set(right.columns)
     if clash:
         raise ValueError(f"overlapping column names: {sorted(clash)}")
 
-    out_cols = left.columns + right.columns
-    arms: list[DataFrame] = []
-    for j, ((lk, rk), label) in enumerate(zip(key_pairs, labels)):
-        cond: Column = left[lk] == right[rk]
-        for lk_i, rk_i in key_pairs[:j]:
-            cond = cond & ~F.coalesce(left[lk_i] == right[rk_i], F.lit(False))
-        arm = left.join(right, cond, "inner").select(
-            *[F.col(c) for c in out_cols], F.lit(label).alias(label_col)
-        )
-        arms.append(arm)
-
-    matched = reduce(lambda a, b: a.unionByName(b), arms)
+    left_keys, right_keys = ([pair[side] for pair in key_pairs] for side in (0, 1))
+    outer = how == "left" and busy_side == "left"
+    a = _per_key(left, left_keys, "__kind", "__key", spread_keyless=outer)
+    name = F.element_at(F.array(*map(F.lit, labels)), F.col("__other_kind") + 1)
+    b = _per_key(right, right_keys, "__other_kind", "__other_key").withColumn("__label", name)
+    meets = (F.col("__kind") == F.col("__other_kind")) & (F.col("__key") == F.col("__other_key"))
+    for j, (lk, rk) in enumerate(key_pairs[:-1]):
+        meets = meets & ((F.col("__kind") <= j) | ~F.coalesce(F.col(lk) == F.col(rk), F.lit(False)))
+    columns = [F.col(c) for c in left.columns + right.columns]
+    joined = a.join(b, meets, "left" if outer else "inner")
+    if outer:
+        # Of a row with several keys, one without a partner does not say that the others have none.
+        joined = joined.where(F.col("__label").isNotNull() | (_key_count(left_keys) < 2))
+    matched = joined.select(*columns, F.coalesce("__label", F.lit(unmatched_label)).alias(label_col))
     if how == "inner":
         return matched
-
-    # Rows without any key have no partner and skip the lookups. In the others a
-    # missing key matches nothing, so such rows are spread by their other keys
-    # instead of meeting in the one partition where NULLs hash to.
-    keys = [left[lk] for lk, _ in key_pairs]
-    keyless = F.coalesce(*[F.when(k.isNotNull(), F.lit(False)) for k in keys], F.lit(True))
-    unmatched = left.where(~keyless).withColumn("__spread", F.xxhash64(*keys))
-    for lk, rk in key_pairs:
-        known = right.select(F.col(rk).alias("__k"), F.lit(0).cast("long").alias("__s")).where(F.col("__k").isNotNull()).distinct()
-        spread = F.when(F.col(lk).isNull(), F.col("__spread")).otherwise(F.lit(0).cast("long"))
-        unmatched = unmatched.join(known, (F.col(lk) == F.col("__k")) & (spread == F.col("__s")), "left_anti")
-    unmatched = left.where(keyless).unionByName(unmatched.drop("__spread"))
-    padded = unmatched.select(
+    alone = _without_partner(left.where(_key_count(left_keys) > 1) if outer else left, right, key_pairs)
+    padded = alone.select(
         *[F.col(c) for c in left.columns],
         *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right.columns],
         F.lit(unmatched_label).alias(label_col),
