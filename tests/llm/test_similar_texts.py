@@ -84,15 +84,15 @@ def removed_words(texts, window):
         yield [w for w, g in zip(found, gone) if not g], sum(gone), len(found)
 
 
-@pytest.mark.parametrize("window", [5, 12, 35])
-def test_repeated_passages_match_all_windows(spark, window):
+@pytest.mark.parametrize("window, code_bits", [(5, 64), (12, 10), (35, 64)])
+def test_repeated_passages_match_all_windows(spark, window, code_bits):
     common = sentence(0, 40)
     texts = [
         f"start  one {common}\n\nend one", f"{common} tail", sentence(100, 60), sentence(100, 60), "again " * 80, "a b " * 30,
         f"{sentence(300, 20)} {sentence(400, 12)} mid {sentence(400, 12)}", None, "", " ", "short", sentence(900, 34), sentence(2000, 20_000),
     ]
     docs = corpus(spark, texts)
-    repeats = passages.repeated_windows(docs, window)
+    repeats = passages.repeated_windows(docs, window, code_bits=code_bits)
     rows = by_id(passages.without_passages(docs, repeats, window, one_space=True))
     loose = by_id(passages.without_passages(docs, repeats, window))
     for k, (kept, gone, total) in enumerate(removed_words(texts, window)):
@@ -103,6 +103,13 @@ def test_repeated_passages_match_all_windows(spark, window):
         assert (rows[k].rest, rows[k].id) == ("r", "i")
 
 
+def test_a_line_and_a_passage_in_every_document(spark):
+    line = sentence(0, 60)
+    docs = corpus(spark, [f"own{k}\n{line}" for k in range(300)])
+    assert {(r.id, r.at) for r in line_dedup.repeated_lines(docs).withColumnRenamed("doc_id", "id").collect()} == {(k, 1) for k in range(1, 300)}
+    assert {r.n_removed for r in passages.without_passages(docs, passages.repeated_windows(docs)).collect()} == {60}
+
+
 def test_no_documents_no_passages(spark):
     docs = corpus(spark, [])
     assert passages.without_passages(docs, passages.repeated_windows(docs)).count() == 0
@@ -114,9 +121,10 @@ def one_edit(a, b):
     return len(b) - len(a) <= 1 and (a[k + 1 :] == b[k + 1 :] if len(a) == len(b) else a[k:] == b[k + 1 :])
 
 
-def test_repeated_lines_match_all_pairs(spark):
+@pytest.mark.parametrize("edited_chars", [0, line_dedup.EDITED_CHARS])
+def test_repeated_lines_match_all_pairs(spark, edited_chars):
     draw = random.Random(4)
-    bases = ["".join(draw.choice("ab é") for _ in range(n)) + "#" for n in (18, 19, 20, 30, 31, 32, 33, 62, 63, 64, 65, 127)]
+    bases = ["".join(draw.choice("ab é") for _ in range(n)) + "#" for n in (0, 1, 2, 3, 7, 8, 18, 19, 20, 30, 31, 32, 33, 62, 63, 64, 65, 127)]
 
     def changed(line):
         k, kind = draw.randrange(len(line) + 1), draw.randrange(4)
@@ -125,14 +133,14 @@ def test_repeated_lines_match_all_pairs(spark):
     texts = ["\n".join(changed(changed(draw.choice(bases))) for _ in range(draw.randrange(12))) for _ in range(60)]
     texts += [None, "", "\n\n", " padded \r\npadded\n\npadded", "z" * 70_000, "z" * 70_001]
     docs = corpus(spark, texts)
-    rows = by_id(line_dedup.without_lines(docs, line_dedup.repeated_lines(docs)))
+    rows = by_id(line_dedup.without_lines(docs, line_dedup.repeated_lines(docs, edited_chars=edited_chars)))
     earlier = []
     for k, text in enumerate(texts):
         kept = []
         for line in (text or "").split("\n"):
             bare = line.strip("\t\r ")
-            long = len(bare) >= line_dedup.EDITED_CHARS
-            near = any(bare == e or long and len(e) >= line_dedup.EDITED_CHARS and one_edit(bare, e) for e in earlier)
+            long = len(bare) >= edited_chars
+            near = any(bare == e or long and len(e) >= edited_chars and one_edit(bare, e) for e in earlier)
             if not bare or not near:
                 kept.append(line)
             earlier += [bare] if bare else []

@@ -11,7 +11,8 @@ line is cut into segments, and only a segment outside which two lines agree gets
 deletions. Neither step can lose a pair.
 
 Everything is DataFrame functions. Keys that many lines share are reduced to
-their earliest line with partial sums and never paired among themselves.
+their earliest line with partial sums and never paired among themselves, and the rows
+of a line that stands almost everywhere are dealt over several tasks.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.store import cut_lineage
-from .rows import put_back, set_apart, with_possible
+from .rows import busy_keys, join_dealt, put_back, set_apart, with_possible
 
 #: In shorter lines one character often is the difference: "Step 1" and "Step 2", or "De." and "Die.".
 EDITED_CHARS = 20
@@ -78,7 +79,7 @@ def _segments(line: Column) -> Column:
     """
 
     def of_reach(reach: Column) -> Column:
-        width = F.pow(F.lit(2), F.floor(F.log2(reach) * 2 / 3)).cast("int")
+        width = F.pow(F.lit(2), F.floor(F.log2(F.greatest(reach, F.lit(1))) * 2 / 3)).cast("int")
 
         def of_start(start: Column) -> Column:
             def around(longer: int) -> Column:
@@ -93,9 +94,9 @@ def _segments(line: Column) -> Column:
     return F.flatten(F.transform(_reaches(F.char_length(line)), of_reach))
 
 
-def _edited(docs: DataFrame, firsts: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def _edited(docs: DataFrame, firsts: DataFrame, id_col: str, text_col: str, edited_chars: int) -> DataFrame:
     """Keys of lines that are one edit away from an earlier line."""
-    long_lines = _lines(docs, id_col, text_col).where(F.char_length("line") >= EDITED_CHARS)
+    long_lines = _lines(docs, id_col, text_col).where(F.char_length("line") >= edited_chars)
     ends = cut_lineage(long_lines.select(*_keys(F.col("line")), F.explode(_ends(F.col("line"))).alias("end")).distinct())
     wanted = _partnered(ends, "end").select("a", "b").distinct().join(firsts, ["a", "b"])
     places = cut_lineage(wanted.groupBy(F.col("first.id").alias("id")).agg(F.collect_list("first.at").alias("places")))
@@ -132,19 +133,21 @@ def _edited(docs: DataFrame, firsts: DataFrame, id_col: str, text_col: str) -> D
     return verified.select("a", "b").distinct()
 
 
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edited_chars: int = EDITED_CHARS) -> DataFrame:
     """Lines that repeat an earlier one: the document's id and the line's number `at`, from 0.
 
     Earlier means a smaller id, or a smaller number in the same document. Lines
     are compared without outer white space; blank lines never count. Lines of at
-    least EDITED_CHARS characters also repeat an earlier line that is one
-    character insertion, deletion or substitution away. Ids must be unique.
+    least `edited_chars` characters (0: all lines) also repeat an earlier such line
+    that is one character insertion, deletion or substitution away. Null texts have
+    no lines. Ids must be unique.
     """
     lines = _lines(docs, id_col, text_col).select("id", "at", *_keys(F.col("line")))
     firsts = cut_lineage(lines.groupBy("a", "b").agg(F.min(F.struct("id", "at")).alias("first"), F.count(F.lit(1)).alias("n")))
-    edited = _edited(docs, firsts.drop("n"), id_col, text_col).withColumn("edited", F.lit(True))
+    edited = _edited(docs, firsts.drop("n"), id_col, text_col, edited_chars).withColumn("edited", F.lit(True))
     known = firsts.join(edited, ["a", "b"], "left").where("n > 1 or edited")
-    repeats = lines.join(known, ["a", "b"]).where(F.col("edited") | (F.struct("id", "at") > F.col("first")))
+    busy = busy_keys(firsts, ["a", "b"], "n")
+    repeats = join_dealt(lines, known, ["a", "b"], busy, ["id", "at"]).where(F.col("edited") | (F.struct("id", "at") > F.col("first")))
     return repeats.select(F.col("id").alias(id_col), "at")
 
 

@@ -3,13 +3,14 @@
 Equal windows have equal fingerprints, so a repeat is a fingerprint that is
 counted twice. Most windows are ruled out before that: of every window one short
 run of words is chosen as its label, by content alone, so that equal windows
-choose alike. Only windows whose label occurs at two places can be repeats.
+choose alike. Only windows whose label occurs at two places can be repeats. The
+few whose first fingerprint repeats get a second one, and both must agree.
 
 This is no suffix tree, which would have to send the words after every position
-of the corpus; a window is sent as one number. A window that a common line
-repeats is counted with partial sums like any other, and what passes from the
-labels to the windows is a bit filter of fixed size: a large corpus fills it and
-lets more windows through to the count, with the same result.
+of the corpus; a window is sent as one number. Windows are counted with partial
+sums, and those of a passage that stands almost everywhere are dealt over several
+tasks. What passes from one count to the next is a bit filter of fixed size: a
+large corpus fills it and lets more windows through, with the same result.
 """
 
 from __future__ import annotations
@@ -23,12 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.store import cut_lineage
-from .rows import column_types, put_back, set_apart, with_possible
-from .text import Words, blocks, sequence_codes, words
+from .rows import busy_keys, column_types, join_dealt, put_back, set_apart, with_possible
+from .text import Words, blocks, mix, sequence_codes, words
 
 WINDOW = 50
 LABEL_WORDS = 8
 FILTER_LONGS = 1 << 20
+SECOND_SEED = np.uint64(0x632BE59BD9B4E019)
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -55,21 +57,13 @@ def _windows(found: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return starts, chosen[starts], labels[chosen[starts]].view(np.int64)
 
 
-def _repeated_labels(texts: DataFrame, window: int) -> np.ndarray:
-    """Bit filter of the labels that occur at two places or more."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, "text"):
-            _, places, labels = _windows(words(batch.column("text")), window)
-            new = np.ones(len(places), bool)
-            new[1:] = places[1:] != places[:-1]
-            yield pa.RecordBatch.from_arrays([pa.array(labels[new])], ["label"])
-
-    counts = texts.select("text").mapInArrow(run, "label long").groupBy("label").agg(F.count(F.lit(1)).alias("n"))
-    bit = F.expr("shiftleft(1L, cast(shiftrightunsigned(label, 58) as int))")
+def _repeated(codes: DataFrame) -> np.ndarray:
+    """Bit filter of the values of `code` that occur twice or more."""
+    counts = codes.groupBy("code").agg(F.count(F.lit(1)).alias("n"))
+    bit = F.expr("shiftleft(1L, cast(shiftrightunsigned(code, 58) as int))")
     rows = (
         counts.where("n > 1")
-        .groupBy(F.pmod("label", F.lit(FILTER_LONGS)).alias("at"))
+        .groupBy(F.pmod("code", F.lit(FILTER_LONGS)).alias("at"))
         .agg(F.bit_or(bit).alias("bits"))
         .toArrow()
     )
@@ -78,31 +72,64 @@ def _repeated_labels(texts: DataFrame, window: int) -> np.ndarray:
     return held
 
 
-def repeated_windows(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _among(codes: np.ndarray, held: np.ndarray) -> np.ndarray:
+    """Which codes a bit filter may hold."""
+    bits = held[codes % FILTER_LONGS] >> (codes.view(np.uint64) >> np.uint64(58))
+    return (bits & np.uint64(1)).astype(bool)
+
+
+def repeated_windows(
+    docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text", code_bits: int = 64
+) -> DataFrame:
     """Per document with any, the word positions at which a repeated window starts: the id and `starts`.
 
     A window is `window` consecutive words of one document; it is repeated if the
-    same words in the same order also start anywhere else, in any document.
+    same words in the same order also start anywhere else, in any document. Null
+    texts and those with fewer words have no windows. Ids must be unique: rows that
+    repeat one would mix their positions. `code_bits` cuts the first fingerprint,
+    which costs time but changes no result.
     """
     texts = docs.selectExpr(f"`{id_col}` as id", f"`{text_col}` as text")
-    held = _repeated_labels(texts, window)
+    cut = np.uint64(64 - code_bits)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
-            found = words(batch.column("text"))
-            starts, _, labels = _windows(found, window)
-            bits = held[labels % FILTER_LONGS] >> (labels.view(np.uint64) >> np.uint64(58))
-            starts = starts[(bits & np.uint64(1)).astype(bool)]
-            codes = sequence_codes(found.codes, window)[starts].view(np.int64)
+            _, places, codes = _windows(words(batch.column("text")), window)
+            new = np.ones(len(places), bool)
+            new[1:] = places[1:] != places[:-1]
+            yield pa.RecordBatch.from_arrays([pa.array(codes[new])], ["code"])
+
+    shared = _repeated(texts.select("text").mapInArrow(labels, "code long"))
+
+    def coded(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
+        """Windows whose label is shared: where they start, and their first fingerprint."""
+        found = words(texts)
+        starts, _, codes = _windows(found, window)
+        starts = starts[_among(codes, shared)]
+        return found, starts, (sequence_codes(found.codes, window)[starts] << cut).view(np.int64)
+
+    def first_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches, "text"):
+            yield pa.RecordBatch.from_arrays([pa.array(coded(batch.column("text"))[2])], ["code"])
+
+    counted = _repeated(texts.select("text").mapInArrow(first_codes, "code long"))
+
+    def both_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches, "text"):
+            found, starts, codes = coded(batch.column("text"))
+            kept = _among(codes, counted)
+            starts, codes = starts[kept], codes[kept]
+            second = sequence_codes(mix(found.codes ^ SECOND_SEED), window)[starts].view(np.int64)
             doc = np.searchsorted(found.first, starts, side="right") - 1
             ids = batch.column("id").take(pa.array(doc))
-            yield pa.RecordBatch.from_arrays([ids, pa.array((starts - found.first[doc]).astype(np.int32)), pa.array(codes)], ["id", "start", "code"])
-
-    kind = texts.schema["id"].dataType.simpleString()
-    windows = texts.mapInArrow(run, f"id {kind}, start int, code long")
-    repeated = windows.groupBy("code").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("code")
-    found = windows.join(repeated, "code").groupBy(F.col("id").alias(id_col)).agg(F.collect_list("start").alias("starts"))
-    return cut_lineage(found)
+            columns = [ids, pa.array((starts - found.first[doc]).astype(np.int32)), pa.array(codes), pa.array(second)]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "start", "code", "second"])
+
+    kind, keys = texts.schema["id"].dataType.simpleString(), ["code", "second"]
+    windows = cut_lineage(texts.mapInArrow(both_codes, f"id {kind}, start int, code long, second long"))
+    counts = cut_lineage(windows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
+    found = join_dealt(windows, counts.select(*keys), keys, busy_keys(counts, keys, "n"), ["id", "start"])
+    return cut_lineage(found.groupBy(F.col("id").alias(id_col)).agg(F.collect_list("start").alias("starts")))
 
 
 def without_passages(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..sources.store import checkpoint_dir
 
 FILTER_SLOTS = 1 << 16
+SHARES_PER_TASK = 4
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -63,3 +64,27 @@ def with_possible(df: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     marked = df.join(F.broadcast(held), F.pmod(code, F.lit(FILTER_SLOTS)) == F.col("_slot"), "left")
     place = F.shiftrightunsigned(code, 58).cast("int")
     return marked.withColumn("possible", F.coalesce(F.getbit("_bits", place) == 1, F.lit(False))).drop("_slot", "_bits")
+
+
+def busy_keys(counts: DataFrame, keys: list[str], count: str) -> DataFrame:
+    """Keys that hold more than a task's fair share of rows, and over how many parts to deal each.
+
+    `counts` has one row per key and its number of rows. At most SHARES_PER_TASK
+    times the number of shuffle partitions can qualify.
+    """
+    shares = SHARES_PER_TASK * int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total = counts.agg(F.sum(count)).first()[0] or 1
+    busy = counts.where(F.col(count) * shares > total)
+    return busy.select(*keys, F.ceil(F.col(count) * shares / F.lit(total)).alias("_parts"))
+
+
+def join_dealt(rows: DataFrame, table: DataFrame, keys: list[str], busy: DataFrame, spread_by: list[str]) -> DataFrame:
+    """Join rows to a table with one row per key; the rows of busy keys go to several tasks.
+
+    Spark splits a skewed join only where both sides come straight from a shuffle,
+    which an aggregated table does not.
+    """
+    parts = F.coalesce("_parts", F.lit(1))
+    dealt = rows.join(F.broadcast(busy), keys, "left").withColumn("_part", F.pmod(F.xxhash64(*spread_by), parts)).drop("_parts")
+    copies = table.join(F.broadcast(busy), keys, "left").withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+    return dealt.join(copies.drop("_parts"), [*keys, "_part"]).drop("_part")
