@@ -145,9 +145,11 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     lines = _lines(docs, id_col, text_col).select("id", "at", *_keys(F.col("line")))
     firsts = cut_lineage(lines.groupBy("a", "b").agg(F.min(F.struct("id", "at")).alias("first"), F.count(F.lit(1)).alias("n")))
     edited = _edited(docs, firsts.drop("n"), id_col, text_col, edited_chars).withColumn("edited", F.lit(True))
-    known = firsts.join(edited, ["a", "b"], "left").where("n > 1 or edited")
+    known = cut_lineage(firsts.join(edited, ["a", "b"], "left").where("n > 1 or edited"))
     busy = busy_keys(firsts, ["a", "b"], "n")
-    repeats = join_dealt(lines, known, ["a", "b"], busy, ["id", "at"]).where(F.col("edited") | (F.struct("id", "at") > F.col("first")))
+    # Most lines occur once and skip the shuffle.
+    asked = with_possible(lines, "a", known).where("possible").drop("possible")
+    repeats = join_dealt(asked, known, ["a", "b"], busy, ["id", "at"]).where(F.col("edited") | (F.struct("id", "at") > F.col("first")))
     return repeats.select(F.col("id").alias(id_col), "at")
 
 

@@ -4,7 +4,8 @@ Equal windows have equal fingerprints, so a repeat is a fingerprint that is
 counted twice. Most windows are ruled out before that: of every window one short
 run of words is chosen as its label, by content alone, so that equal windows
 choose alike. Only windows whose label occurs at two places can be repeats. The
-few whose first fingerprint repeats get a second one, and both must agree.
+ones whose first fingerprint repeats get a second one, and both must agree: 96
+bits, so that a false pair is unlikely even among 10^14 windows.
 
 This is no suffix tree, which would have to send the words after every position
 of the corpus; a window is sent as one number. Windows are counted with partial
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.store import cut_lineage
-from .rows import busy_keys, column_types, join_dealt, put_back, set_apart, with_possible
+from .rows import busy_keys, column_types, join_dealt, put_back, set_apart, stored, with_possible
 from .text import Words, blocks, mix, sequence_codes, words
 
 WINDOW = 50
@@ -119,15 +120,16 @@ def repeated_windows(
             found, starts, codes = coded(batch.column("text"))
             kept = _among(codes, counted)
             starts, codes = starts[kept], codes[kept]
-            second = sequence_codes(mix(found.codes ^ SECOND_SEED), window)[starts].view(np.int64)
+            second = (sequence_codes(mix(found.codes ^ SECOND_SEED), window)[starts] >> np.uint64(32)).astype(np.uint32).view(np.int32)
             doc = np.searchsorted(found.first, starts, side="right") - 1
             ids = batch.column("id").take(pa.array(doc))
             columns = [ids, pa.array((starts - found.first[doc]).astype(np.int32)), pa.array(codes), pa.array(second)]
             yield pa.RecordBatch.from_arrays(columns, ["id", "start", "code", "second"])
 
     kind, keys = texts.schema["id"].dataType.simpleString(), ["code", "second"]
-    windows = cut_lineage(texts.mapInArrow(both_codes, f"id {kind}, start int, code long, second long"))
-    counts = cut_lineage(windows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
+    # Windows are many and quickly made, so they are made again for the join rather than stored.
+    windows = texts.mapInArrow(both_codes, f"id {kind}, start int, code long, second int")
+    counts = stored(windows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
     found = join_dealt(windows, counts.select(*keys), keys, busy_keys(counts, keys, "n"), ["id", "start"])
     return cut_lineage(found.groupBy(F.col("id").alias(id_col)).agg(F.collect_list("start").alias("starts")))
 
