@@ -1,12 +1,15 @@
 """Web, media and credit-variant queries against their DuckDB statements."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same, duck
 from conftest import data_dir
+from touchcredit.operators import variants, web
 from touchcredit.plans import insights as I
 from touchcredit.plans import jobs as J
 from touchcredit.plans import sql as oracle
+from touchcredit.sources.readers import Inputs
 
 QUERIES = {
     "sessionize_events": I.sessionize_events,
@@ -42,6 +45,8 @@ QUERIES = {
     "resolve_direct_visits": I.resolve_direct_visits,
     "outcome_history": J.outcome_history,
     "crm_state_at_visit": J.crm_state_at_visit,
+    "sale_chance_by_lead_age": I.sale_chance_by_lead_age,
+    "revenue_report_with_subtotals": I.revenue_report_with_subtotals,
     "offline_conversion_export": J.offline_conversion_export,
 }
 
@@ -51,3 +56,17 @@ QUERIES = {
 def test_matches_duckdb(spark, name, folder):
     d = data_dir(folder)
     assert_same(QUERIES[name](spark, d), duck(d), oracle.statement(name))
+
+
+def test_white_space_and_nested_parameters(spark):
+    urls = {
+        "/a?utm_campaign=x&b=1": "x", "/a?b=1&utm_campaign=y&utm_campaign=z": "y", "/a?next=/b?utm_campaign=x": None, "/a?utm_campaign=": "",
+        "/a&utm_campaign=x": None, "/a?my_utm_campaign=x": None, "/a": None, None: None,
+    }
+    found = spark.createDataFrame([(u,) for u in urls], "full_page_url string").select("full_page_url", variants.utm_campaign())
+    assert dict(map(tuple, found.collect())) == urls
+    channels = spark.createDataFrame([("\tMeta\n", "paid_social "), ("meta", None)], "source string, medium string")
+    mapped = variants.with_channel_group(channels, spark.createDataFrame([("meta", "paid_social", "Social")], "source string, medium string, channel_group string"))
+    assert [r.channel_group for r in mapped.orderBy("source").collect()] == ["Social", "Unmapped"]
+    logins = Inputs(spark, data_dir("sf0.001")).web_events.limit(3).withColumn("user_id_ui", F.lit("ui_1\t"))
+    assert {r.rule: r.failing_rows for r in web.quality_rules(logins).collect()}["untrimmed_login"] == 3

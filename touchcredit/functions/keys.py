@@ -18,6 +18,11 @@ def user_key(login: str = "user_id_ui", browser: str = "user_pseudo_id") -> Colu
     return F.coalesce(F.nullif(F.col(login), F.lit("")), F.col(browser).cast("string"))
 
 
+def trimmed(c: str) -> Column:
+    """A text without the white space around it, tabs and line breaks included (``trim`` takes spaces only)."""
+    return F.btrim(F.col(c), F.lit(" \t\n\x0b\f\r"))
+
+
 def null_safe_text(c: str, null_text: str = "(null)") -> Column:
     return F.coalesce(F.col(c), F.lit(null_text))
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.keys import micros_between, order_key
+from ..functions.keys import micros_between, order_key, trimmed
 from ..functions.money import cents_sum, money_total, round2
 from ..sources.store import cut_lineage
 from .conversions import conversion_matches, is_conversion
@@ -57,7 +57,7 @@ def event_weights(events: DataFrame) -> DataFrame:
 
 
 def event_kind() -> F.Column:
-    return F.lower(F.btrim("event_name", F.lit(" \t\n\x0b\f\r")))
+    return F.lower(trimmed("event_name"))
 
 
 def event_weighted_credit(touchpoints: DataFrame, weights: DataFrame) -> DataFrame:

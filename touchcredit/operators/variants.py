@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.keys import channel_state, micros_between
+from ..functions.keys import channel_state, micros_between, trimmed
 from ..functions.money import cents_sum, money_total, round2, safe_ratio
 from ..sources.store import cut_lineage
 from .models import CREDIT_COLUMNS, MODELS, first_touch, last_touch, linear
@@ -147,20 +147,55 @@ def dedup_touch_linear(touchpoints: DataFrame) -> DataFrame:
     )
 
 
-def channel_group_comparison(credits: DataFrame, channel_map: DataFrame) -> DataFrame:
-    """The five model sums per channel group from the channel map ('Unmapped' if none)."""
-    cmap = channel_map.select(
-        F.lower(F.trim("source")).alias("__s"), F.lower(F.trim("medium")).alias("__m"), "channel_group"
+def with_channel_group(credits: DataFrame, channel_map: DataFrame) -> DataFrame:
+    """Add ``channel_group`` from the channel map ('Unmapped' if none), whatever the case and outer white space."""
+    known = channel_map.select(
+        F.lower(trimmed("source")).alias("__s"), F.lower(trimmed("medium")).alias("__m"), "channel_group"
     ).dropDuplicates(["__s", "__m"])
     # The channel map is a fixed rule table (one row per known channel pair),
     # so it is broadcast to every task.
-    keyed = credits.withColumn("__s", F.lower(F.trim("source"))).withColumn("__m", F.lower(F.trim("medium")))
-    grouped = keyed.join(F.broadcast(cmap), ["__s", "__m"], "left").withColumn(
-        "channel_group", F.coalesce("channel_group", F.lit("Unmapped"))
-    )
+    keyed = credits.withColumn("__s", F.lower(trimmed("source"))).withColumn("__m", F.lower(trimmed("medium")))
+    grouped = keyed.join(F.broadcast(known), ["__s", "__m"], "left").drop("__s", "__m")
+    return grouped.withColumn("channel_group", F.coalesce("channel_group", F.lit("Unmapped")))
+
+
+def channel_group_comparison(credits: DataFrame, channel_map: DataFrame) -> DataFrame:
+    """The five model sums per channel group from the channel map."""
+    grouped = with_channel_group(credits, channel_map)
     return grouped.groupBy("channel_group").agg(*[money_total(CREDIT_COLUMNS[m]).alias(m) for m in MODELS])
 
 
+#: Levels of the revenue report and the columns that each is finer by than the one before.
+REPORT_LEVELS = {
+    "total": [], "day": ["sale_date"], "group": ["channel_group"], "channel": ["source", "medium"], "campaign": ["utm_campaign"]
+}
+
+
+def revenue_with_subtotals(credits: DataFrame, channel_map: DataFrame) -> DataFrame:
+    """Linear revenue at every level of REPORT_LEVELS, from one pass over the touchpoints.
+
+    ``level`` tells a subtotal, whose finer columns are NULL, from a row whose values are NULL.
+    """
+    columns = [c for finer in REPORT_LEVELS.values() for c in finer]
+    rows = with_channel_group(credits, channel_map).select(
+        F.to_date("sale_at").alias("sale_date"), "channel_group", "source", "medium", utm_campaign().alias("utm_campaign"),
+        "conversion_key", "linear_revenue",
+    )
+    sets, level, used = [], F.lit(None).cast("string"), []
+    for name, finer in REPORT_LEVELS.items():
+        used = used + finer
+        sets.append([F.col(c) for c in used])
+        # grouping_id has a bit for each column, from the first on, that a subtotal leaves out.
+        level = F.when(F.col("__id") == 2 ** (len(columns) - len(used)) - 1, F.lit(name)).otherwise(level)
+    report = rows.groupingSets(sets, *columns).agg(
+        F.grouping_id().alias("__id"),
+        F.countDistinct("conversion_key").alias("sales"),
+        F.count(F.lit(1)).alias("touchpoints"),
+        round2(cents_sum("linear_revenue")).alias("linear_revenue"),
+    )
+    return report.where("touchpoints > 0").select(level.alias("level"), *columns, "sales", "touchpoints", "linear_revenue")
+
+
 def key_revenue(conversions: DataFrame) -> DataFrame:
     """Each conversion key's revenue: the largest of its rows."""
     return conversions.groupBy("conversion_key").agg(F.max("revenue").alias("__r"), F.max("sale_at").alias("__sale"))
@@ -272,8 +307,14 @@ def lead_source_conversion(events: DataFrame, conversions: DataFrame) -> DataFra
 
 
 def utm_campaign(url_col: str = "full_page_url") -> F.Column:
-    """Value of the first ``utm_campaign`` query parameter, undecoded; NULL if absent."""
-    return F.try_element_at(F.regexp_extract_all(F.col(url_col), F.lit(r"[?&]utm_campaign=([^&]*)"), F.lit(1)), F.lit(1))
+    """Value of the first ``utm_campaign`` query parameter, undecoded; NULL if absent.
+
+    Parameters start after the first ``?``; a later one belongs to a parameter's value.
+    """
+    name, start = "utm_campaign=", F.instr(url_col, "?")
+    parameters = F.split(F.substring(F.col(url_col), start + 1, F.char_length(url_col)), "&")
+    found = F.get(F.filter(parameters, lambda p: p.startswith(name)), 0)
+    return F.when(start > 0, F.substring(found, len(name) + 1, F.char_length(found)))
 
 
 def utm_campaign_linear(linear_credits: DataFrame) -> DataFrame:

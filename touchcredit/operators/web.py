@@ -19,6 +19,7 @@ from ..functions.keys import (
     micros_between,
     order_key,
     time_bucket,
+    trimmed,
     user_key,
 )
 from ..functions.frames import attach_totals
@@ -261,7 +262,7 @@ def quality_rules(events: DataFrame) -> DataFrame:
     flags = ev.agg(
         F.count_if(F.col("event_timestamp").isNull()).alias("missing_timestamp"),
         F.count_if(login == "").alias("blank_login"),
-        F.count_if(login != F.trim(login)).alias("untrimmed_login"),
+        F.count_if(login != trimmed("user_id_ui")).alias("untrimmed_login"),
         F.count_if((F.col("event_name") == "generate_lead") & F.col("quote_number_after_generated").isNull()).alias(
             "lead_without_quote"
         ),

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import changes, customers, identity, learning, lift, markov, media, variants, web
+from ..operators import changes, customers, identity, learning, lift, markov, media, survival, variants, web
 from ..operators.conversions import conversion_matches, won_conversions
 from ..operators.journeys import conversion_journeys as build_journeys
 from ..operators.models import with_all_credits
@@ -275,3 +275,15 @@ def media_mix_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def return_visit_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases each channel adds by bringing browsers back, against similar browsers that others brought back."""
     return lift.channel_lift(lift.return_visits(Inputs(spark, data_dir).web_events), lift.FACTS)
+
+
+def sale_chance_by_lead_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of leads sold by each age, per channel, counting young open leads fairly."""
+    inp = Inputs(spark, data_dir)
+    return survival.sold_by_age(survival.lead_ages(inp.web_events, inp.crm_outcomes))
+
+
+def revenue_report_with_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear revenue in total and per day, channel group, channel and campaign, with correct subtotals."""
+    inp = Inputs(spark, data_dir)
+    return variants.revenue_with_subtotals(_credits(inp), inp.channel_map)
