@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import changes, customers, identity, learning, lift, markov, media, survival, variants, web
+from ..operators import changes, customers, identity, learning, lift, markov, media, patterns, survival, variants, web
 from ..operators.conversions import conversion_matches, won_conversions
 from ..operators.journeys import conversion_journeys as build_journeys
 from ..operators.models import with_all_credits
@@ -287,3 +287,8 @@ def revenue_report_with_subtotals(spark: SparkSession, data_dir: str) -> DataFra
     """Linear revenue in total and per day, channel group, channel and campaign, with correct subtotals."""
     inp = Inputs(spark, data_dir)
     return variants.revenue_with_subtotals(_credits(inp), inp.channel_map)
+
+
+def frequent_journey_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channel sequences that at least one in a hundred browsers share, among buyers and others."""
+    return patterns.frequent_patterns(patterns.browser_journeys(Inputs(spark, data_dir).web_events))
