@@ -47,6 +47,8 @@ QUERIES = {
     "crm_state_at_visit": J.crm_state_at_visit,
     "sale_chance_by_lead_age": I.sale_chance_by_lead_age,
     "revenue_report_with_subtotals": I.revenue_report_with_subtotals,
+    "search_word_costs": I.search_word_costs,
+    "abandoned_quote_audience": J.abandoned_quote_audience,
     "offline_conversion_export": J.offline_conversion_export,
 }
 

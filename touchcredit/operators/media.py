@@ -9,7 +9,7 @@ from __future__ import annotations
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.keys import micros_between
@@ -115,6 +115,45 @@ def search_term_revenue(clicks: DataFrame, linear_credits: DataFrame) -> DataFra
     )
 
 
+PHRASE_WORDS = 3
+
+
+def _phrases() -> Column:
+    """Each run of up to PHRASE_WORDS neighbouring words of ``words``, once, with its length."""
+    runs = [
+        F.transform(
+            F.filter(F.sequence(F.lit(1), F.size("words")), lambda i: i + (n - 1) <= F.size("words")),
+            lambda i: F.struct(F.array_join(F.slice("words", i, n), " ").alias("phrase"), F.lit(n).cast("long").alias("words")),
+        )
+        for n in range(1, PHRASE_WORDS + 1)
+    ]
+    return F.array_distinct(F.concat(*runs))
+
+
+def search_word_costs(clicks: DataFrame, linear_credits: DataFrame) -> DataFrame:
+    """Clicks, cost and linear revenue of every phrase of one to three words in the search terms.
+
+    Case and white space don't matter, and a click counts once for a phrase that
+    its term repeats. Clicks are summed per term before terms are cut into
+    phrases, so the long table has a row per distinct term and phrase.
+    """
+    cut = F.filter(F.split(F.lower("search_term"), r"[ \t\r\n]+"), lambda word: word != "")
+    by_click_id = clicks.dropDuplicates().select(cut.alias("words"), "gclid", "cost").where(F.size("words") > 0).groupBy("words", "gclid").agg(
+        F.count(F.lit(1)).alias("clicks"), sum_units("cost").alias("cost")
+    )
+    earned = linear_credits.where(F.col("gclid").isNotNull()).groupBy("gclid").agg(
+        F.sum(F.round(F.col("linear_revenue") * 100).cast("long")).alias("cents")
+    )
+    terms = by_click_id.join(earned, "gclid", "left").groupBy("words").agg(
+        F.sum("clicks").alias("clicks"), F.sum("cost").alias("cost"), F.sum(F.col("clicks") * F.col("cents")).alias("cents")
+    )
+    return terms.select(F.explode(_phrases()).alias("p"), "clicks", "cost", "cents").groupBy("p.phrase", "p.words").agg(
+        F.sum("clicks").alias("clicks"),
+        F.coalesce(units_round(F.sum("cost").cast("decimal(38,0)")), F.lit(0.0)).alias("cost"),
+        F.coalesce(F.sum("cents") / F.lit(100.0), F.lit(0.0)).alias("revenue"),
+    )
+
+
 def channel_spend(insights: DataFrame, clicks: DataFrame) -> DataFrame:
     """Spend of the two paid channels: social insights and search clicks."""
     social = insights.dropDuplicates().agg(sum_units("spend").alias("spend")).select(

@@ -95,6 +95,12 @@ def search_term_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return media.search_term_revenue(inp.search_ad_clicks, _credits(inp))
 
 
+def search_word_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words in search terms with what they cost and what they sold, to find those to exclude from the campaigns."""
+    inp = Inputs(spark, data_dir)
+    return media.search_word_costs(inp.search_ad_clicks, _credits(inp))
+
+
 def channel_roas_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     spend = media.channel_spend(inp.meta_ad_insights, inp.search_ad_clicks)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import changes as crm
-from ..operators import audits, channels, journeys, media, reach, web
+from ..operators import audiences, audits, channels, journeys, media, reach, web
 from ..operators.conversions import conversion_matches, stitched_pairs
 from ..operators.conversions import stitch_events as stitch_events_table
 from ..operators.models import with_all_credits
@@ -178,6 +178,14 @@ def offline_conversions_job(inp: Inputs, store: TableStore) -> JobResult:
     return JobResult(store.read("offline_conversions"), {"unknown_clicks": store.read("offline_conversions_unknown_clicks")})
 
 
+def quote_audience_job(inp: Inputs, store: TableStore) -> JobResult:
+    """Replace the upload of browsers with an abandoned quote; how many have no cookie to name them by is stored beside it."""
+    current = crm.apply_changes(inp.crm_outcomes, inp.crm_outcome_changes)
+    audience, coverage = audiences.abandoned_quotes(inp.web_events, current)
+    store.write(audience, "abandoned_quotes")
+    return JobResult(store.read("abandoned_quotes"), store_reports(store, "abandoned_quotes", {"coverage": coverage}))
+
+
 def load_exports_job(spark: SparkSession, folder: str, store: TableStore) -> JobResult:
     """Load the event and CRM exports of a folder from CSV; rows that do not fit the schema are set aside.
 
@@ -442,6 +450,11 @@ def offline_conversion_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return offline_conversions_job(Inputs(spark, data_dir), job_store(spark, "offline_conversion_export", data_dir)).table
 
 
+def abandoned_quote_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Browsers that asked for a quote lately but haven't bought, ready to upload as an audience."""
+    return quote_audience_job(Inputs(spark, data_dir), job_store(spark, "abandoned_quote_audience", data_dir)).table
+
+
 def crm_state_at_visit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every web event with the lead version that the CRM held at that moment."""
     store = job_store(spark, "crm_state_at_visit", data_dir)
