@@ -7,10 +7,10 @@ aggregates expose the resulting fan-out and revenue inflation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.money import money_total
+from ..functions.money import money_total, sum_units, units_round
 from .conversions import is_conversion
 
 
@@ -130,8 +130,8 @@ def duplicated_outcomes(stitched: DataFrame, n: int = 25) -> DataFrame:
 def backend_truth(outcomes: DataFrame, stitched: DataFrame) -> DataFrame:
     """CRM conversion totals beside stitched-won totals, in one aggregation.
 
-    Both inputs are tagged and unioned, so one pass with conditional
-    aggregates yields the single reconciliation row.
+    Both inputs are tagged and unioned. Spark repeats its input for every distinct
+    count, so rows with the same ids are summed up first.
     """
     conv = outcomes.where(is_conversion()).select(
         F.lit(True).alias("__crm"),
@@ -142,16 +142,26 @@ def backend_truth(outcomes: DataFrame, stitched: DataFrame) -> DataFrame:
     )
     won = stitched_won(stitched).select(F.lit(False).alias("__crm"), "order_id", "quote_id", "stitched_user_key", "revenue")
     both = conv.unionByName(won)
+    ids = both.groupBy("__crm", "order_id", "quote_id", "stitched_user_key").agg(
+        F.count(F.lit(1)).alias("rows"), sum_units("revenue").alias("units")
+    )
     crm, st = F.col("__crm"), ~F.col("__crm")
-    return both.agg(
-        F.count_if(crm).alias("conversion_rows"),
+
+    def rows(side: Column) -> Column:
+        return F.coalesce(F.sum(F.when(side, F.col("rows"))), F.lit(0))
+
+    def revenue(side: Column) -> Column:
+        return F.coalesce(units_round(F.sum(F.when(side, F.col("units"))).cast("decimal(38,0)")), F.lit(0.0))
+
+    return ids.agg(
+        rows(crm).alias("conversion_rows"),
         F.countDistinct(F.when(crm, F.col("order_id"))).alias("conversion_orders"),
-        F.coalesce(money_total(F.when(crm, F.col("revenue"))), F.lit(0.0)).alias("conversion_revenue"),
-        F.count_if(st).alias("stitched_won_rows"),
+        revenue(crm).alias("conversion_revenue"),
+        rows(st).alias("stitched_won_rows"),
         F.countDistinct(F.when(st, F.col("order_id"))).alias("stitched_won_orders"),
         F.countDistinct(F.when(st, F.col("quote_id"))).alias("stitched_won_quotes"),
         F.countDistinct(F.when(st, F.col("stitched_user_key"))).alias("stitched_won_users"),
-        F.coalesce(money_total(F.when(st, F.col("revenue"))), F.lit(0.0)).alias("stitched_won_revenue"),
+        revenue(st).alias("stitched_won_revenue"),
     )
 
 

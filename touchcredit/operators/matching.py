@@ -24,13 +24,14 @@ from pyspark.sql import functions as F
 
 def _per_key(df: DataFrame, keys: Sequence[str], kind: str, key: str, spread_keyless: bool = False) -> DataFrame:
     """One row per key that a row has; rows without any appear once under a key of no kind, or not at all."""
-    found = [F.when(F.col(k).isNotNull(), F.struct(F.lit(j).alias(kind), F.col(k).alias(key))) for j, k in enumerate(keys)]
-    held = F.array_compact(F.array(*found))
+    # A null key is filtered out afterwards: dropping it from the array first would need a
+    # lambda function, which Spark does not compile.
+    found = [F.struct(F.lit(j).alias(kind), F.col(k).alias(key)) for j, k in enumerate(keys)]
     if spread_keyless:
         # Their keys only spread them over the tasks: NULLs would all meet in one.
-        nothing = F.struct(F.lit(-1).alias(kind), F.xxhash64(*df.columns).cast("string").alias(key))
-        held = F.when(F.size(held) > 0, held).otherwise(F.array(nothing))
-    return df.select("*", F.inline(held))
+        spread = F.when(_key_count(keys) == 0, F.xxhash64(*df.columns).cast("string"))
+        found.append(F.struct(F.lit(-1).alias(kind), spread.alias(key)))
+    return df.select("*", F.inline(F.array(*found))).where(F.col(key).isNotNull())
 
 
 def _key_count(keys: Sequence[str]) -> Column:
