@@ -35,19 +35,31 @@ def _join(*parts: str) -> str:
 def default_root(spark: SparkSession) -> str:
     """Tables go under the session's warehouse folder unless a root is given.
 
-    On a cluster that folder must have been chosen: Spark's own default is on
-    the local disk of one machine.
+    Spark's own default for it is a folder of the machine that started the
+    session. On a cluster, tables then go under the folder for checkpoints, which
+    all machines share.
     """
-    folder = spark.conf.get("spark.sql.warehouse.dir")
-    unset = folder.startswith("file:") and folder.rstrip("/").endswith("/spark-warehouse")
-    if unset and not spark.sparkContext.master.startswith("local"):
-        raise ValueError(
-            "stored tables need a folder that all machines share: "
-            "set spark.sql.warehouse.dir or pass TableStore a root"
-        )
+    folder, context = spark.conf.get("spark.sql.warehouse.dir"), spark.sparkContext
+    if not context.master.startswith("local") and _is_spark_default(spark, folder):
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder and context.getCheckpointDir():
+            # Spark gives each session a folder of its own below the one that was set.
+            folder = context.getCheckpointDir().rstrip("/").rpartition("/")[0]
+        if not folder:
+            raise ValueError(
+                "stored tables need a folder that all machines share: "
+                "set spark.sql.warehouse.dir or spark.checkpoint.dir, or pass TableStore a root"
+            )
     return _join(folder, "touchcredit")
 
 
+def _is_spark_default(spark: SparkSession, warehouse: str) -> bool:
+    """Whether the warehouse is the folder Spark takes when none was set."""
+    started_in = spark.sparkContext._jvm.java.lang.System.getProperty("user.dir")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(warehouse).toUri()
+    return path.getScheme() in (None, "file") and path.getPath() == _join(started_in, "spark-warehouse")
+
+
 class TableStore:
     """A folder of versioned Parquet tables with atomic replace."""
 
