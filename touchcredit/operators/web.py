@@ -151,8 +151,12 @@ def channel_transitions(events: DataFrame, bucket_minutes: int = DEFAULT_BUCKET_
 
 
 def funnel_by_first_channel(events: DataFrame) -> DataFrame:
-    """Per acquiring channel: browsers, and those that led or purchased."""
-    order_cols = ["event_timestamp"] + [c for c in WEB_EVENT_COLUMNS if c != "event_timestamp"]
+    """Per acquiring channel: browsers, and those that led or purchased.
+
+    Events at the same time are ordered by their columns. Those after the channel
+    cannot change which channel is first, so the long texts there are not sorted.
+    """
+    order_cols = WEB_EVENT_COLUMNS[: WEB_EVENT_COLUMNS.index("medium") + 1]
     ev = events.where(F.col("event_timestamp").isNotNull())
     per_browser = ev.groupBy("user_pseudo_id").agg(
         F.min_by(F.struct("source", "medium"), order_key(order_cols)).alias("ch"),
