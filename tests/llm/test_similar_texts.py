@@ -151,3 +151,18 @@ def test_repeated_lines_match_all_pairs(spark, edited_chars):
 def test_no_documents_no_lines(spark):
     docs = corpus(spark, [])
     assert line_dedup.without_lines(docs, line_dedup.repeated_lines(docs)).count() == 0
+
+
+def test_large_groups_need_few_links(spark, monkeypatch):
+    seen, search = [], near_dedup.connected_components
+
+    def counting(links):
+        seen.append(links.distinct().count())
+        return search(links)
+
+    monkeypatch.setattr(near_dedup, "connected_components", counting)
+    draw = random.Random(3)
+    texts = [edited(sentence(0, 300), 4, draw) for _ in range(300)]
+    rows = by_id(near_dedup.near_duplicates(corpus(spark, texts), shingle_words=3, percent=85))
+    assert len({row.component_id for row in rows.values()}) == 1
+    assert seen[0] < 4 * len(texts)

@@ -153,7 +153,12 @@ def near_duplicates(
     distinct = signed.where("n_shingles > 0").groupBy(*sets).agg(F.min("id").alias("set_id"), F.first("bands").alias("bands"))
     banded = distinct.select("set_id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("set_id").alias("src"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    clusters = connected_components(banded.join(shared, "band").select("src", F.col("set_id").alias("dst")))
+    # A document's bands lead to up to BANDS first documents. Linking these with each other, which
+    # all members of a large group do alike, leaves one link per document.
+    firsts = banded.join(shared, "band").groupBy("set_id").agg(F.collect_set("src").alias("firsts"))
+    clusters = connected_components(
+        firsts.select(F.array_min("firsts").alias("src"), F.explode(F.array_append("firsts", F.col("set_id"))).alias("dst"))
+    )
     kind = texts.schema["id"].dataType.simpleString()
 
     def compare(group: pa.Table) -> pa.Table:
