@@ -3,6 +3,7 @@ import random
 
 import numpy as np
 import pytest
+import tiktoken
 from tokenizers import Tokenizer
 
 from touchcredit.llm import bpe, packing, queries
@@ -44,6 +45,17 @@ def test_byte_ids_equal_the_library():
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == known.encode(text, add_special_tokens=False).ids
 
 
+def test_a_text_of_rare_words_is_encoded_in_one_call(monkeypatch):
+    calls = []
+    for name in ("encode", "encode_ordinary", "encode_to_numpy"):
+        whole = getattr(tiktoken.Encoding, name)
+        monkeypatch.setattr(tiktoken.Encoding, name, lambda *a, _whole=whole, **k: calls.append(1) or _whole(*a, **k))
+    text = " ".join(f"word{k}" for k in range(1000))
+    ids = packing.ByteEncoder(queries.tokenizer("byte_bpe_50k.json")).encode(text)
+    assert np.frombuffer(ids, "<u4").tolist() == library("byte_bpe_50k.json").encode(text, add_special_tokens=False).ids
+    assert len(calls) == 1
+
+
 def test_encode_and_decode_tables(spark):
     vocabulary, known = queries.tokenizer("word_bpe_49k.json"), library("word_bpe_49k.json")
     texts = [None, "", " \n", "Hello there", "the cat " * 30_000, "Hello there"]

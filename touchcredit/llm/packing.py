@@ -16,7 +16,6 @@ the corpus. A document is never spread over blocks.
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Iterator
 from functools import cache
 from itertools import combinations_with_replacement
@@ -34,41 +33,25 @@ WINDOW = 1024
 CLASSES = 64
 MOST_PARTS = 3
 BLOCK_TOKENS = 1 << 21
-CACHED_WORDS = 1 << 18
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class ByteEncoder(dict):
-    """Byte-level BPE ids as little-endian 32-bit integers, remembered by word.
+class ByteEncoder:
+    """Byte-level BPE ids as little-endian 32-bit integers, a whole text at a time.
 
-    A text is cut before each single space between two printable characters,
-    where no token can cross; texts with longer white space are encoded whole.
+    Texts are not cut into words to remember their ids: most distinct words of a
+    large corpus are rare, and a call for each costs more than the memory saves.
     """
 
-    LONG_SPACE = re.compile(r"\s\s")
-
     def __init__(self, tokenizer_json: str):
-        super().__init__()
         spec = json.loads(tokenizer_json)
         byte_of = {letter: byte for byte, letter in byte_letters().items()}
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         ranks = {bytes(byte_of[c] for c in t): n for t, n in spec["model"]["vocab"].items() if t not in special}
         self.encoding = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
-    def whole(self, text: str) -> bytes:
-        return np.asarray(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = ids = self.whole(" " + word)
-        return ids
-
     def encode(self, text: str) -> bytes:
-        if self.LONG_SPACE.search(text) or text[-1:].isspace():
-            return self.whole(text)
-        first, *rest = text.split(" ")
-        return self.whole(first) + b"".join(map(self.__getitem__, rest))
+        return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
 
 
 @cache
