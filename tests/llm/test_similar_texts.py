@@ -148,6 +148,20 @@ def test_repeated_lines_match_all_pairs(spark, edited_chars):
         assert rows[k].id == "i"
 
 
+def test_keys_of_lines_come_from_generated_code_and_are_made_once(spark, monkeypatch):
+    plans, store = {}, line_dedup.cut_lineage
+
+    def noting(df):
+        plans[tuple(df.columns)] = df._jdf.queryExecution().optimizedPlan().toString()
+        return store(df)
+
+    monkeypatch.setattr(line_dedup, "cut_lineage", noting)
+    docs = corpus(spark, ["a line of many words to compare", "a line of many word to compare"])
+    assert [tuple(r) for r in line_dedup.repeated_lines(docs).collect()] == [(1, 0)]
+    assert "lambda" not in plans["a", "b", "end"]
+    assert ("place", "gone", "variant") in plans
+
+
 def test_no_documents_no_lines(spark):
     docs = corpus(spark, [])
     assert line_dedup.without_lines(docs, line_dedup.repeated_lines(docs)).count() == 0

@@ -17,6 +17,9 @@ of a line that stands almost everywhere are dealt over several tasks.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,11 +28,16 @@ from .rows import busy_keys, join_dealt, put_back, set_apart, with_possible
 
 #: In shorter lines one character often is the difference: "Step 1" and "Step 2", or "De." and "Die.".
 EDITED_CHARS = 20
+OUTER = " \t\r"
 
 
 def _bare(line: Column) -> Column:
-    """A line without white space around it."""
-    return F.btrim(line, F.lit(" \t\r"))
+    """A line without white space around it.
+
+    Trimming goes through all characters of a line, so only lines that need it are trimmed.
+    """
+    outer = reduce(or_, (line.startswith(c) | line.endswith(c) for c in OUTER))
+    return F.when(outer, F.btrim(line, F.lit(OUTER))).otherwise(line)
 
 
 def _keys(text: Column) -> tuple[Column, Column]:
@@ -53,14 +61,19 @@ def _reaches(length: Column) -> Column:
     return F.when(reach * 2 == length, F.array(reach, (reach / 2).cast("int"))).otherwise(F.array(reach))
 
 
-def _ends(line: Column) -> Column:
-    """Keys of a line's first and last part."""
+def _with_reach(lines: DataFrame) -> DataFrame:
+    """Add each line's `size` in characters and, a row for each, its reaches."""
+    sized = lines.withColumn("size", F.char_length("line"))
+    return sized.withColumn("reaches", _reaches(F.col("size"))).withColumn("reach", F.explode("reaches")).drop("reaches")
 
-    def ends(reach: Column) -> Column:
-        first, last = F.substring(line, F.lit(1), reach), F.substring(line, -reach, reach)
-        return F.array(F.xxhash64(F.lit("first"), reach, first), F.xxhash64(F.lit("last"), reach, last))
 
-    return F.flatten(F.transform(_reaches(F.char_length(line)), ends))
+def _ends(lines: DataFrame) -> DataFrame:
+    """Keys `end` of every line's first and last part, with the line's own keys."""
+    line, reach = F.col("line"), F.col("reach")
+    first = F.xxhash64(F.lit("first"), reach, F.substring(line, F.lit(1), reach))
+    last = F.xxhash64(F.lit("last"), reach, F.substring(line, -reach, reach))
+    keyed = _with_reach(lines.select("line", *_keys(line))).select("a", "b", F.array(first, last).alias("ends"))
+    return keyed.select("a", "b", F.explode("ends").alias("end"))
 
 
 def _partnered(rows: DataFrame, meeting: str) -> DataFrame:
@@ -70,34 +83,28 @@ def _partnered(rows: DataFrame, meeting: str) -> DataFrame:
     return rows.join(shared, F.col(meeting) == F.col("_met"), "left_semi")
 
 
-def _segments(line: Column) -> Column:
-    """A line's segments, each with a key of what surrounds it.
+def _segments(lines: DataFrame) -> DataFrame:
+    """The segments of lines, each as its text `part` with a key of what is `around` it.
 
-    Every segment also comes with one more character, to meet the same
-    surroundings in a line that lacks it. Segments grow slower than lines, which
-    keeps the work on a very long line in bounds.
+    Every segment also comes with one more character (`longer` is 1), to meet the
+    same surroundings in a line that lacks it. Segments grow slower than lines,
+    which keeps the work on a very long line in bounds.
     """
-
-    def of_reach(reach: Column) -> Column:
-        width = F.pow(F.lit(2), F.floor(F.log2(F.greatest(reach, F.lit(1))) * 2 / 3)).cast("int")
-
-        def of_start(start: Column) -> Column:
-            def around(longer: int) -> Column:
-                rest = F.substring(line, start + width + longer + 1, F.char_length(line))
-                key = F.xxhash64(start, width, F.substring(line, F.lit(1), start), rest)
-                return F.struct(F.substring(line, start + 1, width + longer).alias("part"), F.lit(longer).alias("longer"), key.alias("around"))
-
-            return F.array(around(0), around(1))
-
-        return F.flatten(F.transform(F.sequence(F.lit(0), F.char_length(line) - 1, width), of_start))
-
-    return F.flatten(F.transform(_reaches(F.char_length(line)), of_reach))
+    start, width, size, longer = map(F.col, ("start", "width", "size", "longer"))
+    wide = F.pow(F.lit(2), F.floor(F.log2(F.greatest("reach", F.lit(1))) * 2 / 3)).cast("int")
+    starts = _with_reach(lines).withColumn("width", wide).withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, width)))
+    before = F.xxhash64(start, width, F.substring("line", F.lit(1), start)).alias("before")
+    cut = starts.select("place", "a", "b", "width", "size", before, F.substring("line", start + 1, size).alias("tail"))
+    both = cut.withColumn("longer", F.explode(F.array(F.lit(0), F.lit(1))))
+    part = F.substring("tail", F.lit(1), width + longer).alias("part")
+    around = F.xxhash64("before", F.substring("tail", width + longer + 1, size)).alias("around")
+    return both.select("place", "a", "b", part, "longer", around)
 
 
 def _edited(docs: DataFrame, firsts: DataFrame, id_col: str, text_col: str, edited_chars: int) -> DataFrame:
     """Keys of lines that are one edit away from an earlier line."""
     long_lines = _lines(docs, id_col, text_col).where(F.char_length("line") >= edited_chars)
-    ends = cut_lineage(long_lines.select(*_keys(F.col("line")), F.explode(_ends(F.col("line"))).alias("end")).distinct())
+    ends = cut_lineage(_ends(long_lines).distinct())
     wanted = _partnered(ends, "end").select("a", "b").distinct().join(firsts, ["a", "b"])
     places = cut_lineage(wanted.groupBy(F.col("first.id").alias("id")).agg(F.collect_list("first.at").alias("places")))
     texts = with_possible(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "id", places).where("possible")
@@ -105,8 +112,7 @@ def _edited(docs: DataFrame, firsts: DataFrame, id_col: str, text_col: str, edit
     found = picked.select(F.struct("id", "at").alias("place"), _bare(F.get("raw", F.col("at"))).alias("line"))
     lines = cut_lineage(found.select("place", "line", *_keys(F.col("line"))))
 
-    segments = lines.select("place", "a", "b", F.inline(_segments(F.col("line"))))
-    close = _partnered(segments, "around")
+    close = _partnered(_segments(lines), "around")
     part, size = F.col("part"), F.char_length("part")
 
     def without(k: Column) -> Column:
@@ -115,7 +121,7 @@ def _edited(docs: DataFrame, firsts: DataFrame, id_col: str, text_col: str, edit
 
     deletions = F.when(size > 0, F.transform(F.sequence(F.lit(1), size), without)).otherwise(F.array())
     whole = F.when(F.col("longer") == 0, F.array(F.struct(F.lit(0).alias("gone"), F.xxhash64("around", part).alias("variant"))))
-    variants = close.select("place", F.inline(F.concat(F.coalesce(whole, F.array()), deletions))).distinct()
+    variants = cut_lineage(close.select("place", F.inline(F.concat(F.coalesce(whole, F.array()), deletions))).distinct())
     # A substitution deletes the same position in both lines; an insertion meets the other line whole.
     earliest = variants.groupBy("variant", "gone").agg(F.min("place").alias("before"))
     same = earliest.select("variant", "gone", "before")
