@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
 from ..sources.store import cut_lineage
-from .rows import with_possible
+from .rows import map_batches, with_possible
 from .text import blocks, mix, sequence_codes, words
 
 BANDS = 42
@@ -110,7 +110,7 @@ def _signatures(texts: DataFrame, size: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "print_a", "print_b", "bands"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(run, f"id {kind}, n_shingles long, print_a long, print_b long, bands array<long>")
+    return map_batches(texts, run, f"id {kind}, n_shingles long, print_a long, print_b long, bands array<long>")
 
 
 def link_labels(sets: list[np.ndarray], percent: int) -> np.ndarray:

@@ -27,12 +27,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from .bpe import byte_letters
+from .rows import map_batches
 from .text import blocks
 
 WINDOW = 1024
 CLASSES = 64
 MOST_PARTS = 3
 BLOCK_TOKENS = 1 << 21
+BATCH_PIECES = 1 << 10
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -170,8 +172,8 @@ def pack(
         lengths = np.array([len(c) // 4 for c in coded])
         pieces = pack_lengths(lengths, window)
         keys = pa.concat_arrays(ids)
-        for start in range(0, len(pieces), 4096):
-            doc, begin, n, sequence, offset = pieces[start : start + 4096].T
+        for start in range(0, len(pieces), BATCH_PIECES):
+            doc, begin, n, sequence, offset = pieces[start : start + BATCH_PIECES].T
             tokens = [coded[d][4 * b : 4 * (b + m)] for d, b, m in zip(doc.tolist(), begin.tolist(), n.tolist())]
             columns = [keys.take(pa.array(doc)), *map(pa.array, (begin, n)), pa.array(tokens, pa.binary())]
             columns += map(pa.array, (lengths[doc], sequence + first_sequence, offset))
@@ -197,4 +199,4 @@ def pack(
     rows = docs.selectExpr(f"`{id_col}` as id", f"`{text_col}` as text")
     kind = rows.schema["id"].dataType.simpleString()
     schema = f"id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-    return rows.mapInArrow(run, schema).withColumnRenamed("id", id_col)
+    return map_batches(rows, run, schema).withColumnRenamed("id", id_col)

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.store import cut_lineage
-from .rows import busy_keys, column_types, join_dealt, put_back, set_apart, stored, with_possible
+from .rows import busy_keys, column_types, join_dealt, map_batches, put_back, set_apart, stored, with_possible
 from .text import Words, blocks, mix, sequence_codes, words
 
 WINDOW = 50
@@ -100,7 +100,7 @@ def repeated_windows(
             new[1:] = places[1:] != places[:-1]
             yield pa.RecordBatch.from_arrays([pa.array(codes[new])], ["code"])
 
-    shared = _repeated(texts.select("text").mapInArrow(labels, "code long"))
+    shared = _repeated(map_batches(texts.select("text"), labels, "code long"))
 
     def coded(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
         """Windows whose label is shared: where they start, and their first fingerprint."""
@@ -113,7 +113,7 @@ def repeated_windows(
         for batch in blocks(batches, "text"):
             yield pa.RecordBatch.from_arrays([pa.array(coded(batch.column("text"))[2])], ["code"])
 
-    counted = _repeated(texts.select("text").mapInArrow(first_codes, "code long"))
+    counted = _repeated(map_batches(texts.select("text"), first_codes, "code long"))
 
     def both_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
@@ -128,7 +128,7 @@ def repeated_windows(
 
     kind, keys = texts.schema["id"].dataType.simpleString(), ["code", "second"]
     # Windows are many and quickly made, so they are made again for the join rather than stored.
-    windows = texts.mapInArrow(both_codes, f"id {kind}, start int, code long, second int")
+    windows = map_batches(texts, both_codes, f"id {kind}, start int, code long, second int")
     counts = stored(windows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
     found = join_dealt(windows, counts.select(*keys), keys, busy_keys(counts, keys, "n"), ["id", "start"])
     return cut_lineage(found.groupBy(F.col("id").alias(id_col)).agg(F.collect_list("start").alias("starts")))
@@ -163,7 +163,7 @@ def without_passages(
             columns = [batch.column("id"), kept, batch.column("rest"), pa.array(found.counts()), pa.array(np.diff(removed))]
             yield pa.RecordBatch.from_arrays(columns, ["id", "text", "rest", "n_words", "n_removed"])
 
-    cut = marked.mapInArrow(run, f"{column_types(rows)}, n_words long, n_removed long")
+    cut = map_batches(marked, run, f"{column_types(rows)}, n_words long, n_removed long")
     return put_back(cut, docs, {"n_words": "n_words", "n_removed": "n_removed"}, id=id_col, text=text_col)
 
 

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .rows import column_types, put_back, set_apart
+from .rows import column_types, map_batches, put_back, set_apart
 from .text import blocks, words
 
 STATISTICS = (
@@ -106,7 +106,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
 
     texts = docs.selectExpr(f"`{id_col}` as id", f"`{text_col}` as text")
     marks = labels.selectExpr(f"`{id_col}` as id", f"cast(`{label_col}` as int) as label").where("label in (0, 1)")
-    marked = texts.mapInArrow(run, f"id {texts.schema['id'].dataType.simpleString()}, x array<double>").join(marks, "id")
+    marked = map_batches(texts, run, f"id {texts.schema['id'].dataType.simpleString()}, x array<double>").join(marks, "id")
     n = len(STATISTICS)
     pairs = [(i, j) for i in range(n) for j in range(i, n)]
     x = [F.col("x")[i] for i in range(n)]
@@ -145,5 +145,5 @@ def with_score(
             out = pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], ["text", "rest", "score"])
             yield out if at_least is None else out.filter(pa.array(scores >= at_least))
 
-    scored = rows.mapInArrow(run, f"{column_types(rows)}, score double")
+    scored = map_batches(rows, run, f"{column_types(rows)}, score double")
     return put_back(scored, docs, {"score": score_col}, text=text_col)
