@@ -72,3 +72,40 @@ def test_a_batch_reads_only_its_slices(spark, scratch_dir):
     found = table.read(slices)
     assert slices == ["2025-11-05"] and found.count() == day.count()
     assert all("slice=2025-11-05" in path for (path,) in found.select("_metadata.file_path").distinct().collect())
+
+
+def counted(rows, reads):
+    """The same rows; ``reads`` grows by their number each time they are read."""
+    return rows.sparkSession.createDataFrame(rows.rdd.map(lambda row: (reads.add(1), row)[1]), rows.schema)
+
+
+def odd_rows(rows, keys):
+    """Rows of which some come twice and some lack their keys or everything; these are made up for the test."""
+    some = rows.limit(40)
+    nothing = {c: F.lit(None).cast(rows.schema[c].dataType) for c in rows.columns}
+    without_keys = some.withColumns({c: nothing[c] for c in keys})
+    return rows.unionByName(some).unionByName(without_keys).unionByName(some.limit(2).withColumns(nothing))
+
+
+def test_credits_read_a_batch_once(spark, scratch_dir, monkeypatch):
+    inp = Inputs(spark, data_dir("sf0.001"))
+    events = odd_rows(inp.web_events, ["user_id_ui", "order_id_after_generated", "quote_number_after_generated"])
+    changes = odd_rows(inp.crm_outcome_changes, ["order_id", "quote_id", "backend_user_id"])
+    # Of two changes of a lead at the same time either may win, so one is chosen for good.
+    changes = changes.dropDuplicates(["lead_id", "changed_at"]).localCheckpoint()
+    events_read, changes_read = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(S, "_run", lambda batch, handle, _: handle(batch, 0))
+    batch = counted(events, events_read), counted(changes, changes_read)
+    found = S.run_stream_credits(spark, *batch, inp.crm_outcomes, scratch_dir)
+    assert spark_rows(found) == spark_rows(S._credits(events, crm.apply_changes(inp.crm_outcomes, changes)))
+    assert (events_read.value, changes_read.value) == (events.count(), changes.count())
+
+
+def test_credits_of_an_empty_batch_change_nothing(spark, scratch_dir, monkeypatch):
+    inp = Inputs(spark, data_dir("sf0.001"))
+    batches = [(inp.web_events, inp.crm_outcome_changes), (inp.web_events.limit(0), inp.crm_outcome_changes.limit(0))]
+    monkeypatch.setattr(S, "_run", lambda batch, handle, _: handle(batch, number))
+    found = []
+    for number, batch in enumerate(batches):
+        found.append(spark_rows(S.run_stream_credits(spark, *batch, inp.crm_outcomes, scratch_dir)))
+    assert found[0] and found[0] == found[1]

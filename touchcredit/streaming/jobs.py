stream_conversion_credits: read each micro-batch once, then use its stored rows

Symptom: With 212,601 events and 1,882 CRM changes, one micro-batch read 2,061,668 rows in all.
Evidence: Each use of a foreachBatch frame reads its files anew with every column. The batch was read seven times, and the sales to restate were worked out twice, once for the credits and once for the list of keys.
Fix: Events and CRM changes of a batch are stored first and then read back by column. The keys of the sales to restate are stored too, so they are worked out once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1463 -> 1945 s, shuffle 3.19 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 8.86 -> 3.97 GB, longest task 18 -> 47 s, peak JVM execution memory of a task 323 -> 323 MB; at 6 GB of input CPU 12854 -> 8277 s, shuffle 31.69 -> 28.81 GB, spill 0.00 -> 0.00 GB, read 60.63 -> 31.84 GB, longest task 37 -> 41 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 2533 -> 2086 s, shuffle 3.17 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 8.80 -> 3.94 GB, longest task 36 -> 48 s, peak JVM execution memory of a task 323 -> 323 MB.

@@ -250,23 +250,25 @@ def run_stream_credits(
 ) -> DataFrame:
     """Per-touch credits restated for every sale touched by a new event or a CRM change.
 
-    Each micro-batch first merges its CRM changes, then stores its events,
-    then recomputes, from all events seen so far and the current CRM, every
-    conversion key whose rows changed or that a new event matches.
+    Each micro-batch first stores its events and CRM changes, then merges the
+    changes, then recomputes, from all events seen so far and the current CRM,
+    every conversion key whose rows changed or that a new event matches.
     """
     raw = _raw_events(spark, root)
+    received = BatchTable(spark, _join(root, "changes_seen"), CRM_OUTCOME_CHANGES)
+    affected = BatchTable(spark, _join(root, "affected_keys"), T.StructType(CREDIT_SCHEMA.fields[:1]))
     state = OutcomeState(spark, root, snapshot)
     out = RestatedTable(spark, _join(root, "credits"), T.StructType(CREDIT_SCHEMA.fields[:1]), CREDIT_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new_events = batch.where(F.col("event").isNotNull()).select("event.*")
-        new_changes = batch.where(F.col("change").isNotNull()).select("change.*")
+        # Each use of a micro-batch reads its files anew with all columns; what is stored is read by column.
+        new_events = raw.keep(batch.where(F.col("event").isNotNull()).select("event.*"), batch_id)
+        new_changes = received.keep(batch.where(F.col("change").isNotNull()).select("change.*"), batch_id)
         before = crm.live_outcomes(state.current(batch_id))
         after = crm.live_outcomes(state.merge(new_changes, batch_id))
-        raw.write(new_events, batch_id)
         changed = crm.affected_conversion_keys(before, after, new_changes)
         hit = conversion_matches(new_events, after, how="inner").select("conversion_key")
-        keys = changed.unionByName(hit).distinct()
+        keys = affected.keep(changed.unionByName(hit).distinct(), batch_id)
         conv = after.join(keys.withColumnRenamed("conversion_key", "order_id"), "order_id", "left_semi")
         seen = raw.read().where(F.col("batch_id") <= batch_id).drop("batch_id")
         out.restate(keys, _credits(seen, conv), batch_id)

@@ -55,6 +55,11 @@ class BatchTable:
             sliced = rows.withColumn("slice", F.expr(self.sliced_by).cast("string"))
             sliced.repartition("slice").write.mode("overwrite").partitionBy("slice").parquet(folder)
 
+    def keep(self, df: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch and return its stored rows, for results that use them more than once."""
+        self.write(df, batch_id)
+        return self.spark.read.schema(self.schema).parquet(_join(self.path, f"batch_id={batch_id}"))
+
     def slices_of(self, df: DataFrame) -> list[str | None]:
         """The slices that the rows of a batch fall into."""
         return [row[0] for row in df.select(F.expr(self.sliced_by).cast("string")).distinct().collect()]
