@@ -1,6 +1,7 @@
 """Jobs that write tables: results against DuckDB, reruns, restarts and partition replace."""
 
 import datetime as dt
+import glob
 import os
 
 import pyarrow.parquet as pq
@@ -171,3 +172,41 @@ def test_sales_with_unknown_clicks_are_written_by_many_tasks(spark, inputs, scra
     unknown = result.reports["unknown_clicks"]
     assert result.table.count() == 0 and unknown.count() > 1
     assert len(unknown.inputFiles()) > 1
+
+
+def export(rows, folder, name):
+    rows.select(*(F.col(c).cast("string") for c in rows.columns)).write.options(header=True, escape='"').csv(f"{folder}/{name}.csv")
+
+
+def test_a_clean_export_is_read_once(spark, scratch_dir):
+    class EmptyingStore(TableStore):
+        """Empties an export as soon as its readable rows are stored."""
+
+        def write(self, df, name, partition_by=None):
+            version = super().write(df, name, partition_by)
+            for part in glob.glob(f"{scratch_dir}/{name}.csv/part-*"):
+                open(part, "w").close()
+            return version
+
+    inp = Inputs(spark, data_dir("sf0.001"))
+    events = inp.web_events.where("event_timestamp IS NOT NULL")
+    export(events, scratch_dir, "web_events")
+    export(inp.crm_outcomes, scratch_dir, "crm_outcomes")
+    store = EmptyingStore(spark, f"{scratch_dir}/store")
+    assert J.load_exports_job(spark, scratch_dir, store).table.count() == events.count()
+    assert store.read("crm_outcomes").count() == inp.crm_outcomes.count()
+    assert store.read("web_events_rejected").columns == [*events.columns, "reason"]
+
+
+def test_unreadable_repeated_and_missing_rows_of_exports(spark, scratch_dir):
+    inp = Inputs(spark, data_dir("sf0.001"))
+    events = inp.web_events.where("event_timestamp IS NOT NULL").limit(20)
+    # Made up for the test: the same rows with a time that is none.
+    broken = events.withColumn("event_timestamp", F.lit("n/a"))
+    export(events.union(events).withColumn("event_timestamp", F.col("event_timestamp").cast("string")).union(broken), scratch_dir, "web_events")
+    export(inp.crm_outcomes.limit(0), scratch_dir, "crm_outcomes")
+    store = TableStore(spark, f"{scratch_dir}/store")
+    assert J.load_exports_job(spark, scratch_dir, store).table.count() == 40
+    rejected = store.read("web_events_rejected").groupBy("reason").count().collect()
+    assert [tuple(row) for row in rejected] == [("event_timestamp is no timestamp_ntz", 20)]
+    assert store.read("crm_outcomes").count() == store.read("crm_outcomes_rejected").count() == 0

load_csv_exports: count exported rows while they are loaded

Symptom: Loading one export parsed its whole CSV text three times.
Evidence: The readable rows, the rejected rows and the check that no row is lost each read the text. With 212,601 events and 5,654 CRM rows the query read 1,303,275 rows in all.
Fix: All rows and the rejected ones are counted while the readable rows are written. The text is read again only if there are rejected rows to store.
Effect: at 1 GB of input CPU 1151 -> 723 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 22.60 -> 15.80 GB, longest task 35 -> 21 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3386 -> 3263 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 135.64 -> 94.87 GB, longest task 38 -> 27 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 771 -> 836 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 22.58 -> 15.78 GB, longest task 19 -> 25 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import changes as crm
@@ -22,7 +22,7 @@ from ..operators.conversions import conversion_matches, stitched_pairs
 from ..operators.conversions import stitch_events as stitch_events_table
 from ..operators.models import with_all_credits
 from ..operators.touchpoints import touchpoints
-from ..sources.readers import CSV_OPTIONS, Inputs, fingerprint, split_csv, table_path
+from ..sources.readers import Inputs, fingerprint, split_csv, table_path
 from ..sources.schemas import SCHEMAS, WEB_EVENT_COLUMNS
 from ..functions.frames import attach_totals
 from ..sources.store import TableStore
@@ -191,13 +191,16 @@ def load_exports_job(spark: SparkSession, folder: str, store: TableStore) -> Job
 
     Tables: each export under its name, and its unreadable rows, with the
     reason, under ``<name>_rejected``. Every row must end up in one of them.
+    Rows are counted while the readable ones are written, so the text is read
+    again only if there are unreadable ones.
     """
     for name in ("web_events", "crm_outcomes"):
         path = table_path(folder, name, "csv")
-        readable, rejected = split_csv(spark, path, SCHEMAS[name])
+        seen = Observation()
+        readable, rejected = split_csv(spark, path, SCHEMAS[name], seen)
         store.write(readable, name)
-        store.write(rejected, f"{name}_rejected")
-        exported = spark.read.options(**CSV_OPTIONS).csv(path).count()
+        exported = seen.get["rows"]
+        store.write(rejected if seen.get["rejected"] else rejected.limit(0), f"{name}_rejected")
         stored = store.read(name).count() + store.read(f"{name}_rejected").count()
         if exported != stored:
             raise RuntimeError(f"{path} has {exported} rows but {stored} were stored")

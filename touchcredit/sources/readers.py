@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,15 +75,22 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return texts.select(*(F.expr(f"CAST(`{f.name}` AS {f.dataType.simpleString()})").alias(f.name) for f in schema))
 
 
-def split_csv(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
-    """The readable rows of a headed CSV export, typed, and the others as text with a ``reason``."""
+def split_csv(
+    spark: SparkSession, path: str, schema: T.StructType, seen: Observation | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The readable rows of a headed CSV export, typed, and the others as text with a ``reason``.
+
+    Once the readable rows are written, ``seen``, if given, holds how many ``rows``
+    the export has and how many of them are ``rejected``.
+    """
     texts = _csv_texts(spark, path, schema)
     typed = {f.name: F.expr(f"TRY_CAST(`{f.name}` AS {f.dataType.simpleString()})") for f in schema}
     faults = [
         F.when(F.col(f.name).isNotNull() & typed[f.name].isNull(), F.lit(f"{f.name} is no {f.dataType.simpleString()}")) for f in schema
     ]
     judged = texts.withColumn("reason", F.nullif(F.concat_ws("; ", *faults), F.lit("")))
-    readable = judged.where("reason IS NULL").select(*(column.alias(name) for name, column in typed.items()))
+    counted = judged.observe(seen, F.count(F.lit(1)).alias("rows"), F.count("reason").alias("rejected")) if seen else judged
+    readable = counted.where("reason IS NULL").select(*(column.alias(name) for name, column in typed.items()))
     return readable, judged.where("reason IS NOT NULL")
 
 
