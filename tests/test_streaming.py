@@ -74,6 +74,22 @@ def test_a_batch_reads_only_its_slices(spark, scratch_dir):
     assert all("slice=2025-11-05" in path for (path,) in found.select("_metadata.file_path").distinct().collect())
 
 
+def test_a_large_slice_is_written_by_several_tasks(spark, scratch_dir):
+    Inputs(spark, data_dir("sf0.001")).web_events.repartition(8).write.parquet(f"{scratch_dir}/arrived")
+    events = spark.read.parquet(f"{scratch_dir}/arrived")
+    target = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(target)
+    spark.conf.set(target, "8k")
+    try:
+        table = S.BatchTable(spark, f"{scratch_dir}/table", WEB_EVENTS, "event_name = ''")
+        table.write(events, 0)
+    finally:
+        spark.conf.set(target, before)
+    found = table.read(["false"])
+    assert spark_rows(found.select(*events.columns)) == spark_rows(events)
+    assert found.select("_metadata.file_path").distinct().count() > 1
+
+
 def counted(rows, reads):
     """The same rows; ``reads`` grows by their number each time they are read."""
     return rows.sparkSession.createDataFrame(rows.rdd.map(lambda row: (reads.add(1), row)[1]), rows.schema)

@@ -19,6 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Enough to keep most slices apart, so that a slice shared among tasks takes no others with it into
+# more files, and few enough for Spark to write each partition straight to disk. Adaptive execution
+# merges and splits them by size.
+SLICE_PARTITIONS = 200
+
 
 def _join(*parts: str) -> str:
     return "/".join(p.rstrip("/") for p in parts)
@@ -53,7 +58,8 @@ class BatchTable:
             rows.write.mode("overwrite").parquet(folder)
         else:
             sliced = rows.withColumn("slice", F.expr(self.sliced_by).cast("string"))
-            sliced.repartition("slice").write.mode("overwrite").partitionBy("slice").parquet(folder)
+            # The writer sorts what a task holds by slice, so large slices are shared among tasks.
+            sliced.hint("rebalance", SLICE_PARTITIONS, "slice").write.mode("overwrite").partitionBy("slice").parquet(folder)
 
     def keep(self, df: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch and return its stored rows, for results that use them more than once."""
